@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, with optional surrounding blanks.
 _PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-# A comma that separates a group of exactly three digits.
-_THOUSANDS_COMMA = r",(?=[0-9]{3}([^0-9]|$))"
+# A number written with thousands commas, such as 1,204.10.
+_GROUPED_NUMBER = r"^\s*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\s*$"
 
 
 def year_from_text(text: Column | str, start: int) -> Column:
@@ -27,8 +27,9 @@ def money_amount(text: Column, dtype: str = "decimal(18,2)") -> Column:
 
     ``'$1,234.50'`` -> 1234.50; null, empty or otherwise unreadable text -> null.
     """
-    bare = F.regexp_replace(F.regexp_replace(text, r"^\$", ""), _THOUSANDS_COMMA, "")
-    return number_or_null(bare, dtype)
+    bare = F.regexp_replace(text, r"^\$", "")
+    plain = F.when(bare.rlike(_GROUPED_NUMBER), F.regexp_replace(bare, ",", "")).otherwise(bare)
+    return number_or_null(plain, dtype)
 
 
 def money_first_dollar(text: Column, dtype: str = "decimal(28,8)") -> Column:
