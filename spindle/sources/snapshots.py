@@ -1,0 +1,58 @@
+"""Tables replaced as a whole by numbered snapshots.
+
+A table folder holds ``snapshot=1``, ``snapshot=2``, ... ; a snapshot counts once
+Spark's commit marker (``_SUCCESS``) is in it. Readers take the highest committed
+one, so a writer that dies half-way leaves the table as it was, and a merge job can
+read the current state and write the next one in the same run. Old snapshots are
+kept; removing them is left to the table's owner.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_SNAPSHOT = re.compile(r"snapshot=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the committed snapshots of ``table``, ascending (empty if none)."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        m = _SNAPSHOT.search(status.getPath().getName())
+        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    """The newest committed snapshot of ``table``, or None when there is none yet."""
+    snaps = committed_snapshots(spark, table)
+    if not snaps:
+        return None
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/snapshot={snaps[-1]}")
+
+
+def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next snapshot of ``table`` and return its path.
+
+    A folder left by an uncommitted attempt at the same number is replaced.
+    """
+    snaps = committed_snapshots(spark, table)
+    path = f"{table.rstrip('/')}/snapshot={(snaps[-1] if snaps else 0) + 1}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
