@@ -64,3 +64,19 @@ def merge_latest(
     state = latest_versions(rows, keys, values, order_of(rows), cluster_by)
     path = write_next(spark, table, state)
     return spark.read.schema(schema).parquet(path)
+
+
+def replace_by_key(
+    spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """Upsert rows into the snapshot table ``table``: each key of ``updates`` replaces its old row.
+
+    Meant for updates that carry a key's complete new value (such as the running
+    state of a streaming aggregation), so replaying the same updates is harmless.
+    """
+    current = read_current(spark, table, schema)
+    rows = updates.select(*schema.fieldNames())
+    if current is not None:
+        rows = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(rows)
+    path = write_next(spark, table, rows)
+    return spark.read.schema(schema).parquet(path)

@@ -131,7 +131,7 @@ def play_flags(plays: DataFrame) -> DataFrame:
     )
 
 
-def _role_rows(plays: DataFrame) -> DataFrame:
+def role_rows(plays: DataFrame) -> DataFrame:
     """One row per (play, role) naming the pitcher charged in that role.
 
     Generated in the scan stage and consumed by the partial aggregation in the
@@ -155,35 +155,44 @@ def _role_rows(plays: DataFrame) -> DataFrame:
 def runs_by_role(plays: DataFrame) -> DataFrame:
     """Plays and earned runs per (pitcher, season, role) in which the pitcher was charged."""
     return (
-        _role_rows(plays)
+        role_rows(plays)
         .groupBy("pitcher_id", "year", "role")
         .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("earned")).alias("earned_runs"))
     )
 
 
-def season_totals(plays: DataFrame, all_roles: bool = True) -> DataFrame:
-    """Outs, walks, hits and credited earned runs per (pitcher, season) on the mound."""
+def season_parts(role_rows: DataFrame) -> DataFrame:
+    """Per (pitcher, season): mound flag, outs, walks, hits, runs per role and role presence.
+
+    Every column is a sum, count or max, so the same aggregation serves batch jobs
+    and incremental (streaming) state, and the run-credit rule can be applied after
+    all of a season's rows are in.
+    """
     role = F.col("role")
-    per_role_runs = {r: F.count_if((role == r) & F.col("earned")) for r, _, _ in ROLES}
-    seen = {r: F.max((role == r).cast("int")) for r, _, _ in ROLES}
-    totals = (
-        _role_rows(plays)
-        .groupBy("pitcher_id", "year")
-        .agg(
-            seen["batter"].alias("_on_mound"),
-            F.sum("outs").cast("bigint").alias("outs"),
-            F.count_if(F.col("walk")).alias("walks"),
-            F.count_if(F.col("hit")).alias("hits"),
-            *[per_role_runs[r].alias(f"_er_{r}") for r, _, _ in ROLES],
-            *[seen[r].alias(f"_in_{r}") for r, _, _ in ROLES[1:]],
-        )
-        .filter(F.col("_on_mound") == 1)
+    return role_rows.groupBy("pitcher_id", "year").agg(
+        F.max((role == "batter").cast("int")).alias("_on_mound"),
+        F.sum("outs").cast("bigint").alias("outs"),
+        F.count_if(F.col("walk")).alias("walks"),
+        F.count_if(F.col("hit")).alias("hits"),
+        *[F.count_if((role == r) & F.col("earned")).alias(f"_er_{r}") for r, _, _ in ROLES],
+        *[F.max((role == r).cast("int")).alias(f"_in_{r}") for r, _, _ in ROLES[1:]],
     )
+
+
+def credit_runs(parts: DataFrame, all_roles: bool = True) -> DataFrame:
+    """Season totals of pitchers on the mound, with earned runs credited by the chosen rule."""
     runs = sum((F.col(f"_er_{r}") for r, _, _ in ROLES), F.lit(0)).cast("bigint")
     if all_roles:
         in_all = (F.col("_in_first") == 1) & (F.col("_in_second") == 1) & (F.col("_in_third") == 1)
         runs = F.when(in_all, runs).otherwise(F.lit(0).cast("bigint"))
-    return totals.select("pitcher_id", "year", "outs", "walks", "hits", runs.alias("earned_runs"))
+    return parts.filter(F.col("_on_mound") == 1).select(
+        "pitcher_id", "year", "outs", "walks", "hits", runs.alias("earned_runs")
+    )
+
+
+def season_totals(plays: DataFrame, all_roles: bool = True) -> DataFrame:
+    """Outs, walks, hits and credited earned runs per (pitcher, season) on the mound."""
+    return credit_runs(season_parts(role_rows(plays)), all_roles)
 
 
 def with_rates(seasons: DataFrame) -> DataFrame:
@@ -197,19 +206,26 @@ def with_rates(seasons: DataFrame) -> DataFrame:
     )
 
 
-def pitcher_seasons(plays: DataFrame, players: DataFrame, all_roles: bool = True) -> DataFrame:
-    """Season totals, names, debut year and rates per pitcher on the mound."""
+def with_player_names(seasons: DataFrame, players: DataFrame) -> DataFrame:
+    """Add names, debut year and rates; the result has the pitcher-season columns."""
     names = with_debut_year(players).select(
         F.col("id").alias("pitcher_id"),
         F.col("last").alias("last_name"),
         F.col("first").alias("first_name"),
         "debut_year",
     )
-    seasons = season_totals(plays, all_roles).join(names, "pitcher_id", "left")
-    return with_rates(seasons).select(
-        "pitcher_id", "year", "outs", "walks", "hits", "earned_runs",
-        "last_name", "first_name", "debut_year", "innings", "era", "whip",
-    )
+    return with_rates(seasons.join(names, "pitcher_id", "left")).select(*SEASON_COLUMNS)
+
+
+SEASON_COLUMNS = (
+    "pitcher_id", "year", "outs", "walks", "hits", "earned_runs",
+    "last_name", "first_name", "debut_year", "innings", "era", "whip",
+)
+
+
+def pitcher_seasons(plays: DataFrame, players: DataFrame, all_roles: bool = True) -> DataFrame:
+    """Season totals, names, debut year and rates per pitcher on the mound."""
+    return with_player_names(season_totals(plays, all_roles), players)
 
 
 def pitchers_missing_from_index(plays: DataFrame, players: DataFrame) -> DataFrame:

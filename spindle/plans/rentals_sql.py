@@ -97,6 +97,10 @@ r as (
 select listing_id, cal_date, available, price, scraped_at, n_versions from r where rn = 1
 """
 
+CALENDAR_STREAM_LATEST = f"""
+select listing_id, cal_date, available, price, scraped_at from ({CALENDAR_LATEST})
+"""
+
 CALENDAR_QUALITY_REPORT = """
 with a as (select count(*) as n from calendar),
 d as (select count(*) as n from (select distinct listing_id, cal_date, available, price, scraped_at from calendar)),
