@@ -97,3 +97,46 @@ def fitted_values(points: DataFrame, fits: DataFrame, x: str, by: Sequence[str])
         "fitted",
         F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * F.col(x).cast("double")),
     ).drop("intercept", "slope")
+
+
+def window_fit(df: DataFrame, x: Column, y: Column, by: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """Add ``n, intercept, slope, r2`` of each ``by`` group's fit to every row of the group.
+
+    For groups whose size is bounded by construction (such as the first n rows of
+    each group): the fit is computed by window aggregates over the group, which
+    reuse the input's partitioning, so no summary table is joined back and the
+    input is computed once. The definitions are those of :func:`linear_fit`.
+    """
+    from pyspark.sql import Window
+
+    group = Window.partitionBy(*by)
+    xd, yd = x.cast("double"), y.cast("double")
+    wd = weight.cast("double") if weight is not None else F.lit(1.0)
+    ok = xd.isNotNull() & yd.isNotNull() & wd.isNotNull() & (wd > 0)
+    staged = df.withColumns({"_x": F.when(ok, xd), "_y": F.when(ok, yd), "_w": F.when(ok, wd)})
+    staged = staged.withColumns(
+        {
+            "n": F.count("_w").over(group),
+            "_mx": F.sum(F.col("_w") * F.col("_x")).over(group) / F.sum("_w").over(group),
+            "_my": F.sum(F.col("_w") * F.col("_y")).over(group) / F.sum("_w").over(group),
+        }
+    )
+    dx, dy, w = F.col("_x") - F.col("_mx"), F.col("_y") - F.col("_my"), F.col("_w")
+    staged = staged.withColumns(
+        {
+            "_sxx": F.sum(w * dx * dx).over(group),
+            "_sxy": F.sum(w * dx * dy).over(group),
+            "_syy": F.sum(w * dy * dy).over(group),
+        }
+    )
+    sxx, sxy, syy = F.col("_sxx"), F.col("_sxy"), F.col("_syy")
+    slope = F.when(sxx != 0, sxy / sxx)
+    out = staged.withColumns(
+        {
+            "n": F.col("n").cast("bigint"),
+            "intercept": F.col("_my") - slope * F.col("_mx"),
+            "slope": slope,
+            "r2": F.when((sxx != 0) & (syy != 0), sxy * sxy / (sxx * syy)),
+        }
+    )
+    return out.drop("_x", "_y", "_w", "_mx", "_my", "_sxx", "_sxy", "_syy")

@@ -16,7 +16,7 @@ who never appears in one of the runner roles in a season gets a run total of 0
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions import flag, ratio, year_from_text
@@ -27,7 +27,7 @@ from spindle.operators.career import (
     prior_totals,
     running_totals,
 )
-from spindle.operators.fit import fitted_values, linear_fit
+from spindle.operators.fit import window_fit
 from spindle.operators.ordering import first_rows, number_rows
 from spindle.operators.reshape import check_counts, melt
 from spindle.sources.delimited import read_delimited, write_single_csv
@@ -405,33 +405,38 @@ def down_rate_by_tenure(labels: DataFrame, zero_fill: bool = False) -> DataFrame
 
 
 def first_tenures(by_tenure: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` smallest tenures of each metric."""
-    return first_rows(by_tenure, ["metric"], [F.col("tenure")], n, "_r").drop("_r")
+    """The ``n`` smallest tenures of each metric, numbered 1..n in ``_r``."""
+    return first_rows(by_tenure, ["metric"], [F.col("tenure")], n, "_r")
+
+
+def _trend_rows(by_tenure: DataFrame, n: int) -> DataFrame:
+    """First tenures with their metric's weighted fit on every row.
+
+    At most ``n`` rows per metric, so the fit is taken by window aggregates inside
+    the partitioning of the first-rows step.
+    """
+    rows = first_tenures(by_tenure, n)
+    return window_fit(rows, F.col("tenure"), F.col("rate_x1000"), ["metric"], weight=F.col("weight"))
 
 
 def down_rate_trend(by_tenure: DataFrame, n: int = 20) -> DataFrame:
     """Weighted straight-line trend of the down rate over each metric's first ``n`` tenures."""
-    rows = first_tenures(by_tenure, n)
-    return linear_fit(rows, F.col("tenure"), F.col("rate_x1000"), by=["metric"], weight=F.col("weight"))
+    return _trend_rows(by_tenure, n).filter(F.col("_r") == 1).select("metric", "n", "intercept", "slope", "r2")
 
 
 def down_rate_fitted_values(by_tenure: DataFrame, n: int = 20) -> DataFrame:
     """Observed and fitted down rate at each of the first ``n`` tenures of each metric."""
-    rows = first_tenures(by_tenure, n).select("metric", "tenure", "rate_x1000")
-    fits = down_rate_trend(by_tenure, n)
-    return fitted_values(rows, fits, "tenure", ["metric"]).select("metric", "tenure", "rate_x1000", "fitted")
+    rows = _trend_rows(by_tenure, n)
+    fitted = F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * F.col("tenure"))
+    return rows.select("metric", "tenure", "rate_x1000", fitted.alias("fitted"))
 
 
 def tenure_bubble_sizes(by_tenure: DataFrame, n: int = 20, max_radius: float = 0.2) -> DataFrame:
     """Bubble radius per tenure, proportional to the fit weight; the largest is ``max_radius``."""
     rows = first_tenures(by_tenure, n)
-    largest = rows.groupBy("metric").agg(F.max("weight").alias("_max"))
-    return rows.join(largest, "metric").select(
-        "metric",
-        "tenure",
-        "rate_x1000",
-        "weight",
-        ratio(F.col("weight"), F.col("_max"), max_radius).alias("radius_in"),
+    largest = F.max("weight").over(Window.partitionBy("metric"))
+    return rows.select(
+        "metric", "tenure", "rate_x1000", "weight", ratio(F.col("weight"), largest, max_radius).alias("radius_in")
     )
 
 
