@@ -14,7 +14,8 @@ _GROUPED_NUMBER = r"^\s*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\s*$"
 def year_from_text(text: Column | str, start: int) -> Column:
     """The four characters from 1-based ``start`` as an int year, or null unless all are digits."""
     part = F.substring(F.col(text) if isinstance(text, str) else text, start, 4)
-    return F.when(part.rlike(r"^[0-9]{4}$"), part.cast("int"))
+    digits_only = (F.length(part) == 4) & (F.translate(part, "0123456789", "") == "")
+    return F.when(digits_only, part.cast("int"))
 
 
 def number_or_null(text: Column, dtype: str = "decimal(28,8)") -> Column:
