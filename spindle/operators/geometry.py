@@ -84,15 +84,15 @@ def padded_extent(points: DataFrame, lon: str = "lon", lat: str = "lat", pad: fl
 def overlapping_boxes(layer: DataFrame, extent: DataFrame) -> Column:
     """True where the row's box (min/max lon/lat columns) overlaps the one-row ``extent``.
 
-    The extent's four values enter as scalar subqueries: computed once, then used
-    as constants in the filter, with no join.
+    The extent enters as one scalar subquery (a struct of its four bounds): it is
+    computed once and then used as a constant in the filter, with no join.
     """
-    e = {c: extent.select(c).scalar() for c in ("min_lon", "max_lon", "min_lat", "max_lat")}
+    box = extent.select(F.struct("min_lon", "max_lon", "min_lat", "max_lat").alias("box")).scalar()
     return (
-        (F.col("min_lon") <= e["max_lon"])
-        & (F.col("max_lon") >= e["min_lon"])
-        & (F.col("min_lat") <= e["max_lat"])
-        & (F.col("max_lat") >= e["min_lat"])
+        (F.col("min_lon") <= box["max_lon"])
+        & (F.col("max_lon") >= box["min_lon"])
+        & (F.col("min_lat") <= box["max_lat"])
+        & (F.col("max_lat") >= box["min_lat"])
     )
 
 

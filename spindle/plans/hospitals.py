@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spindle.functions import collapse_spaces, ratio
 from spindle.operators.geometry import bounding_box, overlapping_boxes, padded_extent, vertices
 from spindle.operators.ordering import top_k
-from spindle.plans.charges import provider_dimension, provider_weighted_means
+from spindle.plans.charges import PROVIDER_COLUMNS, clean_charges, provider_dimension
 from spindle.sources.tables import read_table
 
 STATE = "KA"
@@ -66,6 +66,46 @@ def geocode_providers(charges: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return located.select("provider_id", "provider_name", "address", "lat", "lon")
 
 
+def provider_rows_with_means(charges: DataFrame) -> DataFrame:
+    """Distinct provider descriptions, each with its provider's weighted measures.
+
+    One aggregation to (provider description) keeps the complete-row sums, and a
+    window over each provider's descriptions (a handful of spellings) adds them up
+    per provider id, so the charge rows are scanned once and nothing is joined back.
+    Providers without complete rows are dropped.
+    """
+    clean = clean_charges(charges)
+    complete = (
+        F.col("total_discharges").isNotNull()
+        & F.col("covered_charge").isNotNull()
+        & F.col("total_payment").isNotNull()
+        & F.col("medicare_payment").isNotNull()
+    )
+    d = F.when(complete, F.col("total_discharges"))
+    per_row = clean.groupBy(*PROVIDER_COLUMNS).agg(
+        F.count_if(complete).alias("_complete"),
+        F.sum(d).alias("_d"),
+        F.sum(d * F.col("covered_charge")).alias("_cov"),
+        F.sum(d * F.col("medicare_payment")).alias("_med"),
+    )
+    provider = Window.partitionBy("provider_id")
+    summed = per_row.select(
+        *PROVIDER_COLUMNS,
+        F.sum("_complete").over(provider).alias("_complete"),
+        F.sum("_d").over(provider).cast("bigint").alias("total_discharges"),
+        F.sum("_cov").over(provider).alias("_cov"),
+        F.sum("_med").over(provider).alias("_med"),
+    ).filter(F.col("_complete") > 0)
+    avg_cov = ratio(F.col("_cov"), F.col("total_discharges"))
+    avg_med = ratio(F.col("_med"), F.col("total_discharges"))
+    return summed.select(
+        *PROVIDER_COLUMNS,
+        "total_discharges",
+        avg_cov.alias("avg_covered_charge"),
+        avg_med.alias("avg_medicare_payment"),
+    ).withColumn("markup", ratio(F.col("avg_covered_charge"), F.col("avg_medicare_payment")))
+
+
 def top_hospitals(charges: DataFrame, gazetteer: DataFrame, state: str = STATE, k: int = TOP_K) -> DataFrame:
     """The ``k`` providers of ``state`` with most discharges, with weighted means, location and markup.
 
@@ -74,10 +114,8 @@ def top_hospitals(charges: DataFrame, gazetteer: DataFrame, state: str = STATE,
     smaller provider id, then name; geocoding runs after the cut.
     """
     in_state = charges.filter(F.col("provider_state") == state)
-    dim = provider_dimension(in_state).drop("n_rows")
-    means = provider_weighted_means(in_state).drop("state")
     ranked = top_k(
-        dim.join(means, "provider_id"),
+        provider_rows_with_means(in_state),
         [
             F.col("total_discharges").desc(),
             F.col("provider_id"),

@@ -79,13 +79,13 @@ def ingest_plays(spark: SparkSession, source: DataFrame, target: str, quarantine
 
     Rows without a readable year go to ``quarantine``. Partitions are overwritten
     dynamically, so re-loading a season replaces exactly that season's partition
-    and leaves the others alone; repeated plays are all kept.
+    and leaves the others alone; repeated plays are all kept. Each task writes its
+    own rows per year (no shuffle by year, which would put a whole season in one task).
     """
     typed = with_season_year(source)
     typed.filter(F.col("year").isNull()).drop("year").write.mode("overwrite").parquet(quarantine)
     (
         typed.filter(F.col("year").isNotNull())
-        .repartition("year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
