@@ -26,13 +26,16 @@ def latest_versions(
 ) -> DataFrame:
     """One row per key: the greatest distinct version under ``order``, plus ``versions``.
 
-    ``versions`` is the sorted array of the key's distinct ``values`` structs. The
-    table is shuffled once by ``cluster_by`` (a key column whose groups are bounded,
-    such as one listing's days); the de-duplication and the per-key reduction then
-    run inside that partitioning without another exchange.
+    ``versions`` is the sorted array of the key's distinct ``values`` structs.
+    Identical rows are collapsed first by an aggregation with map-side combining,
+    so even a huge group of copies never reaches one task. The distinct versions are
+    then clustered by ``cluster_by`` (a key column whose groups are bounded, such as
+    one listing's days), where the per-key reduction runs, and that partitioning is
+    kept for per-``cluster_by`` work downstream.
     """
     version = F.struct(*[F.col(v) for v in values])
-    clustered = df.select(*keys, *values).repartition(cluster_by).dropDuplicates([*keys, *values])
+    distinct = df.select(*keys, *values).distinct()
+    clustered = distinct.repartition(cluster_by)
     ranked = clustered.select(*keys, F.struct(*order, version.alias("_v")).alias("_rank"), version.alias("_v"))
     reduced = ranked.groupBy(*keys).agg(
         F.max("_rank").alias("_best"), F.array_sort(F.collect_list("_v")).alias("versions")

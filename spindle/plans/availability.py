@@ -79,9 +79,17 @@ CALENDAR_CHECKS = ("rows", "repeated_rows", "keys", "keys_with_versions", "never
 
 
 def calendar_quality_report(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Repeated rows, re-scraped days, never-available and unknown listings in the feed."""
-    rows = calendar.select(*CALENDAR_KEYS, *CALENDAR_VALUES).repartition("listing_id")
-    identical = rows.groupBy(*CALENDAR_KEYS, *CALENDAR_VALUES).agg(F.count(F.lit(1)).alias("_copies"))
+    """Repeated rows, re-scraped days, never-available and unknown listings in the feed.
+
+    Identical rows are counted by an aggregation with map-side combining (a large
+    group of copies stays spread out); the distinct rows are then clustered by
+    listing, where the day-level and listing-level counts run without more shuffles.
+    """
+    identical = (
+        calendar.groupBy(*CALENDAR_KEYS, *CALENDAR_VALUES)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .repartition("listing_id")
+    )
     keys = identical.groupBy(*CALENDAR_KEYS).agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_versions"),

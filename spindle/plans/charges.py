@@ -158,15 +158,11 @@ CHARGE_CHECKS = ("rows", "repeated_rows", "repeated_pairs", "covered_missing", "
 def charges_quality_report(charges: DataFrame) -> DataFrame:
     """Charge rows with missing or unreadable money, repeated rows and repeated pairs.
 
-    One shuffle by (diagnosis, provider): identical rows and rows of one pair meet
-    in the same task, so both the row-level and the pair-level counts are local.
+    Identical rows are counted first, with map-side combining, so a large group of
+    copies stays spread out; the pair-level and total counts work on distinct rows.
     """
     all_columns = charges.columns
-    identical = (
-        charges.repartition("drg_definition", "provider_id")
-        .groupBy(*all_columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    identical = charges.groupBy(*all_columns).agg(F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
     missing = {
         f"{dst.split('_')[0]}_missing": F.sum(F.when(money_amount(F.col(src)).isNull(), copies).otherwise(0))
