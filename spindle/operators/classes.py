@@ -45,11 +45,11 @@ def equal_classes(long: DataFrame, by: Sequence[str], value: str, n: int = 9) ->
     """Add ``class``, ``lo`` and ``hi`` to each row of a long (key, measure, value) table.
 
     Ranges are taken per ``by`` group over non-null values, in one aggregation whose
-    result (one row per group) is joined back. Null values get null classes.
+    result (one row per group) is broadcast back. Null values get null classes.
     """
     stats = long.groupBy(*by).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
     steps = class_steps(stats, n)
-    joined = long.join(steps, list(by), "left")
+    joined = long.join(F.broadcast(steps), list(by), "left")
     v = F.col(value)
     step = F.col("_mult") * F.pow(F.lit(10.0), F.col("_exp"))
     position = F.floor(v / step - F.col("_first") + EPS).cast("bigint") + 1

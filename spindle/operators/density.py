@@ -5,7 +5,9 @@ Computation of Multivariate Kernel Estimators", 1994). Only the binning pass rea
 the points: each point adds its unit mass to the four grid nodes around it, and a
 partial aggregation reduces the data to at most ``size * size`` cells per group.
 Both convolutions then work on those cells, so their cost does not grow with the
-number of points.
+number of points. Per-group parameters (one row per group) and the grid (``size *
+size`` rows per group) are broadcast when joined to points, so no group's points
+gather in one task; ``by`` is meant to have few groups.
 
 Per axis: bandwidth ``h = (q95 - q05) / 25`` (1 when that is 0), ``size`` nodes from
 ``min - 1.5 h`` to ``max + 1.5 h`` with spacing ``d``, Gaussian weights
@@ -85,7 +87,7 @@ def grid_parameters(
 def _convolve(cells: DataFrame, params: DataFrame, by: Sequence[str], axis: str, size: int) -> DataFrame:
     other = "iy" if axis == "x" else "ix"
     idx = f"i{axis}"
-    joined = cells.join(params.select(*by, f"h{axis}", f"d{axis}", f"k{axis}", f"norm{axis}"), list(by))
+    joined = cells.join(F.broadcast(params.select(*by, f"h{axis}", f"d{axis}", f"k{axis}", f"norm{axis}")), list(by))
     h, d = F.col(f"h{axis}"), F.col(f"d{axis}")
     spread = joined.select(
         *by, other, idx, "mass", h.alias("_h"), d.alias("_d"), F.col(f"norm{axis}").alias("_norm"),
@@ -115,7 +117,7 @@ def density_grid(
     """
     params = grid_parameters(points, x, y, by, size, approx)
     pts = finite_points(points, x, y).select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    placed = pts.join(params.select(*by, "lox", "dx", "loy", "dy"), list(by))
+    placed = pts.join(F.broadcast(params.select(*by, "lox", "dx", "loy", "dy")), list(by))
     fx = (F.col("_x") - F.col("lox")) / F.col("dx")
     fy = (F.col("_y") - F.col("loy")) / F.col("dy")
     i0 = F.least(F.greatest(F.floor(fx), F.lit(0)), F.lit(size - 2)).cast("int")
@@ -159,8 +161,9 @@ def density_at_points(
     points: DataFrame, grid: DataFrame, params: DataFrame, x: str, y: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each finite point with the density of its nearest grid node (ties to the lower index)."""
-    pts = finite_points(points, x, y).join(params.select(*by, "lox", "dx", "loy", "dy"), list(by))
+    pts = finite_points(points, x, y).join(F.broadcast(params.select(*by, "lox", "dx", "loy", "dy")), list(by))
     ix = F.ceil((F.col(x).cast("double") - F.col("lox")) / F.col("dx") - 0.5).cast("int")
     iy = F.ceil((F.col(y).cast("double") - F.col("loy")) / F.col("dy") - 0.5).cast("int")
     located = pts.withColumn("ix", ix).withColumn("iy", iy).drop("lox", "dx", "loy", "dy")
-    return located.join(grid.select(*by, "ix", "iy", "density"), [*by, "ix", "iy"], "left").drop("ix", "iy")
+    cells = F.broadcast(grid.select(*by, "ix", "iy", "density"))
+    return located.join(cells, [*by, "ix", "iy"], "left").drop("ix", "iy")

@@ -69,7 +69,8 @@ def linear_fit(
         (F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_my"),
     )
     if by:
-        centered = rows.join(means, list(by))
+        # one row per group: broadcast, so no group's rows gather in one task
+        centered = rows.join(F.broadcast(means), list(by))
         mx, my = F.col("_mx"), F.col("_my")
     else:
         centered = rows
@@ -92,7 +93,8 @@ def linear_fit(
 def fitted_values(points: DataFrame, fits: DataFrame, x: str, by: Sequence[str]) -> DataFrame:
     """Add ``fitted = intercept + slope * x`` from the fit of each row's group (null if no slope)."""
     coef = fits.select(*by, "intercept", "slope")
-    joined = points.join(coef, list(by), "left")
+    # one row per group: broadcast, so no group's points gather in one task
+    joined = points.join(F.broadcast(coef), list(by), "left")
     return joined.withColumn(
         "fitted",
         F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * F.col(x).cast("double")),
