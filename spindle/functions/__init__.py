@@ -1,6 +1,6 @@
 """Column expressions shared by the analyses. Every function takes and returns Columns."""
 
-from spindle.functions.numeric import flag, power_transform, ratio, sqrt_or_null
+from spindle.functions.numeric import flag, power_transform, ratio
 from spindle.functions.text import (
     collapse_spaces,
     dollars,
@@ -19,6 +19,5 @@ __all__ = [
     "number_or_null",
     "power_transform",
     "ratio",
-    "sqrt_or_null",
     "year_from_text",
 ]

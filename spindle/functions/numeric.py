@@ -22,8 +22,3 @@ def ratio(numerator: Column, denominator: Column, scale: float | int = 1) -> Col
 def power_transform(value: Column, power: float, scale: float = 100.0) -> Column:
     """``(value / scale) ** power * scale``: stretches the top of a bounded score."""
     return F.pow(value.cast("double") / F.lit(scale), F.lit(power)) * F.lit(scale)
-
-
-def sqrt_or_null(value: Column) -> Column:
-    """Square root of a non-negative value, else null."""
-    return F.when(value >= 0, F.sqrt(value.cast("double")))

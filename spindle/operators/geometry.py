@@ -4,8 +4,8 @@ A layer is one row per feature with a nested ``geometry`` column:
 ``array<struct<piece int, hole boolean, points array<struct<lon, lat>>>>``, one
 element per closed ring (first point repeated at the end). Coordinates are planar.
 
-Per-feature measures (bounding box, area, centroid) are higher-order expressions
-over the nested arrays and need no shuffle. Vertex tables come from generators.
+Per-feature bounding boxes are higher-order expressions over the nested arrays
+and need no shuffle; area, perimeter and centroid come from edge tables. Vertex tables come from generators.
 Dissolving is an edge-table job: shared borders cancel in a grouped aggregation and
 only the remaining boundary of each group is chained into rings, by a small
 per-group Python step.
@@ -96,7 +96,7 @@ def overlapping_boxes(layer: DataFrame, extent: DataFrame) -> Column:
     )
 
 
-# ---------------------------------------------------------------- area and centroid
+# ---------------------------------------------------------------- ring sums
 
 
 def _ring_sums(ring: Column) -> tuple[Column, Column, Column]:
@@ -123,24 +123,6 @@ def _ring_sums(ring: Column) -> tuple[Column, Column, Column]:
     return total("a"), total("x"), total("y")
 
 
-def area_moments(geometry: Column) -> dict[str, Column]:
-    """Planar area and first moments of a geometry, outer rings adding and holes subtracting.
-
-    Ring orientation in the data does not matter: each ring's magnitude is taken and
-    its sign set by its ``hole`` flag. ``_mx / area`` and ``_my / area`` give the centroid.
-    """
-
-    def oriented(ring, k):
-        a2, mx6, my6 = _ring_sums(ring)
-        sign = F.when(ring["hole"], F.lit(-1.0)).otherwise(F.lit(1.0)) * F.signum(a2)
-        return [F.abs(a2) * F.when(ring["hole"], -1.0).otherwise(1.0) / 2.0, mx6 * sign / 6.0, my6 * sign / 6.0][k]
-
-    def summed(k):
-        return F.aggregate(F.transform(geometry, lambda r: oriented(r, k)), F.lit(0.0), lambda acc, v: acc + v)
-
-    return {"area": summed(0), "_mx": summed(1), "_my": summed(2)}
-
-
 # ---------------------------------------------------------------- dissolve
 
 #: Coordinates are snapped to this many units per degree before edges are matched.

@@ -224,3 +224,33 @@ def test_tab_file_with_unmatched_quote(spark, scratch):
     got = read_delimited(spark, path, "id string, last string, first string, debut string", sep="\t", quote="").orderBy("id").collect()
     assert [r.first for r in got] == ['"Ro', "Li"]
     assert got[1].last == "Ke "
+
+
+def test_headerless_play_files_read_as_one_table(spark, scratch):
+    from spindle.plans.pitching import read_play_files
+
+    paths = []
+    for year in (1990, 1991):
+        path = f"{scratch}/plays{year}.csv"
+        with open(path, "w") as f:
+            f.write(f"TMA{year}04010,p1,14,0,1,0,0,0,,,\nTMA{year}04010,p1,20,1,4,0,0,0,,,\n")
+        paths.append(path)
+    df = read_play_files(spark, paths)
+    assert df.count() == 4 and df.filter("event = 20 and b_dest = 4").count() == 2
+
+
+def test_player_index_keeps_quotes_and_spaces(spark, scratch):
+    from spindle.plans.pitching import read_player_index
+
+    path = f"{scratch}/players.txt"
+    with open(path, "w") as f:
+        f.write('id\tlast\tfirst\tdebut\nab1\tO\'Neil \t"Jo\t04/01/1990\n')
+    row = read_player_index(spark, path).collect()[0]
+    assert (row.last, row.first) == ("O'Neil ", '"Jo')
+
+
+def test_dollar_labels(spark):
+    from spindle.functions import dollars
+
+    got = spark.createDataFrame([(20000.0,), (1234.6,)], "v double").select(dollars(F.col("v")).alias("d")).collect()
+    assert [r.d for r in got] == ["$20,000", "$1,235"]
