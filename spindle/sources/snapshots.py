@@ -3,8 +3,9 @@
 A table folder holds ``snapshot=1``, ``snapshot=2``, ... ; a snapshot counts once
 Spark's commit marker (``_SUCCESS``) is in it. Readers take the highest committed
 one, so a writer that dies half-way leaves the table as it was, and a merge job can
-read the current state and write the next one in the same run. Old snapshots are
-kept; removing them is left to the table's owner.
+read the current state and write the next one in the same run. Nothing is ever
+written over: old and abandoned snapshots are kept, and removing them is left to
+the table's owner.
 """
 
 from __future__ import annotations
@@ -23,19 +24,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the committed snapshots of ``table``, ascending (empty if none)."""
+def _snapshots(spark: SparkSession, table: str, committed_only: bool) -> list[int]:
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         m = _SNAPSHOT.search(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
+        if not (m and status.isDirectory()):
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.append(int(m.group(1)))
     return sorted(found)
 
 
+def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the committed snapshots of ``table``, ascending (empty if none)."""
+    return _snapshots(spark, table, committed_only=True)
+
+
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
     """The newest committed snapshot of ``table``, or None when there is none yet."""
     snaps = committed_snapshots(spark, table)
@@ -47,11 +55,12 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next snapshot of ``table`` and return its path.
 
-    A folder left by an uncommitted attempt at the same number is replaced.
+    The number is one above every snapshot folder present, committed or not, so a
+    folder left by an attempt that died is never written over (nor removed).
     """
-    snaps = committed_snapshots(spark, table)
+    snaps = _snapshots(spark, table, committed_only=False)
     path = f"{table.rstrip('/')}/snapshot={(snaps[-1] if snaps else 0) + 1}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -243,6 +243,7 @@ def test_player_index_keeps_quotes_and_spaces(spark, scratch):
     from spindle.plans.pitching import read_player_index
 
     path = f"{scratch}/players.txt"
+    # made-up player rows for the test
     with open(path, "w") as f:
         f.write('id\tlast\tfirst\tdebut\nab1\tO\'Neil \t"Jo\t04/01/1990\n')
     row = read_player_index(spark, path).collect()[0]

@@ -62,6 +62,7 @@ def test_bubble_sizes_and_diverging_scores(spark):
 
 
 def test_gazetteer_keys_are_normalized(spark):
+    # made-up addresses for the test
     rows = [(" 12 main st,  harlow ka", 1.0, 2.0), ("12 MAIN ST, HARLOW\tKA", 3.0, 4.0), ("   ", 9.0, 9.0)]
     got = hospitals.gazetteer_dedup(spark.createDataFrame(rows, GAZETTEER)).collect()
     assert [(r.address_key, r.n_rows, r.lat, r.lon) for r in got] == [("12 MAIN ST, HARLOW KA", 2, 2.0, 3.0)]

@@ -82,3 +82,16 @@ def test_calendar_merge_is_idempotent_and_keeps_newest(spark, scratch):
     second = availability.merge_calendar(spark, calendar, table)
     assert rows_of_spark(first) == rows_of_spark(second)
     assert rows_of_spark(second) == rows_of_spark(availability.calendar_latest(calendar))
+
+
+def test_snapshot_writer_skips_an_abandoned_attempt(spark, scratch):
+    from spindle.sources.snapshots import committed_snapshots, read_current, write_next
+
+    table = os.path.join(scratch, "t")
+    write_next(spark, table, spark.range(3))
+    os.makedirs(os.path.join(table, "snapshot=2"))  # an attempt that died before committing
+    path = write_next(spark, table, spark.range(5))
+    assert path.endswith("snapshot=3")
+    assert committed_snapshots(spark, table) == [1, 3]
+    assert read_current(spark, table, spark.range(1).schema).count() == 5
+    assert os.path.isdir(os.path.join(table, "snapshot=2"))
