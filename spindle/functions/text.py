@@ -37,7 +37,7 @@ def money_first_dollar(text: Column, dtype: str = "decimal(28,8)") -> Column:
     """Money text read the way a first-match substitution reads it.
 
     Only the first ``$`` (wherever it is) is removed and no comma is, so ``'$1,000.00'``
-    is unreadable and gives null. Kept for analyses that must count like the original.
+    is unreadable and gives null. Used where money must be read by this stricter rule.
     """
     return number_or_null(F.regexp_replace(text, r"^([^$]*)\$", "$1"), dtype)
 

@@ -135,7 +135,7 @@ def boundary_edges(layer: DataFrame, group: str) -> DataFrame:
     Rings are oriented with the interior on the left (outer rings counter-clockwise,
     holes clockwise) and cut into edges between snapped vertices. An edge shared by
     two member polygons appears once in each direction and cancels; what is left is
-    the boundary of the union. Returns ``group, x1, y1, x2, y2`` (original
+    the boundary of the union. Returns ``group, x1, y1, x2, y2`` (unsnapped
     coordinates) plus the snapped integer ends ``a`` and ``b``.
     """
     rings = layer.select(group, F.explode("geometry").alias("_r")).filter(F.size("_r.points") >= 4)

@@ -116,7 +116,7 @@ def calendar_quality_report(calendar: DataFrame, listings: DataFrame) -> DataFra
 
 
 def availability_share(calendar: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
-    """Available rows per listing over ``days``, counted the original way from raw rows.
+    """Available rows per listing over ``days``, counted from raw feed rows.
 
     Repeated and re-scraped rows all count, and a listing with no available row has
     no row at all. The filter is pushed into the scan.
@@ -141,7 +141,7 @@ def availability_share_latest(calendar: DataFrame, days: int = YEAR_DAYS) -> Dat
 def review_points(listings: DataFrame, zip_lookup: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per listing row in a mapped zip and per score variant: listing_id, variant, x, y.
 
-    x is the original availability share (null when the listing has no available
+    x is the raw-row availability share (null when the listing has no available
     row); y is the review score, raw or transformed by ``(y / 100) ** 8 * 100``.
     """
     mapped = listings.join(zip_lookup.select(F.col("zip5").alias("zipcode")), "zipcode", "left_semi")

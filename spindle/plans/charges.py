@@ -83,7 +83,7 @@ def charge_histograms(
     regions: Sequence[str] = HISTOGRAM_REGIONS,
     bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
-    """Covered-charge counts in ``bins`` bins per (diagnosis, region), as the original plots bin them.
+    """Covered-charge counts in ``bins`` right-closed bins per (diagnosis, region).
 
     Charges are read like a first-match substitution reads them: only the first
     ``$`` is removed, so text with a thousands comma is unreadable and left out.

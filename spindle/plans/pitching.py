@@ -9,9 +9,9 @@ number of pitchers and seasons, not with the number of plays.
 
 Runs are charged to the pitcher responsible for the runner: the batter's run to
 the pitcher on the mound, a runner's run to the pitcher charged with that base.
-The original analysis adds the four role totals after left joins, so a pitcher
-who never appears in one of the runner roles in a season gets a run total of 0
-(``all_roles=True``). ``all_roles=False`` counts a missing role as 0 instead.
+Under the all-roles rule (``all_roles=True``) the four role totals are added only
+when the pitcher appears in every runner role that season; otherwise the season's
+run total is 0. ``all_roles=False`` counts a missing role as 0 instead.
 """
 
 from __future__ import annotations
@@ -375,7 +375,7 @@ def down_year_counts(labels: DataFrame) -> DataFrame:
 def down_rate_by_tenure(labels: DataFrame, zero_fill: bool = False) -> DataFrame:
     """Down and normal season counts, down rate per 1000 and fit weight per (metric, tenure).
 
-    With ``zero_fill=False`` (the original rule) a tenure needs a normal season to
+    With ``zero_fill=False`` (the strict rule) a tenure needs a normal season to
     appear, and a tenure without down seasons has null count, rate and weight. With
     ``zero_fill=True`` an absent class counts as 0.
     """

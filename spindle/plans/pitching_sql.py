@@ -1,8 +1,8 @@
 """Reference SQL for the pitching jobs, for DuckDB over the input tables as views.
 
 Each constant computes the same result as the job of the same name, written
-independently in plain SQL (left joins of per-role aggregates, as the original
-analysis did), so tests can compare the two engines.
+independently in plain SQL (left joins of per-role aggregates), so tests can
+compare the two engines.
 """
 
 PLAYS_WITH_YEAR = """

@@ -83,7 +83,7 @@ def read_listing_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _per_zip(listings: DataFrame) -> DataFrame:
-    """Sums per exact zip text; the original reads price with only its first ``$`` removed."""
+    """Sums per exact zip text; price is read with only its first ``$`` removed."""
     return listings.groupBy("zipcode").agg(
         F.sum("accommodates").alias("accommodates"),
         F.sum("bedrooms").alias("bedrooms"),
@@ -97,7 +97,7 @@ def neighborhood_stats(
     """Supply, summed price and population per labelled neighborhood, with four ratios.
 
     Each sum skips its own nulls, so a ratio's two sides may cover different
-    listings, as in the original SQL. Ratios are null when a side is null or the
+    listings, as SQL sums do. Ratios are null when a side is null or the
     divisor is 0.
     """
     lookup = zip_lookup.select(F.col("zip5").alias("zipcode"), "neighborhood")

@@ -35,9 +35,9 @@ def test_all_roles_rule_voids_runs_when_a_role_is_missing(spark):
     ]
     plays = spark.createDataFrame(rows, PLAYS)
     players = spark.createDataFrame([], PLAYERS)
-    original = {r.pitcher_id: r.earned_runs for r in P.pitcher_seasons(plays, players).collect()}
+    strict = {r.pitcher_id: r.earned_runs for r in P.pitcher_seasons(plays, players).collect()}
     sound = {r.pitcher_id: r.earned_runs for r in P.pitcher_seasons(plays, players, all_roles=False).collect()}
-    assert original["p1"] == 0
+    assert strict["p1"] == 0
     assert sound["p1"] == 4
 
 
@@ -110,12 +110,12 @@ def _tenure_labels(spark, per_tenure):
     return spark.createDataFrame(rows, "pitcher_id string, year int, tenure int, era_label string, whip_label string")
 
 
-def test_rate_by_tenure_original_and_zero_fill(spark):
+def test_rate_by_tenure_strict_and_zero_fill(spark):
     labels = _tenure_labels(spark, {1: (3, 1), 2: (4, 0), 3: (0, 2)}).withColumns({"era": P.F.lit(1.0), "whip": P.F.lit(1.0)})
-    original = {r.tenure: r for r in P.down_rate_by_tenure(labels).collect() if r.metric == "era"}
-    assert original[1].rate_x1000 == pytest.approx(250.0)
-    assert original[2].rate_x1000 is None and original[2].n_down is None
-    assert 3 not in original
+    strict = {r.tenure: r for r in P.down_rate_by_tenure(labels).collect() if r.metric == "era"}
+    assert strict[1].rate_x1000 == pytest.approx(250.0)
+    assert strict[2].rate_x1000 is None and strict[2].n_down is None
+    assert 3 not in strict
     sound = {r.tenure: r for r in P.down_rate_by_tenure(labels, zero_fill=True).collect() if r.metric == "era"}
     assert [sound[t].rate_x1000 for t in (1, 2, 3)] == [250.0, 0.0, 1000.0]
 

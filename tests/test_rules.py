@@ -1,4 +1,4 @@
-"""Contract details on small hand-built tables: ties, nulls, normalization, scales."""
+"""Rules on small hand-built tables: ties, nulls, normalization, scales."""
 
 from __future__ import annotations
 
