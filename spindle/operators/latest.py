@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.sources.snapshots import read_current, write_next
+from spindle.sources.snapshots import BUCKET, bucket_of, read_buckets, write_buckets
 
 
 def latest_versions(
@@ -43,6 +43,11 @@ def latest_versions(
     return reduced.select(*keys, *[F.col(f"_best._v.{v}").alias(v) for v in values], "versions")
 
 
+def _touched(updates: DataFrame, key: str, buckets: int) -> list[int]:
+    """Buckets the updates fall in: at most ``buckets`` small integers."""
+    return [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]
+
+
 def merge_latest(
     spark: SparkSession,
     updates: DataFrame,
@@ -52,34 +57,45 @@ def merge_latest(
     order_of: Callable[[DataFrame], Sequence[Column]],
     cluster_by: str,
     schema: T.StructType,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Upsert ``updates`` into the snapshot table ``table`` keyed by ``keys``; return the new state.
+    """Upsert ``updates`` into the bucketed table ``table`` keyed by ``keys``; return the new state.
 
-    The current snapshot's stored versions are unioned with the new rows and reduced
+    Only the buckets (hashes of ``cluster_by``) that the updates touch are read and
+    rewritten: their stored versions are unioned with the new rows and reduced
     again, so an older row never replaces a newer one and re-merging rows already
     merged leaves the table unchanged. ``order_of(df)`` builds the ordering columns.
     """
-    current = read_current(spark, table, schema)
+    touched = _touched(updates, cluster_by, buckets)
     rows = updates.select(*keys, *values)
+    current = read_buckets(spark, table, schema, touched)
     if current is not None:
         stored = current.select(*keys, F.explode("versions").alias("_v")).select(*keys, "_v.*")
         rows = stored.unionByName(rows)
     state = latest_versions(rows, keys, values, order_of(rows), cluster_by)
-    path = write_next(spark, table, state)
-    return spark.read.schema(schema).parquet(path)
+    write_buckets(spark, table, state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    return read_buckets(spark, table, schema)
 
 
 def replace_by_key(
-    spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str], schema: T.StructType
+    spark: SparkSession,
+    updates: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Upsert rows into the snapshot table ``table``: each key of ``updates`` replaces its old row.
+    """Upsert rows into the bucketed table ``table``: each key of ``updates`` replaces its old row.
 
     Meant for updates that carry a key's complete new value (such as the running
     state of a streaming aggregation), so replaying the same updates is harmless.
+    Only the buckets (hashes of the first key) that the updates touch are rewritten.
     """
-    current = read_current(spark, table, schema)
+    first = keys[0]
+    touched = _touched(updates, first, buckets)
     rows = updates.select(*schema.fieldNames())
+    current = read_buckets(spark, table, schema, touched)
     if current is not None:
         rows = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(rows)
-    path = write_next(spark, table, rows)
-    return spark.read.schema(schema).parquet(path)
+    write_buckets(spark, table, rows.withColumn(BUCKET, bucket_of(first, buckets)))
+    return read_buckets(spark, table, schema)

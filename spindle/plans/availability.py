@@ -64,10 +64,10 @@ def calendar_latest(calendar: DataFrame) -> DataFrame:
 
 
 def merge_calendar(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
-    """Upsert calendar rows into the snapshot table ``table``; returns the new current rows.
+    """Upsert calendar rows into the bucketed table ``table``; returns the new current rows.
 
-    An older scrape never replaces a newer one, and merging the same rows again
-    leaves the table as it was.
+    An older scrape never replaces a newer one, merging the same rows again leaves
+    the table as it was, and only the listing buckets the rows touch are rewritten.
     """
     state = merge_latest(
         spark, updates, table, CALENDAR_KEYS, CALENDAR_VALUES, scrape_order, "listing_id", CALENDAR_STATE

@@ -65,3 +65,62 @@ def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: lis
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+# ---------------------------------------------------------------- bucketed tables
+#
+# A keyed table split into hash buckets of its key. Each merge writes a folder
+# ``merge=N`` holding new versions of only the buckets it touched
+# (``merge=N/bucket=K``); a bucket's current data is in the newest committed merge
+# that holds it. A merge therefore costs in proportion to the buckets its updates
+# touch, not to the whole table.
+
+BUCKET = "_bucket"
+_MERGE = re.compile(r"merge=(\d+)$")
+_BUCKET = re.compile(r"bucket=(\d+)$")
+
+
+def _merges(spark: SparkSession, table: str) -> tuple[list[int], dict[int, int]]:
+    """(all merge numbers present, newest committed merge per bucket)."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return [], {}
+    numbers, latest = [], {}
+    for status in fs.listStatus(root):
+        m = _MERGE.search(status.getPath().getName())
+        if not (m and status.isDirectory()):
+            continue
+        n = int(m.group(1))
+        numbers.append(n)
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        for child in fs.listStatus(status.getPath()):
+            b = _BUCKET.search(child.getPath().getName())
+            if b and child.isDirectory() and n > latest.get(int(b.group(1)), -1):
+                latest[int(b.group(1))] = n
+    return sorted(numbers), latest
+
+
+def bucket_of(key: str, buckets: int):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_buckets(
+    spark: SparkSession, table: str, schema: T.StructType, only: list[int] | None = None
+) -> DataFrame | None:
+    """Current rows of a bucketed table (optionally of some buckets only), or None if empty."""
+    _, latest = _merges(spark, table)
+    chosen = sorted(latest) if only is None else [b for b in sorted(set(only)) if b in latest]
+    if not chosen:
+        return None
+    paths = [f"{table.rstrip('/')}/merge={latest[b]}/bucket={b}" for b in chosen]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Write ``df`` (with a ``_bucket`` column) as the next merge; never writes over a folder."""
+    numbers, _ = _merges(spark, table)
+    path = f"{table.rstrip('/')}/merge={(numbers[-1] if numbers else 0) + 1}"
+    df.withColumnRenamed(BUCKET, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)

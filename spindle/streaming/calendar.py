@@ -1,6 +1,6 @@
 """Current calendar state kept up to date while scrape files arrive.
 
-Each micro-batch is merged into the keyed snapshot table with the same rule as the
+Each micro-batch is merged into the bucketed keyed table with the same rule as the
 batch job: the newest scrape wins whatever order rows arrive in, nothing is dropped
 for lateness, and a replayed batch leaves the table unchanged.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindle.plans.availability import CALENDAR_KEYS, CALENDAR_STATE, CALENDAR_VALUES, merge_calendar
 from spindle.sources.schemas import CALENDAR
-from spindle.sources.snapshots import read_current
+from spindle.sources.snapshots import read_buckets
 
 
 def run_calendar_stream(
@@ -33,7 +33,7 @@ def run_calendar_stream(
         .start()
     )
     query.awaitTermination()
-    state = read_current(spark, table, CALENDAR_STATE)
+    state = read_buckets(spark, table, CALENDAR_STATE)
     if state is None:
         state = spark.createDataFrame([], CALENDAR_STATE)
     return state.select(*CALENDAR_KEYS, *CALENDAR_VALUES)

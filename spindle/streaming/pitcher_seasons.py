@@ -23,7 +23,7 @@ from spindle.plans.pitching import (
     with_player_names,
 )
 from spindle.sources.schemas import PLAYS
-from spindle.sources.snapshots import read_current
+from spindle.sources.snapshots import read_buckets
 
 RESULT = T.StructType.fromJson(
     {
@@ -71,5 +71,5 @@ def run_pitcher_season_stream(
         .start()
     )
     query.awaitTermination()
-    current = read_current(spark, table, RESULT)
+    current = read_buckets(spark, table, RESULT)
     return current if current is not None else spark.createDataFrame([], RESULT)

@@ -95,3 +95,23 @@ def test_snapshot_writer_skips_an_abandoned_attempt(spark, scratch):
     assert committed_snapshots(spark, table) == [1, 3]
     assert read_current(spark, table, spark.range(1).schema).count() == 5
     assert os.path.isdir(os.path.join(table, "snapshot=2"))
+
+
+def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    import datetime as dt
+
+    from spindle.sources.schemas import CALENDAR
+
+    root = data_root("sf0.001")
+    calendar = read_table(spark, root, "calendar")
+    table = os.path.join(scratch, "table")
+    availability.merge_calendar(spark, calendar, table)
+    one = calendar.select("listing_id").first()[0]
+    # a later re-scrape of one day of one listing
+    late = spark.createDataFrame([(one, dt.date(2016, 1, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
+    state = availability.merge_calendar(spark, late, table)
+    merges = sorted(d for d in os.listdir(table) if d.startswith("merge="))
+    assert merges == ["merge=1", "merge=2"]
+    assert len([d for d in os.listdir(os.path.join(table, "merge=2")) if d.startswith("bucket=")]) == 1
+    expected = availability.calendar_latest(calendar.unionByName(late))
+    assert rows_of_spark(state) == rows_of_spark(expected)
