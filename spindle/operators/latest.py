@@ -3,7 +3,10 @@
 Versions of one key are the distinct rows sent for it. The current row is the
 greatest version under an explicit ordering (for scrapes: newest scrape time
 first), so the result does not depend on arrival order, and merging the same rows
-again changes nothing.
+again changes nothing. Both the current row (a maximum) and the number of versions
+(a count) combine map-side, so a key with a huge number of rows is reduced in
+every task before anything is shuffled, and no key's versions are gathered in one
+place.
 """
 
 from __future__ import annotations
@@ -14,33 +17,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.sources.snapshots import BUCKET, bucket_of, read_buckets, write_buckets
+from spindle.sources.snapshots import (
+    BUCKET,
+    bucket_of,
+    commit_merge,
+    new_merge,
+    read_buckets,
+    write_buckets,
+    write_part,
+)
+
+VERSIONS = "n_versions"
+
+
+def _reduce(rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[Column], n: Column) -> DataFrame:
+    """Per key: the values of the greatest row under ``order`` (ties broken by the values)
+    and the aggregate ``n`` as ``n_versions``."""
+    best = F.max(F.struct(*order, F.struct(*[F.col(v) for v in values]).alias("_v"))).alias("_best")
+    reduced = rows.groupBy(*keys).agg(best, n.cast("bigint").alias(VERSIONS))
+    return reduced.select(*keys, *[F.col(f"_best._v.{v}").alias(v) for v in values], VERSIONS)
 
 
 def latest_versions(
     df: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    order: Sequence[Column],
-    cluster_by: str,
+    order_of: Callable[[DataFrame], Sequence[Column]],
 ) -> DataFrame:
-    """One row per key: the greatest distinct version under ``order``, plus ``versions``.
-
-    ``versions`` is the sorted array of the key's distinct ``values`` structs.
-    Identical rows are collapsed first by an aggregation with map-side combining,
-    so even a huge group of copies never reaches one task. The distinct versions are
-    then clustered by ``cluster_by`` (a key column whose groups are bounded, such as
-    one listing's days), where the per-key reduction runs, and that partitioning is
-    kept for per-``cluster_by`` work downstream.
+    """One row per key: the greatest distinct version under ``order_of`` and ``n_versions``.
+
+    Identical rows are collapsed by an aggregation with map-side combining, then the
+    distinct versions are reduced per key, again combining map-side.
     """
-    version = F.struct(*[F.col(v) for v in values])
     distinct = df.select(*keys, *values).distinct()
-    clustered = distinct.repartition(cluster_by)
-    ranked = clustered.select(*keys, F.struct(*order, version.alias("_v")).alias("_rank"), version.alias("_v"))
-    reduced = ranked.groupBy(*keys).agg(
-        F.max("_rank").alias("_best"), F.array_sort(F.collect_list("_v")).alias("versions")
-    )
-    return reduced.select(*keys, *[F.col(f"_best._v.{v}").alias(v) for v in values], "versions")
+    return _reduce(distinct, keys, values, order_of(distinct), F.count(F.lit(1)))
 
 
 def _touched(updates: DataFrame, key: str, buckets: int) -> list[int]:
@@ -61,19 +71,31 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``updates`` into the bucketed table ``table`` keyed by ``keys``; return the new state.
 
-    Only the buckets (hashes of ``cluster_by``) that the updates touch are read and
-    rewritten: their stored versions are unioned with the new rows and reduced
-    again, so an older row never replaces a newer one and re-merging rows already
-    merged leaves the table unchanged. ``order_of(df)`` builds the ordering columns.
+    The table has two parts per bucket (hash of ``cluster_by``): ``versions``, an
+    append-only log of every distinct row ever merged, and ``state``, the current row
+    and version count per key. A merge keeps only rows not in the log of the buckets
+    it touches, appends them to the log, folds them into those buckets' state (the
+    greater row wins, counts add) and commits both parts at once. So an older row
+    never replaces a newer one, and merging rows already merged changes nothing.
+    ``schema`` is the state's schema: ``keys``, ``values`` and ``n_versions``.
     """
     touched = _touched(updates, cluster_by, buckets)
-    rows = updates.select(*keys, *values)
+    columns = [*keys, *values]
+    version_schema = T.StructType([schema[c] for c in columns])
+    rows = updates.select(*columns).distinct()
+    seen = read_buckets(spark, table, version_schema, touched, part="versions", appended=True)
+    if seen is not None:
+        rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
+    merge = new_merge(spark, table)
+    written = write_part(merge, "versions", rows.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    fresh = spark.read.schema(version_schema).parquet(written).select(
+        *columns, F.lit(1).cast("bigint").alias(VERSIONS)
+    )
     current = read_buckets(spark, table, schema, touched)
-    if current is not None:
-        stored = current.select(*keys, F.explode("versions").alias("_v")).select(*keys, "_v.*")
-        rows = stored.unionByName(rows)
-    state = latest_versions(rows, keys, values, order_of(rows), cluster_by)
-    write_buckets(spark, table, state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    both = fresh if current is None else current.select(*columns, VERSIONS).unionByName(fresh)
+    state = _reduce(both, keys, values, order_of(both), F.sum(VERSIONS))
+    write_part(merge, "state", state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    commit_merge(spark, merge)
     return read_buckets(spark, table, schema)
 
 

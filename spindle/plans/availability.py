@@ -1,9 +1,9 @@
 """Rental availability: the calendar feed merged to its current state, availability
 shares, and whether availability predicts review scores.
 
-All calendar work is partitioned by listing: one listing's days (at most a year's
-worth per scrape) meet in one task, so de-duplication, the latest-row reduction and
-the per-listing counts share a single shuffle.
+Calendar work is a chain of aggregations that combine map-side (copies, then
+versions per listing and day, then days per listing), so a listing or a group of
+copies holding a large share of the feed is reduced in every task before it moves.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ SCORE_POWER = 8.0
 GRID_SIZE = 128
 SPARSE_POINTS = 100
 
-VERSION = T.StructType([T.StructField(c, CALENDAR[c].dataType) for c in CALENDAR_VALUES])
+#: Stored calendar state: the current row per (listing, day) and its number of distinct versions.
 CALENDAR_STATE = T.StructType(
-    [CALENDAR[c] for c in (*CALENDAR_KEYS, *CALENDAR_VALUES)] + [T.StructField("versions", T.ArrayType(VERSION))]
+    [CALENDAR[c] for c in (*CALENDAR_KEYS, *CALENDAR_VALUES)] + [T.StructField("n_versions", T.LongType())]
 )
 
 
@@ -49,18 +49,9 @@ def scrape_order(_: DataFrame) -> list[Column]:
     ]
 
 
-def calendar_state(calendar: DataFrame) -> DataFrame:
-    """Current row per (listing, day) with all distinct versions, from raw feed rows."""
-    return latest_versions(calendar, CALENDAR_KEYS, CALENDAR_VALUES, scrape_order(calendar), "listing_id")
-
-
-def with_version_count(state: DataFrame) -> DataFrame:
-    return state.select(*CALENDAR_KEYS, *CALENDAR_VALUES, F.size("versions").cast("bigint").alias("n_versions"))
-
-
 def calendar_latest(calendar: DataFrame) -> DataFrame:
     """One current row per (listing, day) and its number of distinct versions."""
-    return with_version_count(calendar_state(calendar))
+    return latest_versions(calendar, CALENDAR_KEYS, CALENDAR_VALUES, scrape_order)
 
 
 def merge_calendar(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
@@ -69,10 +60,9 @@ def merge_calendar(spark: SparkSession, updates: DataFrame, table: str) -> DataF
     An older scrape never replaces a newer one, merging the same rows again leaves
     the table as it was, and only the listing buckets the rows touch are rewritten.
     """
-    state = merge_latest(
+    return merge_latest(
         spark, updates, table, CALENDAR_KEYS, CALENDAR_VALUES, scrape_order, "listing_id", CALENDAR_STATE
     )
-    return with_version_count(state)
 
 
 CALENDAR_CHECKS = ("rows", "repeated_rows", "keys", "keys_with_versions", "never_available", "unknown_listing")
@@ -81,15 +71,11 @@ CALENDAR_CHECKS = ("rows", "repeated_rows", "keys", "keys_with_versions", "never
 def calendar_quality_report(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Repeated rows, re-scraped days, never-available and unknown listings in the feed.
 
-    Identical rows are counted by an aggregation with map-side combining (a large
-    group of copies stays spread out); the distinct rows are then clustered by
-    listing, where the day-level and listing-level counts run without more shuffles.
+    Every level (identical rows, days, listings) is an aggregation that combines
+    map-side before its shuffle, so neither a large group of copies nor a listing
+    with a great many rows ends up whole in one task.
     """
-    identical = (
-        calendar.groupBy(*CALENDAR_KEYS, *CALENDAR_VALUES)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .repartition("listing_id")
-    )
+    identical = calendar.groupBy(*CALENDAR_KEYS, *CALENDAR_VALUES).agg(F.count(F.lit(1)).alias("_copies"))
     keys = identical.groupBy(*CALENDAR_KEYS).agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_versions"),

@@ -70,35 +70,41 @@ def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: lis
 # ---------------------------------------------------------------- bucketed tables
 #
 # A keyed table split into hash buckets of its key. Each merge writes a folder
-# ``merge=N`` holding new versions of only the buckets it touched
-# (``merge=N/bucket=K``); a bucket's current data is in the newest committed merge
-# that holds it. A merge therefore costs in proportion to the buckets its updates
-# touch, not to the whole table.
+# ``merge=N`` holding one or more parts (``merge=N/<part>/bucket=K``) for only the
+# buckets it touched, and then a commit marker (``_COMMITTED``); a merge without the
+# marker is ignored, so parts written by a merge that died never count. A bucket's
+# current rows of a replaced part are in the newest committed merge that holds it;
+# an appended part is the union over all committed merges. A merge therefore costs
+# in proportion to the buckets its updates touch, not to the whole table.
 
 BUCKET = "_bucket"
+COMMITTED = "_COMMITTED"
 _MERGE = re.compile(r"merge=(\d+)$")
 _BUCKET = re.compile(r"bucket=(\d+)$")
 
 
-def _merges(spark: SparkSession, table: str) -> tuple[list[int], dict[int, int]]:
-    """(all merge numbers present, newest committed merge per bucket)."""
+def _merges(spark: SparkSession, table: str, part: str | None) -> tuple[list[int], dict[int, list[int]]]:
+    """(all merge numbers present, committed merges holding ``part`` per bucket, ascending)."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return [], {}
-    numbers, latest = [], {}
+    numbers, held = [], {}
     for status in fs.listStatus(root):
         m = _MERGE.search(status.getPath().getName())
         if not (m and status.isDirectory()):
             continue
         n = int(m.group(1))
         numbers.append(n)
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if part is None:
             continue
-        for child in fs.listStatus(status.getPath()):
+        part_dir = jvm.org.apache.hadoop.fs.Path(status.getPath(), part)
+        if not (fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)) and fs.exists(part_dir)):
+            continue
+        for child in fs.listStatus(part_dir):
             b = _BUCKET.search(child.getPath().getName())
-            if b and child.isDirectory() and n > latest.get(int(b.group(1)), -1):
-                latest[int(b.group(1))] = n
-    return sorted(numbers), latest
+            if b and child.isDirectory():
+                held.setdefault(int(b.group(1)), []).append(n)
+    return sorted(numbers), {b: sorted(ns) for b, ns in held.items()}
 
 
 def bucket_of(key: str, buckets: int):
@@ -108,19 +114,56 @@ def bucket_of(key: str, buckets: int):
 
 
 def read_buckets(
-    spark: SparkSession, table: str, schema: T.StructType, only: list[int] | None = None
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    only: list[int] | None = None,
+    part: str = "state",
+    appended: bool = False,
 ) -> DataFrame | None:
-    """Current rows of a bucketed table (optionally of some buckets only), or None if empty."""
-    _, latest = _merges(spark, table)
-    chosen = sorted(latest) if only is None else [b for b in sorted(set(only)) if b in latest]
+    """Rows of a bucketed table part (optionally of some buckets only), or None if empty.
+
+    A replaced part yields each bucket from its newest committed merge; an appended
+    part (``appended=True``) yields each bucket from every committed merge.
+    """
+    _, held = _merges(spark, table, part)
+    chosen = sorted(held) if only is None else [b for b in sorted(set(only)) if b in held]
     if not chosen:
         return None
-    paths = [f"{table.rstrip('/')}/merge={latest[b]}/bucket={b}" for b in chosen]
+    root = table.rstrip("/")
+    paths = [
+        f"{root}/merge={n}/{part}/bucket={b}" for b in chosen for n in (held[b] if appended else held[b][-1:])
+    ]
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_buckets(spark: SparkSession, table: str, df: DataFrame) -> None:
-    """Write ``df`` (with a ``_bucket`` column) as the next merge; never writes over a folder."""
-    numbers, _ = _merges(spark, table)
-    path = f"{table.rstrip('/')}/merge={(numbers[-1] if numbers else 0) + 1}"
-    df.withColumnRenamed(BUCKET, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+def new_merge(spark: SparkSession, table: str) -> str:
+    """Path of the next merge folder: one above every merge present, committed or not,
+    so a folder left by an attempt that died is never written over (nor removed)."""
+    numbers, _ = _merges(spark, table, None)
+    return f"{table.rstrip('/')}/merge={(numbers[-1] if numbers else 0) + 1}"
+
+
+def write_part(merge: str, part: str, df: DataFrame) -> str:
+    """Write ``df`` (with a ``_bucket`` column) as ``part`` of the uncommitted ``merge``.
+
+    Rows are rebalanced by bucket first, so each bucket is written as a few files
+    rather than one small file per task; adaptive execution splits a bucket that
+    holds too many rows across several tasks.
+    """
+    path = f"{merge}/{part}"
+    df.withColumnRenamed(BUCKET, "bucket").hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    return path
+
+
+def commit_merge(spark: SparkSession, merge: str) -> None:
+    """Make every part of ``merge`` visible at once by writing its commit marker."""
+    fs, path, jvm = _fs(spark, merge)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMITTED), False).close()
+
+
+def write_buckets(spark: SparkSession, table: str, df: DataFrame, part: str = "state") -> None:
+    """Write ``df`` (with a ``_bucket`` column) as a new committed merge holding one part."""
+    merge = new_merge(spark, table)
+    write_part(merge, part, df)
+    commit_merge(spark, merge)

@@ -112,6 +112,41 @@ def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     state = availability.merge_calendar(spark, late, table)
     merges = sorted(d for d in os.listdir(table) if d.startswith("merge="))
     assert merges == ["merge=1", "merge=2"]
-    assert len([d for d in os.listdir(os.path.join(table, "merge=2")) if d.startswith("bucket=")]) == 1
+    for part in ("state", "versions"):
+        folder = os.path.join(table, "merge=2", part)
+        assert len([d for d in os.listdir(folder) if d.startswith("bucket=")]) == 1
+    expected = availability.calendar_latest(calendar.unionByName(late))
+    assert rows_of_spark(state) == rows_of_spark(expected)
+
+
+def test_merging_rows_again_changes_nothing_and_adds_no_versions(spark, scratch):
+    root = data_root("sf0.001")
+    calendar = read_table(spark, root, "calendar")
+    table = os.path.join(scratch, "table")
+    first = rows_of_spark(availability.merge_calendar(spark, calendar, table))
+    again = rows_of_spark(availability.merge_calendar(spark, calendar.limit(500), table))
+    assert again == first
+    log = os.path.join(table, "merge=2", "versions")
+    assert not [d for d in os.listdir(log) if d.startswith("bucket=")]
+    assert first == rows_of_spark(availability.calendar_latest(calendar))
+
+
+def test_a_merge_without_its_commit_marker_is_ignored(spark, scratch):
+    import datetime as dt
+
+    from spindle.sources.schemas import CALENDAR
+    from spindle.sources.snapshots import COMMITTED
+
+    root = data_root("sf0.001")
+    calendar = read_table(spark, root, "calendar")
+    table = os.path.join(scratch, "table")
+    availability.merge_calendar(spark, calendar, table)
+    one = calendar.select("listing_id").first()[0]
+    late = spark.createDataFrame([(one, dt.date(2016, 1, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
+    availability.merge_calendar(spark, late, table)
+    # the second merge as if its job died after writing both parts
+    os.remove(os.path.join(table, "merge=2", COMMITTED))
+    state = availability.merge_calendar(spark, late, table)
+    assert sorted(d for d in os.listdir(table) if d.startswith("merge=")) == ["merge=1", "merge=2", "merge=3"]
     expected = availability.calendar_latest(calendar.unionByName(late))
     assert rows_of_spark(state) == rows_of_spark(expected)
