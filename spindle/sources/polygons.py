@@ -1,10 +1,12 @@
 """Polygon layers from binary map files, as feature rows with nested rings.
 
 A folder (searched recursively) holds layers as ``NAME.shp`` + ``NAME.dbf`` pairs.
-Spark lists and reads the files as binary rows; the two files of a layer are
-brought together by a shuffle on the layer name and decoded by one Python call per
-layer, so layers are decoded in parallel. Write the result to Parquet once and use
-that table afterwards.
+Spark lists and reads the files as binary rows. Each file is decoded into records in
+the task that read it (files are decoded in parallel and raw bytes never move), and
+a layer's shapes and attribute records are paired by a join on (layer, position):
+the i-th attribute record belongs to the i-th shape, a deleted attribute record
+drops its shape, and shapes without an attribute file get no attributes. Write the
+result to Parquet once and use that table afterwards.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.sources.schemas import GEOMETRY
-from spindle.sources.shapefile import decode_layer
+from spindle.sources.shapefile import attribute_rows, shape_rows
 
 FEATURE_SCHEMA = "layer string, record int, attributes map<string,string>, geometry " + GEOMETRY.simpleString()
+SHAPE_SCHEMA = "layer string, position int, record int, geometry " + GEOMETRY.simpleString()
+ATTRIBUTE_SCHEMA = "layer string, position int, deleted boolean, attributes map<string,string>"
 
 
 def read_polygon_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +35,17 @@ def read_polygon_layers(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.regexp_extract("path", r"\.(shp|dbf)$", 1)).alias("kind"),
         "content",
     )
-    return named.groupBy("layer").applyInPandas(decode_layer, FEATURE_SCHEMA)
+    shapes = named.filter(F.col("kind") == "shp").select("layer", "content").mapInPandas(shape_rows, SHAPE_SCHEMA)
+    attrs = named.filter(F.col("kind") == "dbf").select("layer", "content").mapInPandas(
+        attribute_rows, ATTRIBUTE_SCHEMA
+    )
+    paired = shapes.join(attrs, ["layer", "position"], "left").filter(F.coalesce(~F.col("deleted"), F.lit(True)))
+    return paired.select(
+        "layer",
+        "record",
+        F.coalesce("attributes", F.create_map().cast("map<string,string>")).alias("attributes"),
+        "geometry",
+    )
 
 
 def layer_table(features: DataFrame, layer: str, columns: dict[str, str]) -> DataFrame:

@@ -1,7 +1,9 @@
 """Decoding one polygon layer (a ``.shp`` geometry file and its ``.dbf`` attribute file).
 
-Runs inside Python workers, one layer per call. The module imports nothing from the
-package and is pickled by value, so executors need not have the package installed.
+Runs inside Python workers, one file per call: geometry files and attribute files
+are decoded separately, each in the task that read it, and their records are paired
+by position in Spark. The module imports nothing from the package and is pickled by
+value, so executors need not have the package installed.
 
 Supported: polygon records (shape types 5, 15 and 25; only x and y are read) and
 null records, with text, numeric, float, logical and date attributes returned as
@@ -103,18 +105,33 @@ def read_attributes(dbf: bytes):
     return records
 
 
-def decode_layer(pdf):
-    """pandas group of one layer's files (columns layer, kind, content) -> feature rows."""
+def shape_rows(batches):
+    """mapInPandas over ``.shp`` file rows (layer, content) -> one row per shape record.
+
+    ``position`` is the 0-based place of the record in the file, which pairs it with
+    the attribute record at the same place.
+    """
     import pandas as pd
 
-    layer = pdf["layer"].iloc[0]
-    files = dict(zip(pdf["kind"], pdf["content"]))
-    shapes = read_shapes(bytes(files["shp"])) if "shp" in files else []
-    attrs = read_attributes(bytes(files["dbf"])) if "dbf" in files else []
-    rows = []
-    for i, (number, geometry) in enumerate(shapes):
-        values = attrs[i] if i < len(attrs) else None
-        if values is None and i < len(attrs):
-            continue
-        rows.append((layer, number, values or {}, geometry))
-    return pd.DataFrame(rows, columns=["layer", "record", "attributes", "geometry"])
+    for pdf in batches:
+        rows = []
+        for layer, content in zip(pdf["layer"], pdf["content"]):
+            for i, (number, geometry) in enumerate(read_shapes(bytes(content))):
+                rows.append((layer, i, number, geometry))
+        yield pd.DataFrame(rows, columns=["layer", "position", "record", "geometry"])
+
+
+def attribute_rows(batches):
+    """mapInPandas over ``.dbf`` file rows (layer, content) -> one row per attribute record.
+
+    Deleted records are kept as rows with ``deleted`` set, so the shape at the same
+    place can be dropped with them.
+    """
+    import pandas as pd
+
+    for pdf in batches:
+        rows = []
+        for layer, content in zip(pdf["layer"], pdf["content"]):
+            for i, values in enumerate(read_attributes(bytes(content))):
+                rows.append((layer, i, values is None, values))
+        yield pd.DataFrame(rows, columns=["layer", "position", "deleted", "attributes"])

@@ -58,3 +58,28 @@ def test_reads_rings_holes_attributes_and_null_shapes(spark, scratch):
     assert rows[3].attributes["code"] == "Ç3"
     typed = layer_table(features, "parcels", {"code": "string", "pop": "bigint"}).collect()
     assert sorted((r.code, r.pop) for r in typed) == [("A1", 12), ("B2", None), ("Ç3", 7)]
+
+
+def test_layers_are_paired_by_name_and_missing_attributes_are_empty(spark, scratch):
+    square = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
+    folder = os.path.join(scratch, "maps")
+    os.makedirs(os.path.join(folder, "a"))
+    os.makedirs(os.path.join(folder, "b"))
+    fields = [("code", "C", 4)]
+    # layer "roads" has no attribute file; layer "lots" has fewer attribute records than shapes
+    with open(os.path.join(folder, "a", "roads.shp"), "wb") as f:
+        f.write(_shp([[square], [square]]))
+    with open(os.path.join(folder, "b", "lots.shp"), "wb") as f:
+        f.write(_shp([[square], [square], [square]]))
+    with open(os.path.join(folder, "b", "lots.dbf"), "wb") as f:
+        f.write(_dbf([(False, ["x"]), (False, ["y"])], fields))
+    got = sorted(
+        (r.layer, r.record, dict(r.attributes)) for r in read_polygon_layers(spark, folder).collect()
+    )
+    assert got == [
+        ("lots", 1, {"code": "x"}),
+        ("lots", 2, {"code": "y"}),
+        ("lots", 3, {}),
+        ("roads", 1, {}),
+        ("roads", 2, {}),
+    ]
