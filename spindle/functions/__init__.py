@@ -7,6 +7,7 @@ from spindle.functions.text import (
     money_amount,
     money_first_dollar,
     number_or_null,
+    percent,
     year_from_text,
 )
 
@@ -17,6 +18,7 @@ __all__ = [
     "money_amount",
     "money_first_dollar",
     "number_or_null",
+    "percent",
     "power_transform",
     "ratio",
     "year_from_text",

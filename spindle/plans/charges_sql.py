@@ -174,6 +174,26 @@ select p.rank, p.provider_id, p.provider_name as label, p.lon, p.lat,
 from p, e, s
 """
 
+HOSPITAL_MAP_LABELS = f"""
+with t as ({TOP_HOSPITALS})
+select rank, provider_id, provider_name as label, lon, lat, lon + 0.45 as label_lon, lat + 0.08 as label_lat,
+       '$' || format('{{:,.0f}}', avg_covered_charge) as charge_text,
+       cast(cast(round(markup * 100) as bigint) as varchar) || '%' as markup_text
+from t where lat is not null and lon is not null
+"""
+
+HOSPITAL_MAP_LEGEND = f"""
+with t as ({TOP_HOSPITALS}),
+p as (select * from t where lat is not null and lon is not null),
+s as (select max(abs(markup - 6)) as spread, min(markup) as lo, max(markup) as hi from p),
+b as (select unnest([3, 4, 5, 6, 7, 8, 9, 10]) as markup)
+select cast(b.markup as integer) as markup, cast(b.markup * 100 as varchar) || '%' as label,
+       case when s.spread is null then null when s.spread = 0 then 0.5
+            else 0.5 + (b.markup - 6) / (2 * s.spread) end as score,
+       coalesce(b.markup between s.lo and s.hi, false) as shown
+from b, s
+"""
+
 COUNTY_OUTLINE_VERTICES = """
 with r as (
   select feature_id, county_name, county_code, unnest(geometry) as ring, generate_subscripts(geometry, 1) as ring_no

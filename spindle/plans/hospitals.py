@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindle.functions import collapse_spaces, ratio
+from spindle.functions import collapse_spaces, dollars, percent, ratio
 from spindle.operators.geometry import bounding_box, overlapping_boxes, padded_extent, vertices
 from spindle.operators.ordering import top_k
 from spindle.plans.charges import PROVIDER_COLUMNS, clean_charges, provider_dimension
@@ -23,6 +23,10 @@ TOP_K = 50
 BUBBLE_SCALE = 170.0
 #: Markup (charge / payment) at the middle of the diverging color scale.
 MARKUP_MIDPOINT = 6.0
+#: Offset of each text box from its bubble on the map, in degrees (east, north).
+LABEL_NUDGE = (0.45, 0.08)
+#: Markup values marked on the color bar, labeled as percents (3 is 300%).
+LEGEND_BREAKS = (3, 4, 5, 6, 7, 8, 9, 10)
 #: Vertices kept on the county map: north of this latitude or east of this longitude.
 ISLAND_CUT = (33.55, -118.0)
 
@@ -165,6 +169,55 @@ def hospital_map_points(top: DataFrame, pad: float = 0.1) -> DataFrame:
     )
 
 
+def hospital_map_labels(top: DataFrame, nudge: tuple[float, float] = LABEL_NUDGE) -> DataFrame:
+    """Text boxes of the bubble map: one per located hospital, set off from its bubble.
+
+    Each box shows the provider name; the discharge-weighted covered charge in
+    dollars and the markup as a percent are the texts a reader looks up for it.
+    """
+    located = top.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    east, north = nudge
+    return located.select(
+        "rank",
+        "provider_id",
+        F.col("provider_name").alias("label"),
+        "lon",
+        "lat",
+        (F.col("lon") + F.lit(east)).alias("label_lon"),
+        (F.col("lat") + F.lit(north)).alias("label_lat"),
+        dollars(F.col("avg_covered_charge")).alias("charge_text"),
+        percent(F.col("markup")).alias("markup_text"),
+    )
+
+
+def hospital_map_legend(top: DataFrame, breaks: tuple[int, ...] = LEGEND_BREAKS) -> DataFrame:
+    """The color bar of the bubble map: each marked markup value with its percent label,
+    its place on the bubbles' diverging color scale, and whether the hospitals' markups
+    reach it (a bar only shows breaks inside the data's range).
+
+    The scale is the one the bubbles use: 0.5 at the midpoint, stretched so the markup
+    farthest from the midpoint lands on 0 or 1. One aggregate row over the located
+    hospitals carries the range; the breaks are unfolded from it, so nothing is joined.
+    """
+    located = top.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    summary = located.agg(
+        F.max(F.abs(F.col("markup") - MARKUP_MIDPOINT)).alias("_spread"),
+        F.min("markup").alias("_lo"),
+        F.max("markup").alias("_hi"),
+    )
+    unfolded = summary.select("*", F.explode(F.array(*[F.lit(b) for b in breaks])).alias("markup"))
+    spread = F.col("_spread")
+    position = F.when(spread.isNotNull(), F.when(spread == 0, F.lit(0.5)).otherwise(
+        F.lit(0.5) + (F.col("markup") - MARKUP_MIDPOINT) / (F.lit(2.0) * spread)
+    ))
+    return unfolded.select(
+        F.col("markup").cast("int").alias("markup"),
+        percent(F.col("markup")).alias("label"),
+        position.alias("score"),
+        F.coalesce(F.col("markup").between(F.col("_lo"), F.col("_hi")), F.lit(False)).alias("shown"),
+    )
+
+
 def county_outline_vertices(counties: DataFrame, cut: tuple[float, float] = ISLAND_CUT) -> DataFrame:
     """County vertices with attributes, dropping those south of ``cut[0]`` and west of ``cut[1]``."""
     lat_min, lon_min = cut
@@ -206,6 +259,14 @@ def hospital_map_points_job(spark: SparkSession, root: str) -> DataFrame:
     return hospital_map_points(_top(spark, root))
 
 
+def hospital_map_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    return hospital_map_labels(_top(spark, root))
+
+
+def hospital_map_legend_job(spark: SparkSession, root: str) -> DataFrame:
+    return hospital_map_legend(_top(spark, root))
+
+
 def county_outline_vertices_job(spark: SparkSession, root: str) -> DataFrame:
     return county_outline_vertices(read_table(spark, root, "counties"))
 

@@ -23,6 +23,8 @@ CASES = [
     ("top_hospitals", H.top_hospitals_job, S.TOP_HOSPITALS),
     ("map_extent", H.map_extent_job, S.MAP_EXTENT),
     ("hospital_map_points", H.hospital_map_points_job, S.HOSPITAL_MAP_POINTS),
+    ("hospital_map_labels", H.hospital_map_labels_job, S.HOSPITAL_MAP_LABELS),
+    ("hospital_map_legend", H.hospital_map_legend_job, S.HOSPITAL_MAP_LEGEND),
     ("county_outline_vertices", H.county_outline_vertices_job, S.COUNTY_OUTLINE_VERTICES),
     ("county_viewport_features", H.county_viewport_features_job, S.COUNTY_VIEWPORT_FEATURES),
 ]
