@@ -36,6 +36,9 @@ def linear_fit(
 ) -> DataFrame:
     """Fit ``y = intercept + slope * x`` per ``by`` group; returns ``by, n, intercept, slope, r2``.
 
+    ``by`` names a small, fixed set of groups (score variants, metrics): weighted fits
+    broadcast one summary row per group, so the number of groups bounds that broadcast.
+
     Unweighted fits are one aggregation over Spark's numerically stable regression
     moments (``regr_sxx`` and friends), with partial aggregation before the shuffle.
     Weighted fits take two aggregations: weighted means first, then centered sums
@@ -69,7 +72,7 @@ def linear_fit(
         (F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_my"),
     )
     if by:
-        # one row per group: broadcast, so no group's rows gather in one task
+        # one row per group (a fixed handful): broadcast, so no group's rows gather in one task
         centered = rows.join(F.broadcast(means), list(by))
         mx, my = F.col("_mx"), F.col("_my")
     else:
@@ -91,9 +94,12 @@ def linear_fit(
 
 
 def fitted_values(points: DataFrame, fits: DataFrame, x: str, by: Sequence[str]) -> DataFrame:
-    """Add ``fitted = intercept + slope * x`` from the fit of each row's group (null if no slope)."""
+    """Add ``fitted = intercept + slope * x`` from the fit of each row's group (null if no slope).
+
+    ``fits`` has one row per group of a fixed handful (see :func:`linear_fit`), so it is
+    broadcast and no group's points gather in one task.
+    """
     coef = fits.select(*by, "intercept", "slope")
-    # one row per group: broadcast, so no group's points gather in one task
     joined = points.join(F.broadcast(coef), list(by), "left")
     return joined.withColumn(
         "fitted",
