@@ -150,3 +150,30 @@ def test_a_merge_without_its_commit_marker_is_ignored(spark, scratch):
     assert sorted(d for d in os.listdir(table) if d.startswith("merge=")) == ["merge=1", "merge=2", "merge=3"]
     expected = availability.calendar_latest(calendar.unionByName(late))
     assert rows_of_spark(state) == rows_of_spark(expected)
+
+
+def test_merges_in_any_order_and_batching_give_the_one_shot_result(spark, scratch):
+    import datetime as dt
+    import random
+
+    from spindle.sources.schemas import CALENDAR
+
+    t0 = dt.datetime(2016, 1, 4, 3, 0, 0)
+    days = [dt.date(2016, 1, 5), dt.date(2016, 1, 6)]
+    rows = []
+    for listing in (1, 2, 3):
+        for day in days:
+            for k, (avail, price) in enumerate([("f", None), ("t", "$50.00"), ("t", "$40.00"), ("f", "$9.00")]):
+                at = None if (listing + k) % 4 == 0 else t0 + dt.timedelta(hours=k % 3)
+                rows.append((listing, day, avail, price, at))
+    rows += rows[:7]  # copies of rows, some of which will land in other batches
+    expected = rows_of_spark(availability.calendar_latest(spark.createDataFrame(rows, CALENDAR)))
+    for seed in (1, 2):
+        rng = random.Random(seed)
+        shuffled = rows[:]
+        rng.shuffle(shuffled)
+        batches = [shuffled[i::3] for i in range(3)] + [rng.sample(rows, 10)]  # the last batch repeats rows
+        table = os.path.join(scratch, f"table{seed}")
+        for batch in batches:
+            state = availability.merge_calendar(spark, spark.createDataFrame(batch, CALENDAR), table)
+        assert rows_of_spark(state) == expected
