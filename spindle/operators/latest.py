@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from spindle.sources.snapshots import (
     BUCKET,
     bucket_of,
+    buckets_written,
     commit_merge,
     new_merge,
     read_buckets,
@@ -53,6 +54,12 @@ def latest_versions(
     return _reduce(distinct, keys, values, order_of(distinct), F.count(F.lit(1)))
 
 
+def _current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All current rows of the bucketed table (empty when nothing is committed yet)."""
+    rows = read_buckets(spark, table, schema)
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
 def _touched(updates: DataFrame, key: str, buckets: int) -> list[int]:
     """Buckets the updates fall in: at most ``buckets`` small integers."""
     return [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]
@@ -76,7 +83,8 @@ def merge_latest(
     and version count per key. A merge keeps only rows not in the log of the buckets
     it touches, appends them to the log, folds them into those buckets' state (the
     greater row wins, counts add) and commits both parts at once. So an older row
-    never replaces a newer one, and merging rows already merged changes nothing.
+    never replaces a newer one, and merging rows already merged changes nothing:
+    only buckets that received unseen rows have their state rewritten.
     ``schema`` is the state's schema: ``keys``, ``values`` and ``n_versions``.
     """
     touched = _touched(updates, cluster_by, buckets)
@@ -88,15 +96,19 @@ def merge_latest(
         rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
     merge = new_merge(spark, table)
     written = write_part(merge, "versions", rows.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    changed = buckets_written(spark, written)
+    if not changed:
+        commit_merge(spark, merge)
+        return _current(spark, table, schema)
     fresh = spark.read.schema(version_schema).parquet(written).select(
         *columns, F.lit(1).cast("bigint").alias(VERSIONS)
     )
-    current = read_buckets(spark, table, schema, touched)
+    current = read_buckets(spark, table, schema, changed)
     both = fresh if current is None else current.select(*columns, VERSIONS).unionByName(fresh)
     state = _reduce(both, keys, values, order_of(both), F.sum(VERSIONS))
     write_part(merge, "state", state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
     commit_merge(spark, merge)
-    return read_buckets(spark, table, schema)
+    return _current(spark, table, schema)
 
 
 def replace_by_key(
@@ -120,4 +132,4 @@ def replace_by_key(
     if current is not None:
         rows = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(rows)
     write_buckets(spark, table, rows.withColumn(BUCKET, bucket_of(first, buckets)))
-    return read_buckets(spark, table, schema)
+    return _current(spark, table, schema)

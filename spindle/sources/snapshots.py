@@ -156,6 +156,15 @@ def write_part(merge: str, part: str, df: DataFrame) -> str:
     return path
 
 
+def buckets_written(spark: SparkSession, part_path: str) -> list[int]:
+    """Bucket numbers present in a written part folder (a file listing, no Spark job)."""
+    fs, root, _ = _fs(spark, part_path)
+    if not fs.exists(root):
+        return []
+    found = (_BUCKET.search(st.getPath().getName()) for st in fs.listStatus(root) if st.isDirectory())
+    return sorted(int(m.group(1)) for m in found if m)
+
+
 def commit_merge(spark: SparkSession, merge: str) -> None:
     """Make every part of ``merge`` visible at once by writing its commit marker."""
     fs, path, jvm = _fs(spark, merge)

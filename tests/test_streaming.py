@@ -177,3 +177,11 @@ def test_merges_in_any_order_and_batching_give_the_one_shot_result(spark, scratc
         for batch in batches:
             state = availability.merge_calendar(spark, spark.createDataFrame(batch, CALENDAR), table)
         assert rows_of_spark(state) == expected
+
+
+def test_merging_no_rows_into_a_new_table_gives_an_empty_state(spark, scratch):
+    from spindle.sources.schemas import CALENDAR
+
+    state = availability.merge_calendar(spark, spark.createDataFrame([], CALENDAR), os.path.join(scratch, "t"))
+    assert state.columns == ["listing_id", "cal_date", "available", "price", "scraped_at", "n_versions"]
+    assert state.count() == 0
