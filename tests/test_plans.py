@@ -61,3 +61,30 @@ def test_play_aggregation_combines_before_the_shuffle(spark):
 def test_sparse_points_limit_each_group_before_the_shuffle(spark):
     plan = availability.availability_sparse_points_job(spark, data_root("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _fed_by_aggregates(plan: str) -> bool:
+    """Whether the operator under every shuffle (past a sort) is an aggregation."""
+    lines = [line.strip(" +-:") for line in plan.splitlines()]
+    for i, line in enumerate(lines):
+        if line.startswith("Exchange hashpartitioning("):
+            below = [x for x in lines[i + 1 :] if not x.startswith("Sort [")][0]
+            if not below.startswith(("HashAggregate", "SortAggregate", "ObjectHashAggregate")):
+                return False
+    return True
+
+
+def test_latest_calendar_rows_combine_map_side_and_gather_no_versions(spark):
+    from spindle.sources.tables import read_table
+
+    calendar = read_table(spark, data_root("sf0.001"), "calendar")
+    plan = _plan(availability.calendar_latest(calendar))
+    assert "collect_list" not in plan and "RepartitionByExpression" not in plan
+    assert plan.count("Exchange hashpartitioning(") == 2  # copies, then versions per day
+    assert _fed_by_aggregates(plan)
+
+
+def test_calendar_report_does_not_cluster_a_listing_into_one_task(spark):
+    plan = _plan(availability.calendar_quality_report_job(spark, data_root("sf0.001")))
+    assert "REPARTITION_BY_COL" not in plan
+    assert _fed_by_aggregates(plan)
