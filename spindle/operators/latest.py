@@ -111,6 +111,32 @@ def merge_latest(
     return _current(spark, table, schema)
 
 
+def compact_latest(
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    cluster_by: str,
+    schema: T.StructType,
+    buckets: int = 64,
+) -> None:
+    """Rewrite a table kept by :func:`merge_latest` as one base merge.
+
+    The base holds every bucket's current state and its whole versions log, so later
+    merges and reads start from it instead of listing and reading every merge before
+    it. Earlier folders are kept; removing them is left to the table's owner.
+    """
+    state = read_buckets(spark, table, schema)
+    if state is None:
+        return
+    columns = [*keys, *values]
+    log = read_buckets(spark, table, T.StructType([schema[c] for c in columns]), part="versions", appended=True)
+    merge = new_merge(spark, table)
+    write_part(merge, "versions", log.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    write_part(merge, "state", state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
+    commit_merge(spark, merge, base=True)
+
+
 def replace_by_key(
     spark: SparkSession,
     updates: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from spindle.functions import power_transform
 from spindle.operators.density import density_at_points, density_grid
 from spindle.operators.fit import fitted_values, linear_fit
-from spindle.operators.latest import latest_versions, merge_latest
+from spindle.operators.latest import compact_latest, latest_versions, merge_latest
 from spindle.operators.ordering import first_rows
 from spindle.operators.reshape import check_counts, melt
 from spindle.sources.schemas import CALENDAR
@@ -65,6 +65,12 @@ def merge_calendar(spark: SparkSession, updates: DataFrame, table: str) -> DataF
     )
 
 
+def compact_calendar(spark: SparkSession, table: str) -> None:
+    """Rewrite the calendar table written by :func:`merge_calendar` as one base merge, so
+    that later merges no longer list or read the merges before it."""
+    compact_latest(spark, table, CALENDAR_KEYS, CALENDAR_VALUES, "listing_id", CALENDAR_STATE)
+
+
 CALENDAR_CHECKS = ("rows", "repeated_rows", "keys", "keys_with_versions", "never_available", "unknown_listing")
 
 

@@ -75,36 +75,46 @@ def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: lis
 # marker is ignored, so parts written by a merge that died never count. A bucket's
 # current rows of a replaced part are in the newest committed merge that holds it;
 # an appended part is the union over all committed merges. A merge therefore costs
-# in proportion to the buckets its updates touch, not to the whole table.
+# in proportion to the buckets its updates touch, not to the whole table. A
+# compaction writes a base merge holding every bucket of every part; readers stop
+# at the newest base, so the merges before it cost nothing to list or read.
 
 BUCKET = "_bucket"
 COMMITTED = "_COMMITTED"
+BASE = "_BASE"
 _MERGE = re.compile(r"merge=(\d+)$")
 _BUCKET = re.compile(r"bucket=(\d+)$")
 
 
 def _merges(spark: SparkSession, table: str, part: str | None) -> tuple[list[int], dict[int, list[int]]]:
-    """(all merge numbers present, committed merges holding ``part`` per bucket, ascending)."""
+    """(all merge numbers present, committed merges holding ``part`` per bucket, ascending).
+
+    Merges are visited newest first, down to the newest committed base merge (one
+    written by a compaction, holding every bucket): older merges are superseded, so
+    they are neither listed further nor read.
+    """
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return [], {}
-    numbers, held = [], {}
-    for status in fs.listStatus(root):
-        m = _MERGE.search(status.getPath().getName())
-        if not (m and status.isDirectory()):
+    found = (_MERGE.search(st.getPath().getName()) for st in fs.listStatus(root) if st.isDirectory())
+    numbers = sorted(int(m.group(1)) for m in found if m)
+    held: dict[int, list[int]] = {}
+    if part is None:
+        return numbers, held
+    path = jvm.org.apache.hadoop.fs.Path
+    for n in reversed(numbers):
+        folder = path(root, f"merge={n}")
+        if not fs.exists(path(folder, COMMITTED)):
             continue
-        n = int(m.group(1))
-        numbers.append(n)
-        if part is None:
-            continue
-        part_dir = jvm.org.apache.hadoop.fs.Path(status.getPath(), part)
-        if not (fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)) and fs.exists(part_dir)):
-            continue
-        for child in fs.listStatus(part_dir):
-            b = _BUCKET.search(child.getPath().getName())
-            if b and child.isDirectory():
-                held.setdefault(int(b.group(1)), []).append(n)
-    return sorted(numbers), {b: sorted(ns) for b, ns in held.items()}
+        part_dir = path(folder, part)
+        if fs.exists(part_dir):
+            for child in fs.listStatus(part_dir):
+                b = _BUCKET.search(child.getPath().getName())
+                if b and child.isDirectory():
+                    held.setdefault(int(b.group(1)), []).append(n)
+        if fs.exists(path(folder, BASE)):
+            break
+    return numbers, {b: sorted(ns) for b, ns in held.items()}
 
 
 def bucket_of(key: str, buckets: int):
@@ -165,9 +175,15 @@ def buckets_written(spark: SparkSession, part_path: str) -> list[int]:
     return sorted(int(m.group(1)) for m in found if m)
 
 
-def commit_merge(spark: SparkSession, merge: str) -> None:
-    """Make every part of ``merge`` visible at once by writing its commit marker."""
+def commit_merge(spark: SparkSession, merge: str, base: bool = False) -> None:
+    """Make every part of ``merge`` visible at once by writing its commit marker.
+
+    ``base=True`` marks a merge that holds every bucket of every part (a compaction):
+    readers then ignore all merges before it.
+    """
     fs, path, jvm = _fs(spark, merge)
+    if base:
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, BASE), False).close()
     fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMITTED), False).close()
 
 

@@ -185,3 +185,32 @@ def test_merging_no_rows_into_a_new_table_gives_an_empty_state(spark, scratch):
     state = availability.merge_calendar(spark, spark.createDataFrame([], CALENDAR), os.path.join(scratch, "t"))
     assert state.columns == ["listing_id", "cal_date", "available", "price", "scraped_at", "n_versions"]
     assert state.count() == 0
+
+
+def test_after_a_compaction_merges_read_only_from_the_base_on(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from spindle.sources.schemas import CALENDAR
+    from spindle.sources.snapshots import read_buckets
+
+    root = data_root("sf0.001")
+    calendar = read_table(spark, root, "calendar")
+    table = os.path.join(scratch, "table")
+    halves = calendar.randomSplit([0.5, 0.5], seed=7)
+    for half in halves:
+        availability.merge_calendar(spark, half, table)
+    availability.compact_calendar(spark, table)
+    one = calendar.select("listing_id").first()[0]
+    late = spark.createDataFrame([(one, dt.date(2016, 1, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
+    # rows merged before the compaction come again with one new row
+    state = availability.merge_calendar(spark, halves[0].unionByName(late), table)
+    expected = availability.calendar_latest(calendar.unionByName(late))
+    assert rows_of_spark(state) == rows_of_spark(expected)
+    # the merges before the base (1 and 2) are no longer read
+    state_files = read_buckets(spark, table, availability.CALENDAR_STATE).inputFiles()
+    log_schema = T.StructType(availability.CALENDAR_STATE.fields[:5])
+    log_files = read_buckets(spark, table, log_schema, part="versions", appended=True).inputFiles()
+    for f in [*state_files, *log_files]:
+        assert "/merge=1/" not in f and "/merge=2/" not in f
