@@ -60,8 +60,13 @@ def run_pitcher_season_stream(
     parts = season_parts(role_rows(reader.parquet(source)))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        seasons = with_player_names(credit_runs(batch, all_roles), players)
-        replace_by_key(batch.sparkSession, seasons, table, ["pitcher_id", "year"], RESULT)
+        # the upsert reads the updated keys more than once; keep them instead of recomputing
+        batch.persist()
+        try:
+            seasons = with_player_names(credit_runs(batch, all_roles), players)
+            replace_by_key(batch.sparkSession, seasons, table, ["pitcher_id", "year"], RESULT)
+        finally:
+            batch.unpersist()
 
     query = (
         parts.writeStream.outputMode("update")
