@@ -159,3 +159,15 @@ def replace_by_key(
         rows = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(rows)
     write_buckets(spark, table, rows.withColumn(BUCKET, bucket_of(first, buckets)))
     return _current(spark, table, schema)
+
+
+def compact_by_key(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64) -> None:
+    """Rewrite a table kept by :func:`replace_by_key` as one base merge holding every
+    bucket, so later upserts and reads no longer list the merges before it. Earlier
+    folders are kept; removing them is left to the table's owner."""
+    rows = read_buckets(spark, table, schema)
+    if rows is None:
+        return
+    merge = new_merge(spark, table)
+    write_part(merge, "state", rows.withColumn(BUCKET, bucket_of(keys[0], buckets)))
+    commit_merge(spark, merge, base=True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spindle.operators.latest import replace_by_key
+from spindle.operators.latest import compact_by_key, replace_by_key
 from spindle.plans.pitching import (
     SEASON_COLUMNS,
     credit_runs,
@@ -78,3 +78,9 @@ def run_pitcher_season_stream(
     query.awaitTermination()
     current = read_buckets(spark, table, RESULT)
     return current if current is not None else spark.createDataFrame([], RESULT)
+
+
+def compact_pitcher_seasons(spark: SparkSession, table: str) -> None:
+    """Rewrite the result table as one base merge, so later batches no longer list the
+    merges before it."""
+    compact_by_key(spark, table, ["pitcher_id", "year"], RESULT)

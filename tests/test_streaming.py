@@ -56,6 +56,29 @@ def test_pitcher_season_stream_matches_batch_after_restart(spark, scratch):
     assert rows_of_spark(again) == rows_of_spark(expected)
 
 
+def test_pitcher_season_stream_goes_on_from_a_compacted_table(spark, scratch):
+    from spindle.sources.snapshots import read_buckets
+    from spindle.streaming.pitcher_seasons import RESULT, compact_pitcher_seasons
+
+    root = data_root("sf0.001")
+    plays = read_table(spark, root, "plays")
+    players = read_table(spark, root, "players")
+    paths = _split(plays, os.path.join(scratch, "parts"), 4, seed=5)
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+
+    _stage(paths, incoming, 2)
+    run_pitcher_season_stream(spark, incoming, players, table, ckpt, max_files_per_trigger=1)
+    before = sorted(d for d in os.listdir(table) if d.startswith("merge="))
+    compact_pitcher_seasons(spark, table)
+    _stage(paths, incoming, 4)
+    result = run_pitcher_season_stream(spark, incoming, players, table, ckpt, max_files_per_trigger=1)
+    assert rows_of_spark(result) == rows_of_spark(pitching.pitcher_seasons(plays, players))
+    for f in read_buckets(spark, table, RESULT).inputFiles():
+        assert not any(f"/{m}/" in f for m in before)
+
+
 def test_calendar_stream_matches_batch_with_late_rows(spark, scratch):
     root = data_root("sf0.001")
     calendar = read_table(spark, root, "calendar")
