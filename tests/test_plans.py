@@ -19,6 +19,8 @@ JVM_ONLY = [
     charges.charges_quality_report_job,
     hospitals.top_hospitals_job,
     hospitals.county_viewport_features_job,
+    hospitals.hospital_map_labels_job,
+    hospitals.hospital_map_legend_job,
     rentals.neighborhood_stats_job,
     rentals.neighborhood_classes_job,
     rentals.neighborhood_centroids_job,
