@@ -49,10 +49,12 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def dollars(amount: Column) -> Column:
-    """A dollar label such as ``$20,000`` for an amount, rounded to whole dollars."""
+    """A dollar label such as ``$20,000`` for an amount, rounded to whole dollars with
+    ties to even (1234.5 -> ``$1,234``)."""
     return F.concat(F.lit("$"), F.format_number(amount, 0))
 
 
 def percent(share: Column) -> Column:
-    """A percent label for a ratio, rounded to a whole percent: 3 -> ``300%``, 6.125 -> ``613%``."""
-    return F.concat(F.round(share * 100, 0).cast("bigint").cast("string"), F.lit("%"))
+    """A percent label for a ratio, rounded to a whole percent with ties to even (as
+    :func:`dollars` rounds): 3 -> ``300%``, 6.125 -> ``612%``, 6.375 -> ``638%``."""
+    return F.concat(F.bround(share * 100, 0).cast("bigint").cast("string"), F.lit("%"))

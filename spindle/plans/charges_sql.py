@@ -178,7 +178,7 @@ HOSPITAL_MAP_LABELS = f"""
 with t as ({TOP_HOSPITALS})
 select rank, provider_id, provider_name as label, lon, lat, lon + 0.45 as label_lon, lat + 0.08 as label_lat,
        '$' || format('{{:,.0f}}', avg_covered_charge) as charge_text,
-       cast(cast(round(markup * 100) as bigint) as varchar) || '%' as markup_text
+       cast(cast(round_even(markup * 100, 0) as bigint) as varchar) || '%' as markup_text
 from t where lat is not null and lon is not null
 """
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.functions import money_amount, money_first_dollar
+from spindle.functions import dollars, money_amount, money_first_dollar, percent
 from spindle.operators.classes import equal_classes
 from spindle.operators.density import density_grid
 from spindle.operators.fit import linear_fit
@@ -255,3 +255,18 @@ def test_dollar_labels(spark):
 
     got = spark.createDataFrame([(20000.0,), (1234.6,)], "v double").select(dollars(F.col("v")).alias("d")).collect()
     assert [r.d for r in got] == ["$20,000", "$1,235"]
+
+
+def test_dollar_and_percent_labels(spark):
+    # exact ties round to even: 1234.5 dollars and 612.5 percent down, 1235.5 and 637.5 up
+    rows = [(20000.0, 3.0), (1234.5, 6.125), (1235.5, 6.375), (0.4, 10.0), (None, None), (1999999.6, 0.004)]
+    df = spark.createDataFrame(rows, "amount double, share double")
+    got = [tuple(r) for r in df.select(dollars(F.col("amount")), percent(F.col("share"))).collect()]
+    assert got == [
+        ("$20,000", "300%"),
+        ("$1,234", "612%"),
+        ("$1,236", "638%"),
+        ("$0", "1000%"),
+        (None, None),
+        ("$2,000,000", "0%"),
+    ]
