@@ -139,10 +139,15 @@ def disclosing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
     )
     # The first and last word of a surrounding may be cut, and values are protected anyway.
     values = near.select(F.col("value").alias("term")).distinct()
+    # A word near many different values discloses none: the texts that have it near any value
+    # are among all that have it. This leaves few words to count in the whole corpus.
+    anywhere = near.groupBy("term").agg(F.countDistinct("digest").alias("near_texts"))
     pairs = stored(
         near.groupBy("term", "value")
         .agg(F.countDistinct("surrounding_id").alias("surroundings"), F.countDistinct("digest").alias("texts"))
         .where(F.col("surroundings") >= SURROUNDINGS)
+        .join(anywhere, "term")
+        .where(F.col("texts") >= DISCLOSES * F.col("near_texts"))
         .join(values, "term", "left_anti"),
         "disclosure-pairs",
     )
