@@ -6,6 +6,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -64,6 +66,16 @@ def pieces(texts: list[str | None], limit: int = 1 << 20) -> Iterator[tuple[int,
         yield start, run
 
 
+def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts have about ``limit`` bytes, so that what a task
+    derives from a run stays small."""
+    sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // limit
+    starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))[: batch.num_rows]
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit integers with their bits well mixed (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
