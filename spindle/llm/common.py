@@ -66,14 +66,15 @@ def pieces(texts: list[str | None], limit: int = 1 << 20) -> Iterator[tuple[int,
         yield start, run
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts have about ``limit`` bytes, so that what a task
+def runs(batches: Iterator[pa.RecordBatch], text: str | int = "text", limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows whose texts have about ``limit`` bytes, so that what a task
     derives from a run stays small."""
-    sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes, dtype=np.int64) // limit
-    starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))[: batch.num_rows]
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        run = np.cumsum(sizes, dtype=np.int64) // limit
+        starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))[: batch.num_rows]
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

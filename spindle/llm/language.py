@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.common import fold, pieces, read_table, widened
+from spindle.llm.common import fold, pieces, read_table, runs, widened
 
 UNDETERMINED = "und"
 #: Trigram codes: three symbols of six bits.
@@ -70,7 +70,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
         totals.clear()
 
-    for batch in batches:
+    for batch in runs(batches):
         by_lang: dict[str, list[str]] = {}
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
             by_lang.setdefault(lang, []).append(text)
@@ -181,7 +181,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     schema = widened(kept, lang_pred="string", lang_score="double", lang_ambiguous="boolean")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in runs(batches, position):
             found: list[str] = []
             scores = [np.zeros(0)]
             for _, run in pieces(batch.column(position).to_pylist()):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.common import fold, pieces, read_table, widened
+from spindle.llm.common import fold, pieces, read_table, runs, widened
 
 #: Labelled documents that the classifier is fitted on at most.
 TRAINING_DOCUMENTS = 10_000
@@ -152,7 +152,7 @@ def fit(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in runs(batches):
         found: list[bytes] = []
         for _, run in pieces(batch["text"].to_pylist()):
             owner, feature = indicators(run)
@@ -189,7 +189,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     position = given.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in runs(batches, position):
             scores = [np.zeros(0)]
             scores += [shared.value.scores(run) for _, run in pieces(batch.column(position).to_pylist())]
             yield pa.RecordBatch.from_arrays(
