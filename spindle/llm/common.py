@@ -75,6 +75,8 @@ def runs(batches: Iterator[pa.RecordBatch], text: str | int = "text", limit: int
         starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))[: batch.num_rows]
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+    # Spark keeps the Python process for later tasks; give back what it no longer needs.
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -31,11 +31,15 @@ LEAST_WORDS = 5
 #: Passages searched for in one reading of the corpus; this bounds what tasks are sent.
 PASSAGES_AT_ONCE = 2_000
 RANK = 256
+#: Documents added to the count without any of the words, so that words stay telling in a
+#: small corpus; words in more than a fifth of the documents are left out.
+UNSEEN, LEAST_IDF = 1_000, 1.5
 
 
 @dataclass
 class Passages:
-    """Passages searched for together: their words as numbers and their latent vectors."""
+    """Passages searched for together: their words as numbers and their latent vectors.
+    ``basis`` has each word's own vector, times its weight."""
 
     items: list
     words: list[np.ndarray]
@@ -146,20 +150,22 @@ def _prepare(documents: DataFrame, rows: list) -> Passages | None:
     if not items:
         return None
     total, frequency = _document_frequency(documents, vocabulary)
-    idf = np.log((total + 1) / (frequency + 1)) + 0.01
+    idf = np.log((total + UNSEEN) / (frequency + 1))
+    idf[idf < LEAST_IDF] = 0
     for i, part in enumerate(words):
         answers[i] = answers[i] or set(sorted(set(part.tolist()), key=lambda w: (-idf[w], w))[:3])
     table = documents.sparkSession.createDataFrame([(p.tolist(),) for p in words], "words array<int>")
     basis = latent_basis(table, idf, min(RANK, len(items) + 10))
     vectors = np.stack([w @ basis[t] for t, w in (_weights(p, idf) for p in words)])
-    return Passages(items, words, answers, vocabulary, idf, basis.astype(np.float32), vectors.astype(np.float32))
+    weighted = (basis * idf[:, None]).astype(np.float32)
+    return Passages(items, words, answers, vocabulary, idf, weighted, vectors.astype(np.float32))
 
 
 def _search(p: Passages, text: str | None, least_cosine: float) -> Iterator[tuple[int, float, float, bool, int]]:
     """(passage, cosine, common share, answer found, first word) of each likely match."""
     numbers = np.array([p.vocabulary.get(w, -1) for w in word_list(text)], int)
     telling = np.flatnonzero(numbers >= 0)
-    telling = telling[p.idf[numbers[telling]] > 0.5]
+    telling = telling[p.idf[numbers[telling]] > 0]
     if not len(telling):
         return
     terms, block = numbers[telling], telling // BLOCK
@@ -169,12 +175,12 @@ def _search(p: Passages, text: str | None, least_cosine: float) -> Iterator[tupl
     mass = np.zeros(blocks)
     mass[block[fresh]] = np.add.reduceat(p.idf[terms] ** 2, fresh)
     mass = mass[:-2] + mass[1:-1] + mass[2:]
-    size = (p.vectors**2).sum(1)
+    size = np.maximum((p.vectors**2).sum(1), 1e-6)
     stretches = np.flatnonzero(mass >= least_cosine * size.min())
     if not len(stretches):
         return
     sums = np.zeros((blocks, p.basis.shape[1]), np.float32)
-    sums[block[fresh]] = np.add.reduceat(p.basis[terms] * p.idf[terms, None].astype(np.float32), fresh)
+    sums[block[fresh]] = np.add.reduceat(p.basis[terms], fresh)
     for i in range(0, len(stretches), 1024):
         at = stretches[i : i + 1024]
         near = (sums[at] + sums[at + 1] + sums[at + 2]) @ p.vectors.T
