@@ -137,14 +137,14 @@ def learn_mixture(m: WordModel, rare: dict[int, int], turns: int = 40) -> np.nda
     alone = (m.count[word] - 1) / max(1, m.total - 1)
     left = m.count.astype(float)
     np.subtract.at(left, before, m.pair_count)
-    rest = np.bincount(_bucket(m.count), np.maximum(left, 0), BUCKETS)
+    rest = np.bincount(_bucket(m.count), np.maximum(left, 0), BUCKETS).astype(float)
     mixture = np.tile([0.4, 0.5, 0.1], (BUCKETS, 1))
     mixture[0] = [0, 0.9, 0.1]
     rest[0] = 1
     for _ in range(turns):
         parts = mixture[bucket] * np.stack([follow, alone, np.full(len(follow), even)], 1)
         parts *= (m.pair_count / np.maximum(parts.sum(1), 1e-300))[:, None]
-        share = np.stack([np.bincount(bucket, parts[:, k], BUCKETS) for k in range(3)], 1)
+        share = np.stack([np.bincount(bucket, parts[:, k], BUCKETS) for k in range(3)], 1).astype(float)
         other = np.stack([mixture[:, 1, None] * mean, np.repeat(mixture[:, 2, None] * even, len(mean), 1)])
         other *= weight * rest[:, None] / np.maximum(other.sum(0), 1e-300)
         share[:, 1:] += other.sum(2).T
