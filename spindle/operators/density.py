@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 BANDWIDTH_DIVISOR = 25.0
 PAD = 1.5
 CUT = 3.4
+TIE = 1e-9
 
 
 def _finite(c: Column) -> Column:
@@ -73,7 +74,8 @@ def grid_parameters(
     params = with_h.select(*by, "n", "hx", "hy", *out)
     for axis in ("x", "y"):
         h, d = F.col(f"h{axis}"), F.col(f"d{axis}")
-        reach = F.least(F.floor(F.lit(CUT) * h / d), F.lit(size - 1)).cast("int")
+        # The padding keeps h / d below size / 3, so the whole reach is at most 1.2 * size.
+        reach = F.floor(F.lit(CUT) * h / d).cast("int")
         params = params.withColumn(f"k{axis}", reach)
         norm = F.aggregate(
             F.sequence(-F.col(f"k{axis}"), F.col(f"k{axis}")),
@@ -88,10 +90,10 @@ def _convolve(cells: DataFrame, params: DataFrame, by: Sequence[str], axis: str,
     other = "iy" if axis == "x" else "ix"
     idx = f"i{axis}"
     joined = cells.join(F.broadcast(params.select(*by, f"h{axis}", f"d{axis}", f"k{axis}", f"norm{axis}")), list(by))
-    h, d = F.col(f"h{axis}"), F.col(f"d{axis}")
+    h, d, last = F.col(f"h{axis}"), F.col(f"d{axis}"), F.lit(size - 1)
     spread = joined.select(
         *by, other, idx, "mass", h.alias("_h"), d.alias("_d"), F.col(f"norm{axis}").alias("_norm"),
-        F.explode(F.sequence(-F.col(f"k{axis}"), F.col(f"k{axis}"))).alias("_k"),
+        F.explode(F.sequence(-F.least(F.col(f"k{axis}"), last), F.least(F.col(f"k{axis}"), last))).alias("_k"),
     )
     target = F.col(idx) + F.col("_k")
     weight = F.exp(-((F.col("_k") * F.col("_d")) ** 2) / (2 * F.col("_h") * F.col("_h"))) / F.col("_norm")
@@ -162,8 +164,9 @@ def density_at_points(
 ) -> DataFrame:
     """Each finite point with the density of its nearest grid node (ties to the lower index)."""
     pts = finite_points(points, x, y).join(F.broadcast(params.select(*by, "lox", "dx", "loy", "dy")), list(by))
-    ix = F.ceil((F.col(x).cast("double") - F.col("lox")) / F.col("dx") - 0.5).cast("int")
-    iy = F.ceil((F.col(y).cast("double") - F.col("loy")) / F.col("dy") - 0.5).cast("int")
+    # A point halfway between two nodes must not go up by a rounding error.
+    ix = F.ceil((F.col(x).cast("double") - F.col("lox")) / F.col("dx") - 0.5 - TIE).cast("int")
+    iy = F.ceil((F.col(y).cast("double") - F.col("loy")) / F.col("dy") - 0.5 - TIE).cast("int")
     located = pts.withColumn("ix", ix).withColumn("iy", iy).drop("lox", "dx", "loy", "dy")
     cells = F.broadcast(grid.select(*by, "ix", "iy", "density"))
     return located.join(cells, [*by, "ix", "iy"], "left").drop("ix", "iy")

@@ -74,16 +74,27 @@ def with_debut_year(players: DataFrame) -> DataFrame:
     return players.withColumn("debut_year", year_from_text(F.col("debut"), 7))
 
 
-def ingest_plays(spark: SparkSession, source: DataFrame, target: str, quarantine: str) -> DataFrame:
+def ingest_plays(
+    spark: SparkSession, source: DataFrame, target: str, quarantine: str, load: str = "all"
+) -> DataFrame:
     """Write the typed play table partitioned by season year; set aside unreadable rows.
 
-    Rows without a readable year go to ``quarantine``. Partitions are overwritten
+    Rows without a readable year go to ``quarantine``, in a partition named by ``load``: give
+    each delivery its own name, and loading it again replaces only its own rows. Partitions are overwritten
     dynamically, so re-loading a season replaces exactly that season's partition
     and leaves the others alone; repeated plays are all kept. Each task writes its
     own rows per year (no shuffle by year, which would put a whole season in one task).
     """
     typed = with_season_year(source)
-    typed.filter(F.col("year").isNull()).drop("year").write.mode("overwrite").parquet(quarantine)
+    (
+        typed.filter(F.col("year").isNull())
+        .drop("year")
+        .withColumn("load", F.lit(load))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load")
+        .parquet(quarantine)
+    )
     (
         typed.filter(F.col("year").isNotNull())
         .write.mode("overwrite")
@@ -485,7 +496,7 @@ def export_followup_csv(spark: SparkSession, followup: DataFrame, target: str, m
     )
     write_single_csv(numbered, target, order=[F.col("row_num")])
     schema = FOLLOWUP_CSV_COLUMNS.replace("era", metric)
-    return read_delimited(spark, target, schema, sep=",", header=True, null_value="NA")
+    return read_delimited(spark, target, schema, sep=",", header=True, exact_text=True)
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -27,12 +27,13 @@ def read_polygon_layers(spark: SparkSession, folder: str) -> DataFrame:
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.{shp,dbf}")
+        .option("pathGlobFilter", "*.{[sS][hH][pP],[dD][bB][fF]}")
         .load(folder)
     )
     named = files.select(
-        F.regexp_extract("path", r"([^/]+)\.(shp|dbf)$", 1).alias("layer"),
-        F.lower(F.regexp_extract("path", r"\.(shp|dbf)$", 1)).alias("kind"),
+        # Files of one layer share their path: layers in two folders may share a name.
+        F.regexp_extract("path", r"^(.*)\.[^.]+$", 1).alias("layer"),
+        F.lower(F.regexp_extract("path", r"\.([^.]+)$", 1)).alias("kind"),
         "content",
     )
     shapes = named.filter(F.col("kind") == "shp").select("layer", "content").mapInPandas(shape_rows, SHAPE_SCHEMA)
@@ -41,7 +42,7 @@ def read_polygon_layers(spark: SparkSession, folder: str) -> DataFrame:
     )
     paired = shapes.join(attrs, ["layer", "position"], "left").filter(F.coalesce(~F.col("deleted"), F.lit(True)))
     return paired.select(
-        "layer",
+        F.regexp_extract("layer", r"([^/]+)$", 1).alias("layer"),
         "record",
         F.coalesce("attributes", F.create_map().cast("map<string,string>")).alias("attributes"),
         "geometry",
