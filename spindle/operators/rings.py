@@ -17,7 +17,8 @@ def chain_rings(pdf):
     """Chain one group's directed boundary edges into closed rings (runs in a Python worker).
 
     At a vertex with several outgoing edges the sharpest left turn is taken, so two
-    parts that touch only at a corner stay separate rings. Rings with positive area
+    parts that touch only at a corner stay separate rings. A walk that meets a vertex
+    twice is split there, so a hole that touches the outline at a corner stays a hole. Rings with positive area
     are outer rings, numbered as pieces; each hole joins the smallest outer ring that
     contains it.
     """
@@ -37,6 +38,22 @@ def chain_rings(pdf):
     def heading(i):
         return math.atan2(y2[i] - y1[i], x2[i] - x1[i])
 
+    ax, ay = pdf["ax"].to_numpy(), pdf["ay"].to_numpy()
+
+    def simple_rings(walk):
+        path, place = [], {}
+        for i in walk:
+            place[(ax[i], ay[i])] = len(path)
+            path.append(i)
+            first = place.get((bx[i], by[i]))
+            if first is not None:
+                ring, path = path[first:], path[:first]
+                for j in ring:
+                    del place[(ax[j], ay[j])]
+                yield ring
+        if path:
+            yield path
+
     rings = []
     for start in range(len(pdf)):
         if used[start]:
@@ -61,11 +78,12 @@ def chain_rings(pdf):
             current = max(nxt, key=left_turn)
             used[current] = True
             ring.append(current)
-            if (bx[current], by[current]) == (pdf["ax"].iloc[start], pdf["ay"].iloc[start]):
+            if (bx[current], by[current]) == (ax[start], ay[start]):
                 break
-        pts = [(x1[i], y1[i]) for i in ring] + [(x1[ring[0]], y1[ring[0]])]
-        area2 = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(pts, pts[1:]))
-        rings.append((area2, pts))
+        for part in simple_rings(ring):
+            pts = [(x1[i], y1[i]) for i in part] + [(x1[part[0]], y1[part[0]])]
+            area2 = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(pts, pts[1:]))
+            rings.append((area2, pts))
 
     outers = [r for r in rings if r[0] > 0]
     holes = [r for r in rings if r[0] <= 0]
@@ -82,9 +100,14 @@ def chain_rings(pdf):
 
     geometry = [{"piece": k + 1, "hole": False, "points": [{"lon": p[0], "lat": p[1]} for p in pts]}
                 for k, (_, pts) in enumerate(outers)]
+    boxes = [(min(xs), min(ys), max(xs), max(ys)) for xs, ys in (zip(*pts) for _, pts in outers)]
     for _, pts in holes:
         probe = ((pts[0][0] + pts[1][0]) / 2.0, (pts[0][1] + pts[1][1]) / 2.0)
-        owners = [k for k, (a, o) in enumerate(outers) if inside(probe, o)]
+        near = [
+            k for k, (left, low, right, top) in enumerate(boxes)
+            if left <= probe[0] <= right and low <= probe[1] <= top
+        ]
+        owners = [k for k in near if inside(probe, outers[k][1])]
         owner = min(owners, key=lambda k: outers[k][0]) + 1 if owners else 0
         geometry.append({"piece": owner, "hole": True, "points": [{"lon": p[0], "lat": p[1]} for p in pts]})
     area = float(((x1 * y2) - (x2 * y1)).sum() / 2.0)

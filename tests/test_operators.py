@@ -133,6 +133,16 @@ def test_dissolve_keeps_corner_touching_parts_apart(spark):
     assert all(len(ring.points) == 5 for ring in r.geometry)
 
 
+@pytest.mark.parametrize("turn", range(7))
+def test_dissolve_keeps_a_hole_that_touches_the_outline(spark, turn):
+    """Seven squares around an empty one, with a corner missing, in any order of rows."""
+    cells = [(x, y) for x in range(3) for y in range(3) if (x, y) not in ((0, 0), (1, 1))]
+    rows = [(k, "a", _square(float(x), float(y))) for k, (x, y) in enumerate(cells[turn:] + cells[:turn])]
+    r = dissolve(spark.createDataFrame(rows, f"feature_id int, neighborhood string, geometry {GEOM}"), "neighborhood").first()
+    assert (r.n_pieces, r.n_holes, r.area) == (1, 1, pytest.approx(7.0))
+    assert [(ring.piece, len(ring.points)) for ring in r.geometry if ring.hole] == [(1, 5)]
+
+
 def test_padded_extent_ignores_missing(spark):
     df = spark.createDataFrame([(-120.0, 34.0), (-118.0, 37.0), (None, None)], "lon double, lat double")
     r = padded_extent(df).collect()[0]
