@@ -115,7 +115,8 @@ def top_hospitals(charges: DataFrame, gazetteer: DataFrame, state: str = STATE,
 
     Weighted means use only the state's complete rows. A provider with two name
     spellings keeps two rows with equal measures. Ties in discharges go to the
-    smaller provider id, then name; geocoding runs after the cut.
+    smaller provider id, then name; geocoding runs after the cut. It reads the ranked
+    rows twice, so these few are checkpointed and the charges are read once.
     """
     in_state = charges.filter(F.col("provider_state") == state)
     ranked = top_k(
@@ -129,7 +130,7 @@ def top_hospitals(charges: DataFrame, gazetteer: DataFrame, state: str = STATE,
             F.col("provider_zip_code"),
         ],
         k,
-    )
+    ).checkpoint()
     located = geocode(ranked, gazetteer, address_text(), bounded=True)
     return located.select(
         F.col("rank").cast("int").alias("rank"),

@@ -90,3 +90,12 @@ def test_calendar_report_does_not_cluster_a_listing_into_one_task(spark):
     plan = _plan(availability.calendar_quality_report_job(spark, data_root("sf0.001")))
     assert "REPARTITION_BY_COL" not in plan
     assert _fed_by_aggregates(plan)
+
+
+@pytest.mark.parametrize(
+    "job", [hospitals.top_hospitals_job, hospitals.hospital_map_points_job], ids=["top_hospitals", "hospital_map_points"]
+)
+def test_locating_the_top_hospitals_does_not_read_charges_again(spark, job):
+    """The ranked rows are checkpointed; what is left to run reads only them and the gazetteer."""
+    plan = _plan(job(spark, data_root("sf0.001")))
+    assert "gazetteer.parquet" in plan and "charges.parquet" not in plan
