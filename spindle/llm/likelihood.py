@@ -7,19 +7,19 @@ weights are learned by expectation-maximisation on deleted counts, that is, ever
 word is predicted from all others.
 
 Counts cover all training documents. Words and word pairs that make up a millionth of the
-tokens or more (so at most a million of each) are sent to every task; all rarer words find
-their count by a join.
+tokens or more (so at most a million of each) are sent to every task; all rarer words and
+pairs find their counts by joins with stored tables.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.common import fold, read_table, stored
@@ -38,229 +38,263 @@ def tokens(text: bytes | None) -> list[bytes]:
     return found
 
 
+def word_pairs(text: bytes | None) -> list[bytes]:
+    """Each word after the word before it and a blank; a text begins after an end."""
+    words = tokens(text)
+    return list(map(b" ".join, zip([END, *words], words)))
+
+
 @dataclass
 class WordModel:
-    """``counts`` holds every word's count for joining; the rest is about frequent words.
+    """Counts of the frequent words and pairs, and the mixture.
 
-    ``number`` maps words to their place in ``count``; ``pairs`` are sorted codes of frequent
-    pairs with ``pair_count``. ``mixture`` has the weights of pair, word and even share for
-    each bucket of the word before; bucket 0 is for rare ones.
+    ``number`` maps words to their place in ``count``; ``codes`` are sorted numbers of pairs
+    with ``code_count``. ``mixture`` has the weights of pair, word and even share for each
+    bucket of the word before; bucket 0 is for words never seen.
     """
 
     total: int
     distinct: int
     number: dict[bytes, int]
     count: np.ndarray
-    pairs: np.ndarray
-    pair_count: np.ndarray
+    codes: np.ndarray
+    code_count: np.ndarray
     mixture: np.ndarray
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         get = self.number.get
         return np.fromiter((get(w, -1) for w in words), np.int64, len(words))
 
+    def counts_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The words' counts; -1 for rare words."""
+        return np.append(self.count, -1)[numbers]
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter = Counter()
-
-    def flush() -> pa.RecordBatch:
-        batch = pa.record_batch([pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-        seen.clear()
-        return batch
-
-    for batch in batches:
-        for text in batch["text"].cast(pa.binary()):
-            seen.update(tokens(text.as_py()))
-            if len(seen) > 500_000:
-                yield flush()
-    yield flush()
-
+    def pair_counts_of(self, before: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The pairs' counts; 0 for those that are not frequent."""
+        code = np.where((before >= 0) & (numbers >= 0), before * len(self.count) + numbers, -1)
+        codes = np.append(self.codes, np.iinfo(np.int64).max)
+        at = np.searchsorted(codes, code)
+        return np.where(codes[at] == code, np.append(self.code_count, 0)[at], 0)
 
-def _context(numbers: np.ndarray, end: int) -> np.ndarray:
-    """The word before each word; a text begins after an end."""
-    return np.concatenate([[end], numbers[:-1]])
 
+def _counter(parts: Callable[[bytes | None], list[bytes]], name: str):
+    """Counts the parts of texts, as columns ``name`` and ``n``."""
 
-def _pair_counter(model):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
-        end, size = m.number.get(END, -1), len(m.count)
-        waiting: list[np.ndarray] = []
+        seen: Counter = Counter()
 
         def flush() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-            waiting.clear()
-            return pa.record_batch([pa.array(pair), pa.array(n)], ["pair", "n"])
+            batch = pa.record_batch([pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], [name, "n"])
+            seen.clear()
+            return batch
 
-        held = 0
         for batch in batches:
             for text in batch["text"].cast(pa.binary()):
-                numbers = m.numbers(tokens(text.as_py()))
-                before = _context(numbers, end)
-                both = (numbers >= 0) & (before >= 0)
-                waiting.append(before[both] * size + numbers[both])
-                held += len(numbers)
-                if held > 4_000_000:
+                seen.update(parts(text.as_py()))
+                if len(seen) > 500_000:
                     yield flush()
-                    held = 0
         yield flush()
 
     return count
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(count, 1)).astype(int) + 1, BUCKETS - 1)
+    """Bits of the count."""
+    return np.minimum(np.frexp(count.astype(float))[1], BUCKETS - 1)
+
+
+def _bucket_column(count: Column) -> Column:
+    return F.when(count > 0, F.least(F.length(F.bin(count)), F.lit(BUCKETS - 1))).otherwise(0)
+
+
+def _nullable(counts: np.ndarray) -> pa.Array:
+    return pa.array(counts, pa.int64(), mask=counts < 0)
+
 
+def _pairs_with_counts(shared, rare: bool):
+    """Pairs with the counts of both words, null for rare words: either the pairs that have a
+    rare word, or the others."""
 
-def learn_mixture(m: WordModel, rare: dict[int, int], turns: int = 40) -> np.ndarray:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            words = b" ".join(batch["pair"].cast(pa.binary()).to_pylist()).split(b" ") if batch.num_rows else []
+            both = m.counts_of(m.numbers(words)).reshape(-1, 2)
+            chosen = (both.min(1) < 0) == rare if len(both) else np.zeros(0, bool)
+            both, kept = both[chosen], batch.filter(pa.array(chosen))
+            yield pa.record_batch(
+                [kept["pair"] if rare else pa.nulls(len(both), pa.string()), kept["n"], _nullable(both[:, 0]), _nullable(both[:, 1])],
+                ["pair", "n", "n_before", "n_word"],
+            )
+
+    return look_up
+
+
+def with_rare_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Fills ``n_before`` and ``n_word`` of ``pair`` where they are null; 0 if never seen."""
+    found = counts.select(F.col("word").alias("key"), F.col("n").alias("found"))
+    for place, name in enumerate(("n_before", "n_word"), 1):
+        # A pair is no word: where the count is known, it joins nothing and spreads evenly.
+        word = F.split_part("pair", F.lit(" "), F.lit(place))
+        rows = (
+            rows.withColumn("key", F.when(F.col(name).isNull(), word).otherwise(F.col("pair")))
+            .join(found, "key", "left")
+            .withColumn(name, F.coalesce(name, "found", F.lit(0)))
+            .drop("key", "found")
+        )
+    return rows
+
+
+def learn_mixture(pairs: DataFrame, total: int, distinct: int, turns: int = 40) -> np.ndarray:
     """Mixture weights per bucket, by expectation-maximisation over all training tokens.
 
-    Tokens in frequent pairs are taken pair by pair. The others are known by number for each
-    bucket, and are spread over words like all tokens outside of pairs. ``rare`` has the
-    number of words for each count below the frequent ones.
+    ``pairs`` has ``n``, ``n_before`` and ``n_word`` of every pair. Pairs whose shares differ
+    by less than a fifth are taken together, at their mean.
     """
-    size = max(1, len(m.count))
-    before, word = m.pairs // size, m.pairs % size
-    even = 1 / (m.distinct + 1)
-    outside = m.count.astype(float)
-    np.subtract.at(outside, word, m.pair_count)
-    times = np.concatenate([outside, [n * c for c, n in rare.items()]])
-    single = np.concatenate([m.count, list(rare)]).astype(float)
-    # A few hundred groups of equal size stand for the words outside of pairs.
-    group = np.round(16 * np.log2(np.maximum(single, 1))).astype(int)
-    weight = np.bincount(group, times)
-    mean = np.bincount(group, times * (single - 1)) / np.maximum(weight, 1) / max(1, m.total - 1)
-    mean, weight = mean[weight > 0], weight[weight > 0] / max(1, times.sum())
-
-    bucket = _bucket(m.count[before])
-    follow = (m.pair_count - 1) / np.maximum(m.count[before] - 1, 1)
-    alone = (m.count[word] - 1) / max(1, m.total - 1)
-    left = m.count.astype(float)
-    np.subtract.at(left, before, m.pair_count)
-    rest = np.bincount(_bucket(m.count), np.maximum(left, 0), BUCKETS).astype(float)
-    mixture = np.tile([0.4, 0.5, 0.1], (BUCKETS, 1))
-    mixture[0] = [0, 0.9, 0.1]
-    rest[0] = 1
+    follow = F.when(F.col("n_before") > 1, (F.col("n") - 1) / (F.col("n_before") - 1)).otherwise(0.0)
+    alone = (F.col("n_word") - 1) / float(max(1, total - 1))
+    classes = (
+        pairs.select("n", _bucket_column(F.col("n_before") - 1).alias("bucket"), follow.alias("follow"), alone.alias("alone"))
+        .groupBy("bucket", F.round(4 * F.log2("follow")).alias("f"), F.round(4 * F.log2("alone")).alias("a"))
+        .agg(F.sum("n").alias("times"), *((F.sum(F.col("n") * F.col(c)) / F.sum("n")).alias(c) for c in ("follow", "alone")))
+        .toArrow()
+    )
+    bucket, times = classes["bucket"].to_numpy(), classes["times"].to_numpy()
+    chance = np.stack([classes["follow"].to_numpy(), classes["alone"].to_numpy(), np.full(len(times), 1 / (distinct + 1))], 1)
+    start = np.array([0.4, 0.5, 0.1])
+    mixture = np.tile(start, (BUCKETS, 1))
     for _ in range(turns):
-        parts = mixture[bucket] * np.stack([follow, alone, np.full(len(follow), even)], 1)
-        parts *= (m.pair_count / np.maximum(parts.sum(1), 1e-300))[:, None]
-        share = np.stack([np.bincount(bucket, parts[:, k], BUCKETS) for k in range(3)], 1).astype(float)
-        other = np.stack([mixture[:, 1, None] * mean, np.repeat(mixture[:, 2, None] * even, len(mean), 1)])
-        other *= weight * rest[:, None] / np.maximum(other.sum(0), 1e-300)
-        share[:, 1:] += other.sum(2).T
+        parts = mixture[bucket] * chance
+        parts *= (times / parts.sum(1))[:, None]
         # One token's worth of the start keeps weights above zero.
-        share += 0.01 * np.array([[0.4, 0.5, 0.1]])
-        share[0, 0] = 0
+        share = np.stack([np.bincount(bucket, parts[:, k], BUCKETS) for k in range(3)], 1) + 0.01 * start
         mixture = share / share.sum(1, keepdims=True)
     return mixture
 
 
-def train(documents: DataFrame) -> tuple[DataFrame, WordModel]:
-    """The count of every word, as a table, and the model, from rows with ``text``.
+def train(documents: DataFrame) -> tuple[DataFrame, DataFrame, WordModel]:
+    """The count of every word and of every pair, as tables, and the model, from rows with
+    ``text``.
 
     Null is the empty text. Without rows, every word is unseen.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select("text")
-    counts = stored(
-        texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
-    )
+
+    def counted(parts: Callable[[bytes | None], list[bytes]], name: str) -> DataFrame:
+        found = texts.mapInArrow(_counter(parts, name), f"{name} string, n long")
+        return stored(found.groupBy(name).agg(F.sum("n").alias("n")), f"{name}-counts")
+
+    counts, pair_counts = counted(tokens, "word"), counted(word_pairs, "pair")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = FREQUENT * total
-    frequent = counts.where(F.col("n") >= least).toArrow().sort_by("word")
-    rare = {r.n: r.words for r in counts.where(F.col("n") < least).groupBy("n").agg(F.count("*").alias("words")).collect()}
+    frequent = counts.where(F.col("n") >= FREQUENT * total).toArrow().sort_by("word")
     number = {w: i for i, w in enumerate(frequent["word"].cast(pa.binary()).to_pylist())}
     none = np.zeros(0, np.int64)
     model = WordModel(total, distinct, number, frequent["n"].to_numpy(), none, none, np.zeros((BUCKETS, 3)))
-    pairs = (
-        texts.mapInArrow(_pair_counter(context.broadcast(model)), "pair long, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
-        .toArrow()
-        .sort_by("pair")
-    )
-    model.pairs, model.pair_count = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
-    model.mixture = learn_mixture(model, rare)
-    return counts, model
-
-
-def _score_frequent(m: WordModel, words: list[bytes]) -> tuple[int, float, float, Counter]:
-    """Of a text's frequent words: their number, base score and score. The others, counted by
-    word and bucket of the word before."""
-    numbers = m.numbers(words)
-    before = _context(numbers, m.number.get(END, -1))
-    bucket = np.where(before >= 0, _bucket(m.count[before]) if len(m.count) else 0, 0)
-    known = numbers >= 0
-    rare = Counter((words[i], int(bucket[i])) for i in np.flatnonzero(~known))
-    number, before, bucket = numbers[known], before[known], bucket[known]
-    if not len(number):
-        return 0, 0.0, 0.0, rare
-    count = m.count[number]
-    follow = np.zeros(len(number))
-    if len(m.pairs):
-        code = before * len(m.count) + number
-        at = np.minimum(np.searchsorted(m.pairs, code), len(m.pairs) - 1)
-        hit = (m.pairs[at] == code) & (before >= 0)
-        follow[hit] = m.pair_count[at[hit]] / m.count[before[hit]]
-    weight = m.mixture[bucket]
-    chance = weight[:, 0] * follow + weight[:, 1] * count / m.total + weight[:, 2] / (m.distinct + 1)
-    base = np.log10(count + 1).sum() - len(number) * np.log10(m.total + m.distinct + 1)
-    return len(number), float(base), float(np.log10(chance).sum()), rare
-
-
-def score_texts(documents: DataFrame, counts: DataFrame, model: WordModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``base_score`` (add-one word model) and ``score``, both log10 probabilities of the text.
-
-    Null is the empty text, which has its end only. Equal rows are scored together and
-    returned as often as given. Other columns are ignored.
+    # Both words of a frequent pair are frequent.
+    pairs = pair_counts.where(F.col("n") >= FREQUENT * total).toArrow()
+    words = [w for pair in pairs["pair"].cast(pa.binary()).to_pylist() for w in pair.split(b" ")]
+    both = model.numbers(words).reshape(-1, 2)
+    codes = both[:, 0] * len(number) + both[:, 1]
+    order = np.argsort(codes)
+    shared = context.broadcast(model)
+    schema = "pair string, n long, n_before long, n_word long"
+    known, rare = (pair_counts.mapInArrow(_pairs_with_counts(shared, r), schema) for r in (False, True))
+    every = known.unionByName(with_rare_counts(rare, counts))
+    mixture = learn_mixture(every, total, distinct)
+    return counts, pair_counts, replace(model, codes=codes[order], code_count=pairs["n"].to_numpy()[order], mixture=mixture)
+
+
+PARTS = {
+    "doc_id": "long", "digest": "long", "pair": "string", "times": "long", "n_before": "long", "n_word": "long",
+    "tokens": "long", "base": "double", "total": "double",
+}
+
+
+def _score_frequent(shared, rare: bool):
+    """Splits texts into what frequent pairs give and the pairs still to be looked up.
+
+    With ``rare``, only pairs that have a rare word are returned. Otherwise the other pairs
+    are, and a row for each text with its number of tokens and the scores of frequent pairs.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        rows: list[tuple] = []
+        m = shared.value
+        unit = np.log10(m.total + m.distinct + 1)
+        columns: dict[str, list] = {name: [] for name in PARTS}
+
+        def add(*values) -> None:
+            for column, value in zip(columns.values(), values):
+                column.extend(value)
 
         def flush() -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [()] * len(kinds)
-            rows.clear()
-            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            kinds = {"long": pa.int64(), "double": pa.float64(), "string": pa.string()}
+            arrays = [pa.array(columns[name], kinds[kind]) for name, kind in PARTS.items()]
+            for column in columns.values():
+                column.clear()
+            return pa.record_batch(arrays, list(PARTS))
 
         for batch in batches:
             for doc, digest, text in zip(batch["doc_id"].to_pylist(), batch["digest"].to_pylist(), batch["text"].cast(pa.binary())):
                 words = tokens(text.as_py())
-                known, base, total, rare = _score_frequent(shared.value, words)
-                # A name with a blank is no word: it joins nothing and spreads evenly.
-                rows.append((doc, digest, f" {doc} {digest}", None, 1, len(words), known, base, total))
-                rows += [(doc, digest, w.decode(), b, n, 0, 0, 0.0, 0.0) for (w, b), n in rare.items()]
-                if len(rows) > 200_000:
+                numbers = m.numbers([END, *words])
+                count = m.counts_of(numbers)
+                n_before, n_word = count[:-1], count[1:]
+                has_rare = (n_before < 0) | (n_word < 0)
+                n = m.pair_counts_of(numbers[:-1], numbers[1:])
+                if not rare:
+                    at = n > 0
+                    weight = m.mixture[_bucket(n_before[at])]
+                    chance = weight[:, 0] * n[at] / n_before[at] + weight[:, 1] * n_word[at] / m.total + weight[:, 2] / (m.distinct + 1)
+                    base = np.log10(n_word[at] + 1).sum() - at.sum() * unit
+                    # A name with two blanks is no pair: it joins nothing and spreads evenly.
+                    row = (doc, digest, f" {doc} {digest}", int(at.sum()), None, None, len(words), float(base), float(np.log10(chance).sum()))
+                    add(*([x] for x in row))
+                left = np.flatnonzero(has_rare if rare else ~has_rare & (n == 0))
+                if len(left):
+                    names = [(words[i - 1] if i else END) + b" " + words[i] for i in left.tolist()]
+                    times, place = Counter(names), list(dict(zip(names, left.tolist())).values())
+                    size = len(times)
+                    before, word = ([None if c < 0 else c for c in x[place].tolist()] for x in (n_before, n_word))
+                    add([doc] * size, [digest] * size, [x.decode() for x in times], times.values(), before, word, [None] * size, [0.0] * size, [0.0] * size)
+                if len(columns["doc_id"]) > 200_000:
                     yield flush()
         yield flush()
 
-    names = ["doc_id", "digest", "word", "bucket", "times", "tokens", "known", "base", "total"]
-    parts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest")).mapInArrow(
-        score, "doc_id long, digest long, word string, bucket int, times long, tokens long, known long, base double, total double"
-    )
-    weight = F.array(*(F.array(F.lit(float(w)), F.lit(float(e))) for _, w, e in model.mixture))
-    own = F.element_at(weight, F.col("bucket") + 1)
-    count = F.coalesce("n", F.lit(0))
-    chance = own[0] * count / max(1, model.total) + own[1] / (model.distinct + 1)
-    is_word = F.col("bucket").isNotNull()
-    rare_counts = counts.where(F.col("n") < FREQUENT * model.total)
+    return score
+
+
+def score_texts(documents: DataFrame, counts: DataFrame, pair_counts: DataFrame, model: WordModel) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``base_score`` (add-one word model) and ``score``, both log10 probabilities of the text.
+
+    Null is the empty text, which has its end only. Equal rows are scored together and
+    returned as often as given. Other columns are ignored.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in PARTS.items())
+    known, rare = (texts.mapInArrow(_score_frequent(shared, r), schema) for r in (False, True))
+    parts = known.unionByName(with_rare_counts(rare, counts))
+
+    weight = F.array(*(F.array(*(F.lit(float(x)) for x in row)) for row in model.mixture))
+    own = F.element_at(weight, _bucket_column(F.col("n_before")) + 1)
+    follow = F.when(F.col("n_before") > 0, F.coalesce("n", F.lit(0)) / F.col("n_before")).otherwise(0.0)
+    chance = own[0] * follow + own[1] * F.col("n_word") / max(1, model.total) + own[2] / (model.distinct + 1)
+    is_text = F.col("tokens").isNotNull()
     copies = F.sum("copy")
     return (
-        parts.join(rare_counts, "word", "left")
+        parts.join(pair_counts, "pair", "left")
         .select(
             "doc_id",
             "digest",
-            F.when(is_word, 0).otherwise(1).alias("copy"),
+            is_text.cast("int").alias("copy"),
             "tokens",
-            F.when(is_word & (count > 0), F.col("times")).otherwise(F.col("known")).alias("known"),
-            F.when(is_word, F.col("times") * F.log10((count + 1) / float(model.total + model.distinct + 1)))
-            .otherwise(F.col("base"))
+            F.when(is_text | (F.col("n_word") > 0), F.col("times")).otherwise(0).alias("known"),
+            F.when(is_text, F.col("base"))
+            .otherwise(F.col("times") * F.log10((F.col("n_word") + 1) / float(model.total + model.distinct + 1)))
             .alias("base"),
-            F.when(is_word, F.col("times") * F.log10(chance)).otherwise(F.col("total")).alias("total"),
+            F.when(is_text, F.col("total")).otherwise(F.col("times") * F.log10(chance)).alias("total"),
         )
         .groupBy("doc_id", "digest")
         .agg(
@@ -278,8 +312,8 @@ def score_texts(documents: DataFrame, counts: DataFrame, model: WordModel) -> Da
 def likelihood_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document, with a model of six sevenths of them."""
     documents = read_table(spark, folder, "documents")
-    counts, model = train(documents.where(fold("doc_id", 7) != 2))
-    return score_texts(documents, counts, model).select(
+    counts, pair_counts, model = train(documents.where(fold("doc_id", 7) != 2))
+    return score_texts(documents, counts, pair_counts, model).select(
         "doc_id",
         (fold("doc_id", 7) == 2).alias("held_out"),
         "n_tokens",
