@@ -24,6 +24,7 @@ _SIMPLE = {
     "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
 }
 
 
@@ -75,6 +76,7 @@ LISTINGS = _schema(
 CALENDAR = _schema(
     "listing_id bigint, cal_date date, available string, price string, scraped_at timestamp"
 )
+MAP_FILES = _schema("path string, content binary")
 
 TABLES: dict[str, T.StructType] = {
     "plays": PLAYS,
@@ -87,6 +89,7 @@ TABLES: dict[str, T.StructType] = {
     "neighborhood_labels": NEIGHBORHOOD_LABELS,
     "listings": LISTINGS,
     "calendar": CALENDAR,
+    "map_files": MAP_FILES,
 }
 
 

@@ -76,7 +76,7 @@ def read_shapes(shp: bytes):
 
 
 def read_attributes(dbf: bytes):
-    """One dict of field name to text (None when blank) per non-deleted ``.dbf`` record."""
+    """A list of (field name, text or None when blank) per ``.dbf`` record; None if deleted."""
     count = struct.unpack("<I", dbf[4:8])[0]
     header, size = struct.unpack("<HH", dbf[8:12])
     fields = []
@@ -91,7 +91,7 @@ def read_attributes(dbf: bytes):
         if not rec or rec[:1] == b"*":
             records.append(None)
             continue
-        values, at = {}, 1
+        values, at = [], 1
         for name, width in fields:
             raw = rec[at : at + width]
             at += width
@@ -100,7 +100,7 @@ def read_attributes(dbf: bytes):
             except UnicodeDecodeError:
                 text = raw.decode("latin-1")
             text = text.strip()
-            values[name] = text if text else None
+            values.append((name, text if text else None))
         records.append(values)
     return records
 
@@ -133,5 +133,6 @@ def attribute_rows(batches):
         rows = []
         for layer, content in zip(pdf["layer"], pdf["content"]):
             for i, values in enumerate(read_attributes(bytes(content))):
-                rows.append((layer, i, values is None, values))
+                named = None if values is None else [{"name": n, "value": v} for n, v in values]
+                rows.append((layer, i, values is None, named))
         yield pd.DataFrame(rows, columns=["layer", "position", "deleted", "attributes"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import struct
 
-from spindle.sources.polygons import layer_table, read_polygon_layers
+from spindle.sources.polygons import ingest_polygon_layers_job, layer_table, read_polygon_layers
 
 
 def _shp(records):
@@ -83,3 +83,25 @@ def test_layers_are_paired_by_name_and_missing_attributes_are_empty(spark, scrat
         ("roads", 1, {}),
         ("roads", 2, {}),
     ]
+
+
+def test_delivered_files_are_read_whole(spark, scratch):
+    square = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
+    long = "é" * 70
+    fields = [("name", "C", 150), ("name", "C", 4)]
+    files = [
+        ("maps/a/lots.shp", _shp([[square], None])),
+        ("maps/a/lots.DBF", _dbf([(False, [long, "x"]), (False, ["", "y"])], fields)),
+        ("maps/b/lots.SHP", _shp([[square]])),
+        ("maps/b/lots.dbf", _dbf([(False, ["b", "z"])], fields)),
+        ("maps/c/lots.shp", _shp([[square]])),
+        ("maps/d/lots.dbf", _dbf([(False, ["d", ""])], fields)),
+        ("maps/a/lots.prj", b"other"),
+    ]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(f"{scratch}/map_files.parquet")
+    rows = ingest_polygon_layers_job(spark, scratch).collect()
+    assert sorted((r.layer, r.record, [tuple(a) for a in r.attributes], r.geometry is None) for r in rows) == [
+        ("maps/a/lots", 1, [("name", long), ("name", "x")], False),
+        ("maps/a/lots", 2, [("name", None), ("name", "y")], True),
+        ("maps/b/lots", 1, [("name", "b"), ("name", "z")], False),
+    ]
