@@ -29,12 +29,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
+BRACED = r"\$\{[\w.-]++\}"
 #: name = value, "name": value, name := value, name => value; the value may be a sum.
 PAIR = re.compile(
     rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
-    rf"""((?:{STRING}|[^\s"',;(){{}}\[\]+]++)(?:[ \t]*+\+[ \t]*+(?:{STRING}|[\w.$-]++))*+)"""
+    rf"""((?:{STRING}|(?:{BRACED}|[^\s"',;(){{}}\[\]+])++)(?:[ \t]*+\+[ \t]*+(?:{STRING}|(?:{BRACED}|[\w.$-])++))*+)"""
 )
-TERM = re.compile(rf"""({STRING})|\$\{{(\w+)\}}|([^\s"'+]+)""")
+TERM = re.compile(rf"""({STRING})|([^\s"'+]+)""")
+#: A value used in configuration syntax.
+REFERENCE = re.compile(r"\$(?:\{([\w.-]+)\}|(\w+))")
 #: How telling the words of a name are.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -43,6 +46,8 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)changeme|example|placeholder|your[_-]|xxx|\*\*\*|^<.*>$|^(true|false|null|none)$")
 WORD_IN_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 LEAST_SCORE = 0.6
+#: Characters from which a longer literal looks no more random.
+LONG = 10
 
 Span = tuple[str, int, int]
 
@@ -70,31 +75,68 @@ def randomness(literal: str) -> float:
         return 0.0
     n = len(literal)
     bits = -sum(c / n * log2(c / n) for c in Counter(literal).values())
-    return min(1.0, n / 10) * min(1.0, bits / 2.8)
+    return min(1.0, n / LONG) * min(1.0, bits / 2.8)
+
+
+def literals(value: list) -> list[tuple[int, int]]:
+    """Spans of the literals that a value is joined from, in order.
+
+    ``value`` holds spans and the values of other names. Each of those is taken once, or again
+    while the joined text is short, so the result cannot outgrow the text."""
+    found, seen, length, waiting = [], set(), 0, [value]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, tuple):
+            found.append(part)
+            length += part[1] - part[0]
+        elif length < LONG or id(part) not in seen:
+            seen.add(id(part))
+            waiting += reversed(part)
+    return found
 
 
 def literal_spans(text: str) -> list[Span]:
     """String literals that end up under telling names."""
     if "=" not in text and ":" not in text:
         return []
-    constants: dict[str, list[tuple[str, int, int]]] = {}
+    # Source code uses a constant by its bare name, configuration syntax with a $. Only there
+    # are values without quotes literals whatever their name.
+    constants: dict[str, list] = {}
+    settings: dict[str, list] = {}
     found: set[Span] = set()
     for pair in PAIR.finditer(text):
-        name, parts = pair[1], []
-        for term in TERM.finditer(pair[2]):
-            start = pair.start(2) + term.start()
-            if term[1]:
-                parts.append((term[1][1:-1], start + 1, start + len(term[1]) - 1))
-            elif (known := constants.get(term[2] or term[3].lstrip("$"))) is not None:
-                parts += known
-            elif not term[2] and name_weight(name) >= 0.9:
-                # Configuration files write values without quotes.
-                parts.append((term[3], start, start + len(term[3])))
-        parts = parts[:64]
-        if parts:
+        name, parts, setting, is_constant = pair[1], [], [], False
+        telling = name_weight(name)
+        for term in TERM.finditer(text, *pair.span(2)):
+            start, end = term.span()
+            if (known := constants.get(term[2])) is not None:
+                parts += [known] * bool(known)
+                setting += [known] * bool(known)
+                continue
+            quote = text[start] if term[1] else ""
+            if quote:
+                start, end, is_constant = start + 1, end - 1, True
+            literal = quote or telling >= 0.9
+            pieces, at = [], start
+            for use in REFERENCE.finditer(text, start, end) if quote != "'" else ():
+                known = settings.get(use[1] or use[2])
+                if known is None and (quote or use[2]):
+                    continue
+                pieces += [(at, use.start()), known]
+                at = use.end()
+            for piece in (*pieces, (at, end)):
+                if not piece or piece[0] == piece[-1] and isinstance(piece, tuple):
+                    continue
+                setting.append(piece)
+                if literal or isinstance(piece, list):
+                    parts.append(piece)
+        settings[name] = setting
+        if parts or is_constant:
             constants[name] = parts
-            if name_weight(name) * randomness("".join(p[0] for p in parts)) >= LEAST_SCORE:
-                found.update(("literal", a, b) for _, a, b in parts if b > a)
+        if parts and telling:
+            spans = literals(parts)
+            if telling * randomness("".join(text[a:b] for a, b in spans)) >= LEAST_SCORE:
+                found.update(("literal", a, b) for a, b in spans)
     return sorted(found, key=lambda s: s[1:])
 
 
