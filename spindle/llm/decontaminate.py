@@ -32,20 +32,26 @@ LEAST_WORDS = 5
 PASSAGES_AT_ONCE = 2_000
 RANK = 256
 #: Documents added to the count without any of the words, so that words stay telling in a
-#: small corpus; words in more than a fifth of the documents are left out.
+#: small corpus; words in more than a fifth of the documents are everyday words.
 UNSEEN, LEAST_IDF = 1_000, 1.5
+#: Passages with a smaller share of other words are searched for by their everyday words too,
+#: which weigh this much at least. A near copy may differ in a fifth of its words; from this
+#: share on, half of the telling words are left even if only those differ.
+TELLING_SHARE, EVERYDAY_IDF = 0.4, 0.5
 
 
 @dataclass
 class Passages:
     """Passages searched for together: their words as numbers and their latent vectors.
-    ``basis`` has each word's own vector, times its weight."""
+    ``basis`` has each word's own vector, times its weight; ``most`` is the most that a word
+    can add to a stretch's likeness to any passage."""
 
     items: list
     words: list[np.ndarray]
     answers: list[set[int]]
     vocabulary: dict[str, int]
     idf: np.ndarray
+    most: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
 
@@ -133,8 +139,9 @@ def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int = RANK, turns:
     return basis
 
 
-def _prepare(documents: DataFrame, rows: list) -> Passages | None:
-    """Number the words of some benchmark items, weigh them and find their latent space."""
+def _prepare(documents: DataFrame, rows: list) -> list[Passages]:
+    """Number the words of some benchmark items, weigh them and find their latent space;
+    passages of everyday words have their own."""
     vocabulary: dict[str, int] = {}
     items, words, answers = [], [], []
     for row in rows:
@@ -148,17 +155,34 @@ def _prepare(documents: DataFrame, rows: list) -> Passages | None:
             words.append(part)
             answers.append({vocabulary.setdefault(w, len(vocabulary)) for w in word_list(row.answer)})
     if not items:
-        return None
+        return []
     total, frequency = _document_frequency(documents, vocabulary)
     idf = np.log((total + UNSEEN) / (frequency + 1))
-    idf[idf < LEAST_IDF] = 0
     for i, part in enumerate(words):
-        answers[i] = answers[i] or set(sorted(set(part.tolist()), key=lambda w: (-idf[w], w))[:3])
-    table = documents.sparkSession.createDataFrame([(p.tolist(),) for p in words], "words array<int>")
+        telling = sorted((w for w in set(part.tolist()) if idf[w] >= LEAST_IDF), key=lambda w: (-idf[w], w))
+        # Everyday words are no evidence: without others, no text has the answer.
+        answers[i] = answers[i] or set(telling[:3]) or {len(vocabulary)}
+    everyday = np.array([(idf[part] >= LEAST_IDF).mean() < TELLING_SHARE for part in words])
+    groups = ((~everyday, np.where(idf < LEAST_IDF, 0, idf)), (everyday, np.maximum(idf, EVERYDAY_IDF)))
+    found = []
+    for chosen, weight in groups:
+        if chosen.any():
+            own = [[x[i] for i in np.flatnonzero(chosen)] for x in (items, words, answers)]
+            found.append(_latent(documents.sparkSession, *own, vocabulary, weight))
+    return found
+
+
+def _latent(spark: SparkSession, items: list, words: list, answers: list, vocabulary: dict[str, int], idf: np.ndarray) -> Passages:
+    times = np.zeros(len(idf))
+    for part in words:
+        terms, n = np.unique(part, return_counts=True)
+        times[terms] = np.maximum(times[terms], n)
+    idf = np.where(times > 0, idf, 0)
+    table = spark.createDataFrame([(p.tolist(),) for p in words], "words array<int>")
     basis = latent_basis(table, idf, min(RANK, len(items) + 10))
     vectors = np.stack([w @ basis[t] for t, w in (_weights(p, idf) for p in words)])
     weighted = (basis * idf[:, None]).astype(np.float32)
-    return Passages(items, words, answers, vocabulary, idf, weighted, vectors.astype(np.float32))
+    return Passages(items, words, answers, vocabulary, idf, times * idf**2, weighted, vectors.astype(np.float32))
 
 
 def _search(p: Passages, text: str | None, least_cosine: float) -> Iterator[tuple[int, float, float, bool, int]]:
@@ -173,7 +197,7 @@ def _search(p: Passages, text: str | None, least_cosine: float) -> Iterator[tupl
     blocks = len(numbers) // BLOCK + 3
     # Weight that a stretch has in words of the passages: an upper bound of any likeness.
     mass = np.zeros(blocks)
-    mass[block[fresh]] = np.add.reduceat(p.idf[terms] ** 2, fresh)
+    mass[block[fresh]] = np.add.reduceat(p.most[terms], fresh)
     mass = mass[:-2] + mass[1:-1] + mass[2:]
     size = np.maximum((p.vectors**2).sum(1), 1e-6)
     stretches = np.flatnonzero(mass >= least_cosine * size.min())
@@ -237,10 +261,9 @@ def find_contaminated(
     result, waiting, size = None, [], 0
 
     def add(result: DataFrame | None) -> DataFrame | None:
-        passages = _prepare(texts, waiting)
-        if passages is None:
-            return result
-        return search(passages) if result is None else result.union(search(passages))
+        for passages in _prepare(texts, waiting):
+            result = search(passages) if result is None else result.union(search(passages))
+        return result
 
     for row in items.distinct().toLocalIterator():
         waiting.append(row)
