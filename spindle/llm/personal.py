@@ -2,7 +2,8 @@
 
 Four patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Removing
 those is not enough where another word tells whom they belonged to. So the corpus is asked
-which words stand near a protected value again and again, and hardly anywhere else: a word
+which words share their texts with a protected value again and again, wherever in the text
+they stand, and are hardly found elsewhere: a word
 from which the value can be guessed at better than the threshold discloses it, and is removed
 as well, wherever it occurs.
 """
@@ -24,10 +25,10 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-#: Characters on each side of a protected value in which words count as near it.
+#: Characters on each side of a protected value that tell copied passages from new ones.
 NEAR = 48
-#: A word discloses a value if, of the texts that have the word, at least this share has it
-#: near the value, in at least so many different surroundings.
+#: A word discloses a value if, of the texts that have the word, at least this share has the
+#: value too, and at least so many of them differ in what stands around the word or the value.
 DISCLOSES, SURROUNDINGS = 0.5, 3
 
 
@@ -120,35 +121,58 @@ def protected_spans(text: Column) -> Column:
 
 def disclosing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Words (``term``) that disclose a protected value, with the share of their texts that
-    have them near it.
+    have it.
 
     ``found`` has a row for each text with protected spans: ``digest``, ``text``, ``protected``.
     Copies of a surrounding count once, and a word is counted over all ``documents``.
     """
-    around = found.select("digest", "text", F.explode("protected").alias("s")).select(
-        "digest",
-        F.col("s.value").alias("value"),
-        F.concat(
-            F.substring("text", F.greatest(F.col("s.start") - NEAR + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(NEAR))),
-            F.lit(" "),
-            F.substring("text", F.col("s.end") + 1, F.lit(NEAR)),
-        ).alias("surrounding"),
+    around = F.concat(
+        F.substring("text", F.greatest(F.col("s.start") - NEAR + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(NEAR))),
+        F.lit(" "),
+        F.substring("text", F.col("s.end") + 1, F.lit(NEAR)),
     )
-    near = around.withColumn("surrounding_id", F.xxhash64("surrounding")).select(
-        "digest", "value", "surrounding_id", F.explode(F.array_distinct(words(F.col("surrounding")))).alias("term")
+    held = stored(
+        found.select("digest", "text", F.explode("protected").alias("s"))
+        .groupBy("digest", F.col("s.value").alias("value"))
+        .agg(F.min(F.xxhash64(around)).alias("around_value")),
+        "protected-values",
+    )
+    # A value in few texts is disclosed by no word, and a word in more texts than its share
+    # allows discloses none. This leaves few words and values to bring together.
+    often = held.groupBy("value").agg(F.count("*").alias("value_texts")).where(F.col("value_texts") >= SURROUNDINGS)
+    held = stored(held.join(often, "value"), "repeated-values")
+    most = held.agg(F.max("value_texts")).first()[0] or 0
+    own = words(sanitised(F.col("text"), F.col("protected")))
+    # Bound to a lambda variable, so that a text is split once.
+    placed = F.flatten(
+        F.transform(
+            F.array(own),
+            lambda w: F.transform(w, lambda x, i: F.struct(x.alias("term"), F.xxhash64(F.get(w, i - 1), F.get(w, i + 1)).alias("around"))),
+        )
+    )
+    terms = stored(
+        found.join(held.select("digest").distinct(), "digest", "left_semi")
+        .select("digest", F.explode(placed).alias("w"))
+        .groupBy("digest", F.col("w.term").alias("term"))
+        .agg(F.min("w.around").alias("around_term")),
+        "words-beside-values",
+    )
+    seldom = (
+        terms.groupBy("term")
+        .agg(F.count("*").alias("near_texts"))
+        .where(F.col("near_texts").between(SURROUNDINGS, most / DISCLOSES))
     )
-    # The first and last word of a surrounding may be cut, and values are protected anyway.
-    values = near.select(F.col("value").alias("term")).distinct()
-    # A word near many different values discloses none: the texts that have it near any value
-    # are among all that have it. This leaves few words to count in the whole corpus.
-    anywhere = near.groupBy("term").agg(F.countDistinct("digest").alias("near_texts"))
     pairs = stored(
-        near.groupBy("term", "value")
-        .agg(F.countDistinct("surrounding_id").alias("surroundings"), F.countDistinct("digest").alias("texts"))
-        .where(F.col("surroundings") >= SURROUNDINGS)
-        .join(anywhere, "term")
-        .where(F.col("texts") >= DISCLOSES * F.col("near_texts"))
-        .join(values, "term", "left_anti"),
+        terms.join(seldom, "term")
+        .join(held, "digest")
+        .where(F.col("value_texts") >= DISCLOSES * F.col("near_texts"))
+        .groupBy("term", "value")
+        .agg(
+            F.countDistinct(F.xxhash64("around_term", "around_value")).alias("surroundings"),
+            F.count("*").alias("texts"),
+            F.first("near_texts").alias("near_texts"),
+        )
+        .where((F.col("surroundings") >= SURROUNDINGS) & (F.col("texts") >= DISCLOSES * F.col("near_texts"))),
         "disclosure-pairs",
     )
     if pairs.isEmpty():
