@@ -19,6 +19,7 @@ import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ from spindle.workspace import run_dir
 FILE_TOKENS = 1 << 23
 #: Ids between two entries of a directory, and ids packed at a time.
 STRETCH, PACKED = 512, 1 << 16
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+#: Words whose ids a worker remembers.
+KNOWN_WORDS = 1_000_000
 
 
 def chunk_widths(ids: np.ndarray) -> list[int]:
@@ -154,29 +155,63 @@ class TokenFolder:
         return np.concatenate(found)
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer that treats words between blanks alone.
 
     Each word is encoded once and remembered, which is many times faster than whole texts."""
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text followed by ``end``, and the number of ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        words = [text.split() for text in texts]
-        new = list({word for text in words for word in text} - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, encoded))
-        last, found, sizes = np.array([end], np.uint32), [np.zeros(0, np.uint32)], []
-        for text in words:
-            parts = [*map(self.known.__getitem__, text), last]
-            found.append(np.concatenate(parts))
-            sizes.append(len(found[-1]))
-        return np.concatenate(found), np.array(sizes, np.int64)
+    def __init__(self, tokenizer: str, end: int):
+        self.tokenizer, self.end = Tokenizer.from_str(tokenizer), end
+        self.forget()
+
+    def forget(self) -> None:
+        # No word is empty: the empty one stands for the end of a text.
+        self.number, self.ids, self.sizes = Numbers(), np.array([self.end], np.uint32), np.array([1])
+        self.number[b""] = 0
+
+    def learn(self) -> None:
+        """Encodes new words, many in one text; offsets tell which ids are whose."""
+        words, self.number.new = self.number.new, []
+        groups = [[w.decode(errors="replace") for w in words[i : i + 1024]] for i in range(0, len(words), 1024)]
+        ids, sizes = [self.ids], [self.sizes]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ends = np.cumsum([len(w) + 1 for w in group])
+            ids.append(np.array(found.ids, np.uint32))
+            owner = np.searchsorted(ends, np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], "right")
+            sizes.append(np.bincount(owner, minlength=len(group)))
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text followed by the end, and the number of ids of each text."""
+        if len(self.number) > KNOWN_WORDS:
+            self.forget()
+        words = [text.split() + [b""] for text in texts]
+        lengths = [len(text) for text in words]
+        number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
+        self.learn()
+        sizes = self.sizes[number]
+        starts = (np.cumsum(self.sizes) - self.sizes)[number]
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return self.ids[places], np.add.reduceat(sizes, np.cumsum(lengths) - lengths)
+
+
+@lru_cache(1)
+def word_encoder(tokenizer: str, end: int) -> WordEncoder:
+    """Stays in a worker's process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer, end)
 
 
 def _write(folder: str, tokenizer, end: int, file_tokens: int):
@@ -186,7 +221,7 @@ def _write(folder: str, tokenizer, end: int, file_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         files, path = FileSystem.from_uri(folder)
-        encoder, part = WordEncoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer.value, end), TaskContext.get().partitionId()
         ids, sizes, docs, before = [], [], [], 0
 
         def flush() -> pa.RecordBatch:
@@ -203,7 +238,7 @@ def _write(folder: str, tokenizer, end: int, file_tokens: int):
 
         for batch in runs(batches):
             if batch.num_rows:
-                found, lengths = encoder.encode([t.as_py() or b"" for t in batch["text"].cast(pa.binary())], end)
+                found, lengths = encoder.encode([t.as_py() or b"" for t in batch["text"].cast(pa.binary())])
                 ids.append(found)
                 sizes.append(lengths)
                 docs.append(batch["doc_id"])
