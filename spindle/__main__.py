@@ -16,6 +16,7 @@ import inspect
 MODULES = (
     "spindle.plans.pitching",
     "spindle.plans.charges",
+    "spindle.plans.charge_files",
     "spindle.plans.hospitals",
     "spindle.plans.rentals",
     "spindle.plans.availability",

@@ -10,7 +10,9 @@ all three are null when ``Sxx = 0`` and ``r2`` also when ``Syy = 0``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +109,47 @@ def fitted_values(points: DataFrame, fits: DataFrame, x: str, by: Sequence[str])
     ).drop("intercept", "slope")
 
 
+def category_fit(df: DataFrame, y: str, numbers: Sequence[str], categories: Sequence[str], name: str = "fitted") -> DataFrame:
+    """Add the fitted values of one least-squares fit of ``y`` on a constant, ``numbers`` and a
+    separate effect for each value of each of ``categories``.
+
+    Spark adds up the products of all pairs of terms, once per distinct combination of values;
+    only that matrix, as wide as there are terms, reaches the driver, so categories should have
+    thousands of values at most. Where effects cannot be told apart, the smallest ones are taken;
+    the fitted values are the same for any choice. ``y`` and ``numbers`` must not be null; null
+    is a category value of its own.
+    """
+    label = {c: F.coalesce(F.concat(F.lit(f"{c}="), F.col(c).cast("string")), F.lit(c)) for c in categories}
+    terms = [(F.lit(""), F.lit(1.0)), *((F.lit(f"{c}:"), F.col(c).cast("double")) for c in numbers), *((v, F.lit(1.0)) for v in label.values())]
+    terms = F.array(*(F.struct(k.alias("term"), v.alias("value")) for k, v in terms))
+    cells = df.groupBy(*numbers, *categories).agg(F.count("*").alias("_n"), F.sum(F.col(y).cast("double")).alias("_y"))
+    sums = cells.select("_n", "_y", terms.alias("terms")).select("_n", "_y", "terms", F.explode("terms").alias("a"))
+    products = (
+        sums.select("_n", "_y", "a", F.explode("terms").alias("b"))
+        .groupBy(F.col("a.term").alias("a"), F.col("b.term").alias("b"))
+        .agg(F.sum(F.col("_n") * F.col("a.value") * F.col("b.value")).alias("product"), F.sum(F.col("_y") * F.col("a.value")).alias("target"))
+        .toPandas()
+    )
+    found = sorted(set(products.a))
+    place = {term: i for i, term in enumerate(found)}
+    matrix, target = np.zeros((len(found), len(found))), np.zeros(len(found))
+    matrix[products.a.map(place), products.b.map(place)] = products["product"]
+    whole = products[products.b == ""]  # every row has the constant term
+    target[whole.a.map(place)] = whole.target
+    scale = 1 / np.sqrt(np.where(np.diag(matrix) > 0, np.diag(matrix), 1))
+    effects = scale * (np.linalg.pinv(matrix * np.outer(scale, scale), rcond=1e-11, hermitian=True) @ (scale * target))
+    effect = dict(zip(found, effects.tolist()))
+
+    fitted = reduce(lambda total, c: total + F.lit(effect.get(f"{c}:", 0.0)) * F.col(c), numbers, F.lit(effect.get("", 0.0)))
+    for i, c in enumerate(categories):
+        values = [(k, v) for k, v in effect.items() if k == c or k.startswith(f"{c}=")]
+        table = df.sparkSession.createDataFrame(values, f"_key{i} string, _effect{i} double")
+        df = df.withColumn(f"_key{i}", label[c]).join(table, f"_key{i}", "left")
+        fitted = fitted + F.col(f"_effect{i}")
+    added = [f"{part}{i}" for i in range(len(categories)) for part in ("_key", "_effect")]
+    return df.withColumn(name, fitted).drop(*added)
+
+
 def window_fit(df: DataFrame, x: Column, y: Column, by: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Add ``n, intercept, slope, r2`` of each ``by`` group's fit to every row of the group.
 

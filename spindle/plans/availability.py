@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.functions import power_transform
+from spindle.functions import money_amount, power_transform, ratio
 from spindle.operators.density import density_at_points, density_grid
 from spindle.operators.fit import fitted_values, linear_fit
 from spindle.operators.latest import compact_latest, latest_versions, merge_latest
 from spindle.operators.ordering import first_rows
 from spindle.operators.reshape import check_counts, melt
+from spindle.plans.rentals import listing_neighborhoods
+from spindle.sources.delivered import load_records
 from spindle.sources.schemas import CALENDAR
 from spindle.sources.tables import read_table
 from spindle.workspace import run_dir
@@ -130,6 +132,48 @@ def availability_share_latest(calendar: DataFrame, days: int = YEAR_DAYS) -> Dat
     ).withColumn("share", F.col("n_available") / F.lit(float(days)))
 
 
+def neighborhood_price_season(calendar: DataFrame, listings: DataFrame, zip_lookup: DataFrame) -> DataFrame:
+    """Nights, available nights and the mean and median nightly price per neighborhood and month.
+
+    Prices are those of available nights. Nights are first counted per price, so the median
+    needs the distinct prices of a group only, however many nights it has.
+    """
+    places = listing_neighborhoods(listings, zip_lookup).select(F.col("id").alias("listing_id"), "neighborhood")
+    is_free = F.coalesce(F.col("available") == AVAILABLE, F.lit(False))
+    per_price = (
+        calendar_latest(calendar)
+        .join(places, "listing_id")
+        .groupBy("neighborhood", F.trunc("cal_date", "month").alias("month"), F.when(is_free, money_amount(F.col("price"))).alias("usd"))
+        .agg(F.count("*").alias("nights"), F.count_if(is_free).alias("available"))
+    )
+    priced = F.when(F.col("usd").isNotNull(), F.col("nights"))
+    return (
+        per_price.groupBy("neighborhood", "month")
+        .agg(
+            F.sum("nights").alias("n_nights"),
+            F.sum("available").alias("n_available"),
+            ratio(F.sum(F.col("usd") * F.col("nights")), F.sum(priced)).alias("mean_price"),
+            F.percentile("usd", 0.5, F.coalesce(priced, F.lit(0))).alias("median_price"),
+        )
+        .select("neighborhood", "month", "n_nights", "n_available", ratio(F.col("n_available"), F.col("n_nights")).alias("share"), "mean_price", "median_price")
+    )
+
+
+def ingest_calendar_files(files: DataFrame, target: str) -> DataFrame:
+    """Write the listing nights of daily calendar files to ``target``; see
+    :func:`load_records` for what stands beside them."""
+    written = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("date"))
+    values = {
+        "listing_id": F.col("listing_id").try_cast("bigint"),
+        "cal_date": written.try_cast("date"),
+        "available": F.col("available"),
+        "price_usd": money_amount(F.col("price")),
+    }
+    sources = {"listing_id": "listing_id", "date": "cal_date", "price": "price_usd"}
+    unreadable = {to: F.col(source).isNotNull() & values[to].isNull() for source, to in sources.items()}
+    return load_records(files, ["listing_id", "date", "available", "price"], values, unreadable, target)
+
+
 def review_points(listings: DataFrame, zip_lookup: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per listing row in a mapped zip and per score variant: listing_id, variant, x, y.
 
@@ -202,6 +246,14 @@ def calendar_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return calendar_quality_report(read_table(spark, root, "calendar"), read_table(spark, root, "listings"))
 
 
+def neighborhood_price_season_job(spark: SparkSession, root: str) -> DataFrame:
+    return neighborhood_price_season(*(read_table(spark, root, t) for t in ("calendar", "listings", "zip_lookup")))
+
+
+def ingest_calendar_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_calendar_files(read_table(spark, root, "calendar_files"), run_dir(spark, "ingest_calendar_files"))
+
+
 def availability_share_job(spark: SparkSession, root: str) -> DataFrame:
     return availability_share(read_table(spark, root, "calendar"))
 

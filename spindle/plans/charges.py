@@ -152,6 +152,33 @@ def provider_weighted_means(charges: DataFrame) -> DataFrame:
     ).withColumn("markup", ratio(F.col("avg_covered_charge"), F.col("avg_medicare_payment")))
 
 
+def case_mix_charge_index(charges: DataFrame) -> DataFrame:
+    """Each provider's charges beside what the overall averages for its diagnoses would give.
+
+    The standard charge of a diagnosis is its discharge-weighted mean over all providers. An
+    index above 1 means charges above the standard, whatever the mix of diagnoses. Rows are
+    first added up per provider and diagnosis, so only those sums meet the standards.
+    """
+    entries = (
+        charges.select("provider_id", "drg_definition", "total_discharges", money_amount(F.col("average_covered_charges")).alias("charge"))
+        .where("charge is not null and total_discharges > 0")
+        .groupBy("provider_id", "drg_definition")
+        .agg(F.sum("total_discharges").alias("discharges"), F.sum(F.col("total_discharges") * F.col("charge")).alias("cost"))
+    )
+    standards = entries.groupBy("drg_definition").agg((F.sum("cost").cast("double") / F.sum("discharges")).alias("standard"))
+    return (
+        entries.join(standards, "drg_definition")
+        .groupBy("provider_id")
+        .agg(
+            F.sum("discharges").alias("total_discharges"),
+            F.count("*").alias("n_diagnoses"),
+            F.sum("cost").cast("double").alias("actual"),
+            F.sum(F.col("discharges") * F.col("standard")).alias("expected"),
+        )
+        .withColumn("charge_index", ratio(F.col("actual"), F.col("expected")))
+    )
+
+
 CHARGE_CHECKS = ("rows", "repeated_rows", "repeated_pairs", "covered_missing", "total_missing", "medicare_missing")
 
 
@@ -206,5 +233,9 @@ def provider_weighted_means_job(spark: SparkSession, root: str) -> DataFrame:
     return provider_weighted_means(read_table(spark, root, "charges"))
 
 
+def case_mix_charge_index_job(spark: SparkSession, root: str) -> DataFrame:
+    return case_mix_charge_index(read_table(spark, root, "charges"))
+
+
 def charges_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return charges_quality_report(read_table(spark, root, "charges"))

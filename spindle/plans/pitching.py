@@ -462,6 +462,42 @@ def down_year_followup(labels: DataFrame) -> DataFrame:
     )
 
 
+def down_year_recovery(labels: DataFrame) -> DataFrame:
+    """What follows a down year and what follows a normal one, per metric.
+
+    Counts seasons, those with a next season and those followed by a down year, and compares
+    the metric's mean before and after. Seasons of the latest year are left out: their next one
+    cannot be seen yet. Seasons are added up per year first, which gives the latest year and the
+    totals from one reading.
+    """
+    following = {f"_next_{m}": next_period_value("pitcher_id", "year", F.struct(F.col(f"{m}_label").alias("label"), F.col(m).alias("value"))) for m in METRICS}
+    rows = _by_metric(labels.withColumns(following), ["year"], after="_next_{m}")
+    both = F.col("value").isNotNull() & F.col("after.value").isNotNull()
+    per_year = rows.groupBy("metric", "label", "year").agg(
+        F.count("*").alias("n_seasons"),
+        F.count("after").alias("n_next"),
+        F.count_if(F.col("after.label") == DOWN).alias("n_next_down"),
+        F.count_if(both).alias("_both"),
+        F.sum(F.when(both, F.col("value"))).alias("_value"),
+        F.sum(F.when(both, F.col("after.value"))).alias("_next_value"),
+    )
+    # One row per metric, label and year: few enough for one task.
+    earlier = per_year.withColumn("_latest", F.max("year").over(Window.partitionBy())).where(F.col("year") < F.col("_latest"))
+    totals = earlier.where(F.col("label").isin(DOWN, NORMAL)).groupBy("metric", "label").agg(
+        *[F.sum(c).alias(c) for c in ("n_seasons", "n_next", "n_next_down", "_both", "_value", "_next_value")]
+    )
+    return totals.select(
+        "metric",
+        "label",
+        "n_seasons",
+        "n_next",
+        ratio(F.col("n_next"), F.col("n_seasons")).alias("next_share"),
+        "n_next_down",
+        ratio(F.col("_value"), F.col("_both")).alias("mean_value"),
+        ratio(F.col("_next_value"), F.col("_both")).alias("mean_next_value"),
+    )
+
+
 def down_year_next_seasons(labels: DataFrame) -> DataFrame:
     """The full season rows that directly follow a down season, per metric."""
     with_prev = labels.withColumns(
@@ -570,6 +606,10 @@ def down_year_followup_job(spark: SparkSession, root: str) -> DataFrame:
     return down_year_followup(_labels(spark, root))
 
 
+def down_year_recovery_job(spark: SparkSession, root: str) -> DataFrame:
+    return down_year_recovery(_labels(spark, root))
+
+
 def down_year_next_seasons_job(spark: SparkSession, root: str) -> DataFrame:
     return down_year_next_seasons(_labels(spark, root))
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from spindle.functions import money_amount, money_first_dollar, ratio
 from spindle.operators.classes import equal_classes
+from spindle.operators.fit import category_fit
 from spindle.operators.geometry import boundary_edges, dissolve, edge_measures
+from spindle.operators.location import locate
 from spindle.operators.reshape import melt
 from spindle.sources.delimited import read_delimited
 from spindle.sources.schemas import LISTINGS
@@ -177,6 +179,56 @@ def neighborhood_map_layer(
     )
 
 
+def listing_neighborhoods(listings: DataFrame, zip_lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Each listing once, with the neighborhood of its exact zip text. Rows that share an id are
+    copies; with ``how='left'``, listings outside of all neighborhoods stay."""
+    lookup = zip_lookup.select(F.col("zip5").alias("zipcode"), "neighborhood")
+    return listings.dropDuplicates(["id"]).join(lookup, "zipcode", how)
+
+
+def listing_price_model(listings: DataFrame, zip_lookup: DataFrame) -> DataFrame:
+    """The price expected of each listing from its size, type and neighborhood, beside its own.
+
+    The logarithm of the nightly price is fitted to guests, bedrooms, and an effect for each
+    type of property, type of room and neighborhood. Listings without a price above 0 or
+    without a number of bedrooms are left out.
+    """
+    placed = listing_price(listing_neighborhoods(listings, zip_lookup)).where("price_usd > 0 and bedrooms is not null and accommodates is not null")
+    placed = placed.select(
+        "id", "neighborhood", "price_usd", "accommodates", "bedrooms", "property_type", "room_type", F.ln("price_usd").alias("_log")
+    )
+    fitted = category_fit(placed, "_log", ["accommodates", "bedrooms"], ["property_type", "room_type", "neighborhood"])
+    expected = F.exp("fitted")
+    return fitted.select(
+        "id", "neighborhood", "price_usd", expected.alias("expected_price"), (F.col("price_usd").cast("double") / expected).alias("ratio")
+    )
+
+
+def neighborhood_density_points(listings: DataFrame, locations: DataFrame, zones: DataFrame, zip_lookup: DataFrame) -> DataFrame:
+    """Listings per neighborhood by their coordinates and by their zip code.
+
+    ``n_both`` are those that both ways agree on; the row without a neighborhood counts the
+    listings that belong nowhere. Listings without a finite position are left out.
+    """
+    edges = boundary_edges(_member_zones(zones, zip_lookup), "neighborhood").select("neighborhood", "x1", "y1", "x2", "y2")
+    finite = " and ".join(f"abs({c}) < double('infinity')" for c in ("latitude", "longitude"))
+    points = locate(locations.where(finite), edges.withColumnRenamed("neighborhood", "by_point"), "by_point", "longitude", "latitude")
+    by_zip = listing_neighborhoods(listings, zip_lookup, "left").select(F.col("id").alias("listing_id"), F.col("neighborhood").alias("by_zip"))
+    pairs = by_zip.join(points, "listing_id").groupBy("by_point", "by_zip").agg(F.count("*").alias("n"))
+
+    n, same = F.col("n"), F.col("by_point").eqNullSafe(F.col("by_zip"))
+    ways = {
+        "point": {"neighborhood": F.col("by_point"), "n_located": n, "n_by_zip": F.lit(0), "n_both": F.when(same, n).otherwise(0)},
+        "zip": {"neighborhood": F.col("by_zip"), "n_located": F.lit(0), "n_by_zip": n, "n_both": F.lit(0)},
+    }
+    counts = melt(pairs, [], "way", ways).drop("way")
+    every = zip_lookup.select("neighborhood").union(zip_lookup.sparkSession.createDataFrame([(None,)], "neighborhood string"))
+    none = every.select("neighborhood", *(F.lit(0).alias(c) for c in ("n_located", "n_by_zip", "n_both")))
+    totals = counts.unionByName(none).groupBy("neighborhood").agg(*(F.sum(c).alias(c) for c in ("n_located", "n_by_zip", "n_both")))
+    areas = edge_measures(edges, "neighborhood").select("neighborhood", "area")
+    return totals.join(areas, "neighborhood", "left").withColumn("per_area", ratio(F.col("n_located"), F.col("area"))).drop("area")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -220,6 +272,14 @@ def neighborhood_map_layer_job(spark: SparkSession, root: str) -> DataFrame:
     return neighborhood_map_layer(*_stats_inputs(spark, root))
 
 
+def listing_price_model_job(spark: SparkSession, root: str) -> DataFrame:
+    return listing_price_model(read_table(spark, root, "listings"), read_table(spark, root, "zip_lookup"))
+
+
+def neighborhood_density_points_job(spark: SparkSession, root: str) -> DataFrame:
+    return neighborhood_density_points(*(read_table(spark, root, t) for t in ("listings", "listing_locations", "zones", "zip_lookup")))
+
+
 def ingest_listings_job(spark: SparkSession, root: str) -> DataFrame:
     table, _ = ingest_listings(spark, read_table(spark, root, "listings"), run_dir(spark, "ingest_listings"))
     return table

@@ -77,6 +77,9 @@ CALENDAR = _schema(
     "listing_id bigint, cal_date date, available string, price string, scraped_at timestamp"
 )
 MAP_FILES = _schema("path string, content binary")
+#: Delimited files as delivered, one row each.
+TEXT_FILES = _schema("path string, content string")
+LISTING_LOCATIONS = _schema("listing_id bigint, latitude double, longitude double")
 
 TABLES: dict[str, T.StructType] = {
     "plays": PLAYS,
@@ -90,6 +93,9 @@ TABLES: dict[str, T.StructType] = {
     "listings": LISTINGS,
     "calendar": CALENDAR,
     "map_files": MAP_FILES,
+    "charge_files": TEXT_FILES,
+    "calendar_files": TEXT_FILES,
+    "listing_locations": LISTING_LOCATIONS,
 }
 
 
