@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 CODES = 1 << 18
 #: Below this score the two best languages are too close to call.
 AMBIGUOUS_BELOW = 0.2
+#: Letters, and number signs that have to be told from them.
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -153,7 +154,7 @@ def _margins(model: LanguageModel, texts: list[str]) -> np.ndarray:
 
 def classify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text."""
-    letters = np.array([LETTER.search(t) is not None for t in texts])
+    letters = np.array([any(m[0].isalpha() for m in LETTER.finditer(t)) for t in texts])
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     if len(model.languages) == 1:

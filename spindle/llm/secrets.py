@@ -10,8 +10,10 @@ is and how random it looks.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -28,16 +30,27 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
-STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
+#: Quoted text, perhaps with a prefix as in source code; three quotes and ` may span lines.
+STRING = (
+    r"""(?:\b[rbfuRBFU]{1,2})?(?:\"\"\"(?:[^"\\]|\\[\s\S]|"(?!""))*+\"\"\"|'''(?:[^'\\]|\\[\s\S]|'(?!''))*+'''"""
+    r"""|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`(?:[^`\\]|\\[\s\S])*+`)"""
+)
+OPENING = re.compile(r"""([a-zA-Z]*)(\"{3}|'{3}|["'`])""")
 BRACED = r"\$\{[\w.-]++\}"
-#: name = value, "name": value, name := value, name => value; the value may be a sum.
+#: The type between a name and its value, as in ``name: str = value``.
+TYPE = r"""(?:[ \t]*+:[ \t]*+[A-Za-z_][\w.]*+(?:\[[^\]\n=]*+\])?+(?:[ \t]*\|[ \t]*\w++)*+(?=[ \t]++=[^=>]|=["'`]))?"""
+#: name = value, "name": value, table["name"] = value, name := value, name => value; the value
+#: may be a sum, or be given an anchor by which it is used later.
 PAIR = re.compile(
-    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
-    rf"""((?:{STRING}|(?:{BRACED}|[^\s"',;(){{}}\[\]+])++)(?:[ \t]*+\+[ \t]*+(?:{STRING}|(?:{BRACED}|[\w.$-])++))*+)"""
+    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)(?:["']\]?)?{TYPE}[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+(?:&([\w-]++)[ \t]++)?"""
+    rf"""((?:{STRING}|(?:{BRACED}|[^\s"'`,;(){{}}\[\]+])++)(?:[ \t]*+\+[ \t]*+(?:{STRING}|(?:{BRACED}|[\w.$-])++))*+)"""
 )
-TERM = re.compile(rf"""({STRING})|([^\s"'+]+)""")
-#: A value used in configuration syntax.
+TERM = re.compile(rf"""({STRING})|([^\s"'`+]+)""")
+#: <name>value</name>, perhaps with attributes.
+TAG = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>\s*+([^<>]+?)\s*</")
+#: A value used in configuration syntax, and in a formatted string.
 REFERENCE = re.compile(r"\$(?:\{([\w.-]+)\}|(\w+))")
+FORMATTED = re.compile(r"\{([A-Za-z_]\w*)[^{}]*\}()")
 #: How telling the words of a name are.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -70,8 +83,12 @@ def name_weight(name: str) -> float:
 
 
 def randomness(literal: str) -> float:
-    """0 to 1, by length and by bits of entropy a character."""
-    if len(literal) < 6 or PLACEHOLDER.search(literal) or " " in literal:
+    """0 to 1, by length and by bits of entropy a character. Text with blanks counts only as a
+    passphrase: four or more plain words, none of which speaks of secrets."""
+    if len(literal) < 6 or PLACEHOLDER.search(literal):
+        return 0.0
+    words = literal.split()
+    if len(words) > 1 and (len(words) < 4 or any(len(w) < 3 or not w.isalnum() or not w.islower() or w in SENSITIVE for w in words)):
         return 0.0
     n = len(literal)
     bits = -sum(c / n * log2(c / n) for c in Counter(literal).values())
@@ -97,28 +114,36 @@ def literals(value: list) -> list[tuple[int, int]]:
 
 def literal_spans(text: str) -> list[Span]:
     """String literals that end up under telling names."""
+    found: set[Span] = set()
+    for tag in TAG.finditer(text) if "</" in text else ():
+        if name_weight(tag[1]) * randomness(tag[2]) >= LEAST_SCORE:
+            found.add(("literal", *tag.span(2)))
     if "=" not in text and ":" not in text:
-        return []
-    # Source code uses a constant by its bare name, configuration syntax with a $. Only there
-    # are values without quotes literals whatever their name.
+        return sorted(found, key=lambda s: s[1:])
+    # Source code uses a constant by its bare name, configuration syntax with a $ or, for an
+    # anchor, with a *. Only there are values without quotes literals whatever their name.
     constants: dict[str, list] = {}
     settings: dict[str, list] = {}
-    found: set[Span] = set()
     for pair in PAIR.finditer(text):
         name, parts, setting, is_constant = pair[1], [], [], False
         telling = name_weight(name)
-        for term in TERM.finditer(text, *pair.span(2)):
+        for term in TERM.finditer(text, *pair.span(3)):
             start, end = term.span()
-            if (known := constants.get(term[2])) is not None:
+            known = constants.get(term[2])
+            if known is None and (term[2] or "").startswith("*"):
+                known = settings.get(term[2])
+            if known is not None:
                 parts += [known] * bool(known)
                 setting += [known] * bool(known)
                 continue
-            quote = text[start] if term[1] else ""
-            if quote:
-                start, end, is_constant = start + 1, end - 1, True
+            quote, uses = "", REFERENCE
+            if term[1]:
+                prefix, quote = OPENING.match(text, start).groups()
+                start, end, is_constant = start + len(prefix) + len(quote), end - len(quote), True
+                uses = FORMATTED if "f" in prefix.lower() else REFERENCE
             literal = quote or telling >= 0.9
             pieces, at = [], start
-            for use in REFERENCE.finditer(text, start, end) if quote != "'" else ():
+            for use in uses.finditer(text, start, end) if quote != "'" or uses is FORMATTED else ():
                 known = settings.get(use[1] or use[2])
                 if known is None and (quote or use[2]):
                     continue
@@ -131,6 +156,8 @@ def literal_spans(text: str) -> list[Span]:
                 if literal or isinstance(piece, list):
                     parts.append(piece)
         settings[name] = setting
+        if pair[2]:
+            settings["*" + pair[2]] = setting
         if parts or is_constant:
             constants[name] = parts
         if parts and telling:
@@ -145,7 +172,9 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     already covers is not reported again."""
     text = text or ""
     base = sorted(pattern_spans(text), key=lambda s: (s[1], KINDS.index(s[0])))
-    more = [s for s in literal_spans(text) if not any(a <= s[1] and s[2] <= b for _, a, b in base)]
+    starts = [start for _, start, _ in base]
+    reach = [0, *accumulate((end for _, _, end in base), max)]
+    more = [s for s in literal_spans(text) if reach[bisect_right(starts, s[1])] < s[2]]
     return base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
