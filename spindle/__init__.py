@@ -2,7 +2,7 @@
 
 Subpackages:
 
-* ``sources``   -- explicit table schemas, delimited-text readers and writers, snapshots.
+* ``sources``   -- explicit table schemas, delimited-text readers and writers.
 * ``functions`` -- Column expressions: money parsing, years from text, flags, rates.
 * ``operators`` -- reusable DataFrame -> DataFrame steps: unpivots, career windows,
   fits, histograms, density grids, class breaks, polygon tables, latest-row merges.

@@ -1,173 +1,76 @@
 """Latest version per key from feeds that re-send and re-scrape rows.
 
-Versions of one key are the distinct rows sent for it. The current row is the
-greatest version under an explicit ordering (for scrapes: newest scrape time
-first), so the result does not depend on arrival order, and merging the same rows
-again changes nothing. Both the current row (a maximum) and the number of versions
-(a count) combine map-side, so a key with a huge number of rows is reduced in
-every task before anything is shuffled, and no key's versions are gathered in one
-place.
+Versions of one key are the distinct rows sent for it. The current row is the greatest version
+under an explicit ordering (for scrapes: newest scrape time first), so the result does not
+depend on arrival order. Both the current row (a maximum) and the number of versions (a count)
+combine map-side, so a key with a huge number of rows is reduced in every task before anything
+is shuffled.
+
+Tables that take updates are plain Parquet in partitions, such as months or seasons. An update
+reads and replaces only the partitions that its rows fall in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spindle.sources.snapshots import (
-    BUCKET,
-    bucket_of,
-    buckets_written,
-    commit_merge,
-    new_merge,
-    read_buckets,
-    write_buckets,
-    write_part,
-)
-
 VERSIONS = "n_versions"
 
 
-def _reduce(rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[Column], n: Column) -> DataFrame:
-    """Per key: the values of the greatest row under ``order`` (ties broken by the values)
-    and the aggregate ``n`` as ``n_versions``."""
-    best = F.max(F.struct(*order, F.struct(*[F.col(v) for v in values]).alias("_v"))).alias("_best")
-    reduced = rows.groupBy(*keys).agg(best, n.cast("bigint").alias(VERSIONS))
-    return reduced.select(*keys, *[F.col(f"_best._v.{v}").alias(v) for v in values], VERSIONS)
-
-
 def latest_versions(
     df: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
     order_of: Callable[[DataFrame], Sequence[Column]],
 ) -> DataFrame:
-    """One row per key: the greatest distinct version under ``order_of`` and ``n_versions``.
-
-    Identical rows are collapsed by an aggregation with map-side combining, then the
-    distinct versions are reduced per key, again combining map-side.
-    """
+    """One row per key: the greatest distinct version under ``order_of`` (ties broken by the
+    values) and ``n_versions``."""
     distinct = df.select(*keys, *values).distinct()
-    return _reduce(distinct, keys, values, order_of(distinct), F.count(F.lit(1)))
+    best = F.max(F.struct(*order_of(distinct), F.struct(*values).alias("_v"))).alias("_best")
+    reduced = distinct.groupBy(*keys).agg(best, F.count("*").alias(VERSIONS))
+    return reduced.select(*keys, *[F.col(f"_best._v.{v}").alias(v) for v in values], VERSIONS)
 
 
-def _current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All current rows of the bucketed table (empty when nothing is committed yet)."""
-    rows = read_buckets(spark, table, schema)
-    return rows if rows is not None else spark.createDataFrame([], schema)
+def read_partitioned(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of a partitioned table; none before its first update."""
+    try:
+        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _touched(updates: DataFrame, key: str, buckets: int) -> list[int]:
-    """Buckets the updates fall in: at most ``buckets`` small integers."""
-    return [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]
+def _touched(rows: DataFrame, updates: DataFrame, part: str) -> DataFrame:
+    """The rows in the partitions of the updates; partitions are few, and others are not read."""
+    parts = [r[0] for r in updates.select(part).distinct().collect()]
+    known = F.col(part).isin([p for p in parts if p is not None])
+    return rows.where(known | F.col(part).isNull() if None in parts else known)
 
 
-def merge_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    order_of: Callable[[DataFrame], Sequence[Column]],
-    cluster_by: str,
-    schema: T.StructType,
-    buckets: int = 64,
-) -> DataFrame:
-    """Upsert ``updates`` into the bucketed table ``table`` keyed by ``keys``; return the new state.
-
-    The table has two parts per bucket (hash of ``cluster_by``): ``versions``, an
-    append-only log of every distinct row ever merged, and ``state``, the current row
-    and version count per key. A merge keeps only rows not in the log of the buckets
-    it touches, appends them to the log, folds them into those buckets' state (the
-    greater row wins, counts add) and commits both parts at once. So an older row
-    never replaces a newer one, and merging rows already merged changes nothing:
-    only buckets that received unseen rows have their state rewritten.
-    ``schema`` is the state's schema: ``keys``, ``values`` and ``n_versions``.
-    """
-    touched = _touched(updates, cluster_by, buckets)
-    columns = [*keys, *values]
-    version_schema = T.StructType([schema[c] for c in columns])
-    rows = updates.select(*columns).distinct()
-    seen = read_buckets(spark, table, version_schema, touched, part="versions", appended=True)
-    if seen is not None:
-        rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
-    merge = new_merge(spark, table)
-    written = write_part(merge, "versions", rows.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
-    changed = buckets_written(spark, written)
-    if not changed:
-        commit_merge(spark, merge)
-        return _current(spark, table, schema)
-    fresh = spark.read.schema(version_schema).parquet(written).select(
-        *columns, F.lit(1).cast("bigint").alias(VERSIONS)
-    )
-    current = read_buckets(spark, table, schema, changed)
-    both = fresh if current is None else current.select(*columns, VERSIONS).unionByName(fresh)
-    state = _reduce(both, keys, values, order_of(both), F.sum(VERSIONS))
-    write_part(merge, "state", state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
-    commit_merge(spark, merge)
-    return _current(spark, table, schema)
-
-
-def compact_latest(
-    spark: SparkSession,
-    table: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    cluster_by: str,
-    schema: T.StructType,
-    buckets: int = 64,
-) -> None:
-    """Rewrite a table kept by :func:`merge_latest` as one base merge.
-
-    The base holds every bucket's current state and its whole versions log, so later
-    merges and reads start from it instead of listing and reading every merge before
-    it. Earlier folders are kept; removing them is left to the table's owner.
-    """
-    state = read_buckets(spark, table, schema)
-    if state is None:
-        return
-    columns = [*keys, *values]
-    log = read_buckets(spark, table, T.StructType([schema[c] for c in columns]), part="versions", appended=True)
-    merge = new_merge(spark, table)
-    write_part(merge, "versions", log.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
-    write_part(merge, "state", state.withColumn(BUCKET, bucket_of(cluster_by, buckets)))
-    commit_merge(spark, merge, base=True)
-
-
-def replace_by_key(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    keys: Sequence[str],
-    schema: T.StructType,
-    buckets: int = 64,
-) -> DataFrame:
-    """Upsert rows into the bucketed table ``table``: each key of ``updates`` replaces its old row.
-
-    Meant for updates that carry a key's complete new value (such as the running
-    state of a streaming aggregation), so replaying the same updates is harmless.
-    Only the buckets (hashes of the first key) that the updates touch are rewritten.
-    """
-    first = keys[0]
-    touched = _touched(updates, first, buckets)
-    rows = updates.select(*schema.fieldNames())
-    current = read_buckets(spark, table, schema, touched)
-    if current is not None:
-        rows = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(rows)
-    write_buckets(spark, table, rows.withColumn(BUCKET, bucket_of(first, buckets)))
-    return _current(spark, table, schema)
-
-
-def compact_by_key(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64) -> None:
-    """Rewrite a table kept by :func:`replace_by_key` as one base merge holding every
-    bucket, so later upserts and reads no longer list the merges before it. Earlier
-    folders are kept; removing them is left to the table's owner."""
-    rows = read_buckets(spark, table, schema)
-    if rows is None:
-        return
-    merge = new_merge(spark, table)
-    write_part(merge, "state", rows.withColumn(BUCKET, bucket_of(keys[0], buckets)))
-    commit_merge(spark, merge, base=True)
+def _replace(rows: DataFrame, table: str, part: str) -> None:
+    """Writes whole partitions; Spark puts them in place once all their files are written."""
+    writer = rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(part).parquet(table)
+
+
+def add_versions(updates: DataFrame, table: str, part: str) -> None:
+    """Adds the rows of ``updates`` that the table does not have yet; rows sent again change
+    nothing. ``part`` names the column that parts the table."""
+    stored = read_partitioned(updates.sparkSession, table, updates.schema)
+    _replace(_touched(stored, updates, part).union(updates).distinct(), table, part)
+
+
+def replace_by_key(updates: DataFrame, table: str, keys: Sequence[str], part: str) -> None:
+    """Puts each row of ``updates`` in the place of the one with its ``keys``.
+
+    Meant for updates that carry a key's complete new value, such as the running state of a
+    streaming aggregation, so replaying them is harmless. ``part`` is one of the keys."""
+    stored = read_partitioned(updates.sparkSession, table, updates.schema)
+    kept = _touched(stored, updates, part).join(updates.select(*keys), list(keys), "left_anti").select(*updates.columns)
+    _replace(kept.union(updates), table, part)

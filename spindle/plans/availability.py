@@ -10,17 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spindle.functions import money_amount, power_transform, ratio
 from spindle.operators.density import density_at_points, density_grid
 from spindle.operators.fit import fitted_values, linear_fit
-from spindle.operators.latest import compact_latest, latest_versions, merge_latest
+from spindle.operators.latest import add_versions, latest_versions, read_partitioned
 from spindle.operators.ordering import first_rows
 from spindle.operators.reshape import check_counts, melt
 from spindle.plans.rentals import listing_neighborhoods
 from spindle.sources.delivered import load_records
-from spindle.sources.schemas import CALENDAR
+from spindle.sources.schemas import CALENDAR, with_fields
 from spindle.sources.tables import read_table
 from spindle.workspace import run_dir
 
@@ -34,11 +33,6 @@ SCORE_POWER = 8.0
 GRID_SIZE = 128
 SPARSE_POINTS = 100
 
-#: Stored calendar state: the current row per (listing, day) and its number of distinct versions.
-CALENDAR_STATE = T.StructType(
-    [CALENDAR[c] for c in (*CALENDAR_KEYS, *CALENDAR_VALUES)] + [T.StructField("n_versions", T.LongType())]
-)
-
 
 def scrape_order(_: DataFrame) -> list[Column]:
     """Which version of a (listing, day) is current: a known scrape time beats none, then
@@ -56,21 +50,20 @@ def calendar_latest(calendar: DataFrame) -> DataFrame:
     return latest_versions(calendar, CALENDAR_KEYS, CALENDAR_VALUES, scrape_order)
 
 
-def merge_calendar(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
-    """Upsert calendar rows into the bucketed table ``table``; returns the new current rows.
+def merge_calendar(updates: DataFrame, table: str) -> None:
+    """Add calendar rows to the table of all versions, parted by month.
 
-    An older scrape never replaces a newer one, merging the same rows again leaves
-    the table as it was, and only the listing buckets the rows touch are rewritten.
+    The current rows are worked out when the table is read, so an older scrape never replaces a
+    newer one, and merging the same rows again changes nothing. Only the months that the rows
+    fall in are rewritten.
     """
-    return merge_latest(
-        spark, updates, table, CALENDAR_KEYS, CALENDAR_VALUES, scrape_order, "listing_id", CALENDAR_STATE
-    )
+    rows = updates.select(*CALENDAR_KEYS, *CALENDAR_VALUES, F.date_format("cal_date", "yyyy-MM").alias("month"))
+    add_versions(rows, table, "month")
 
 
-def compact_calendar(spark: SparkSession, table: str) -> None:
-    """Rewrite the calendar table written by :func:`merge_calendar` as one base merge, so
-    that later merges no longer list or read the merges before it."""
-    compact_latest(spark, table, CALENDAR_KEYS, CALENDAR_VALUES, "listing_id", CALENDAR_STATE)
+def current_calendar(spark: SparkSession, table: str) -> DataFrame:
+    """The current row per listing and day of a table kept by :func:`merge_calendar`."""
+    return calendar_latest(read_partitioned(spark, table, with_fields(CALENDAR, "month string")))
 
 
 CALENDAR_CHECKS = ("rows", "repeated_rows", "keys", "keys_with_versions", "never_available", "unknown_listing")
@@ -239,7 +232,9 @@ def _fit_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
 
 
 def calendar_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_calendar(spark, read_table(spark, root, "calendar"), run_dir(spark, "calendar_latest"))
+    table = run_dir(spark, "calendar_latest")
+    merge_calendar(read_table(spark, root, "calendar"), table)
+    return current_calendar(spark, table)
 
 
 def calendar_quality_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,2 +1,2 @@
 """Reading and writing: explicit table schemas, Parquet tables of a data folder,
-delimited text, binary polygon layers, and tables replaced by snapshots."""
+delimited text, and binary polygon layers."""

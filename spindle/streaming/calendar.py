@@ -1,17 +1,16 @@
 """Current calendar state kept up to date while scrape files arrive.
 
-Each micro-batch is merged into the bucketed keyed table with the same rule as the
-batch job: the newest scrape wins whatever order rows arrive in, nothing is dropped
-for lateness, and a replayed batch leaves the table unchanged.
+Each micro-batch is merged into a table of all versions, from which the current rows are taken
+by the same rule as in the batch job: the newest scrape wins whatever order rows arrive in,
+nothing is dropped for lateness, and a replayed batch leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans.availability import CALENDAR_KEYS, CALENDAR_STATE, CALENDAR_VALUES, merge_calendar
+from spindle.plans.availability import CALENDAR_KEYS, CALENDAR_VALUES, current_calendar, merge_calendar
 from spindle.sources.schemas import CALENDAR
-from spindle.sources.snapshots import read_buckets
 
 
 def run_calendar_stream(
@@ -24,7 +23,7 @@ def run_calendar_stream(
     stream = reader.parquet(source)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_calendar(batch.sparkSession, batch, table)
+        merge_calendar(batch, table)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -33,7 +32,4 @@ def run_calendar_stream(
         .start()
     )
     query.awaitTermination()
-    state = read_buckets(spark, table, CALENDAR_STATE)
-    if state is None:
-        state = spark.createDataFrame([], CALENDAR_STATE)
-    return state.select(*CALENDAR_KEYS, *CALENDAR_VALUES)
+    return current_calendar(spark, table).select(*CALENDAR_KEYS, *CALENDAR_VALUES)

@@ -4,7 +4,7 @@ The streaming aggregation keeps, per (pitcher, season), only sums, counts and
 role-presence flags in Spark's state store, which is checkpointed. Each
 micro-batch emits the updated keys with their complete state (update mode); the
 run-credit rule, names and rates are applied to those rows, which then replace
-their keys in the result table. Because the rule is applied to the full state, it
+their keys in the result table, which is parted by season. Because the rule is applied to the full state, it
 holds however a pitcher's role rows are split over batches, and no watermark drops
 late rows.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spindle.operators.latest import compact_by_key, replace_by_key
+from spindle.operators.latest import read_partitioned, replace_by_key
 from spindle.plans.pitching import (
     SEASON_COLUMNS,
     credit_runs,
@@ -23,7 +23,6 @@ from spindle.plans.pitching import (
     with_player_names,
 )
 from spindle.sources.schemas import PLAYS
-from spindle.sources.snapshots import read_buckets
 
 RESULT = T.StructType.fromJson(
     {
@@ -64,7 +63,7 @@ def run_pitcher_season_stream(
         batch.persist()
         try:
             seasons = with_player_names(credit_runs(batch, all_roles), players)
-            replace_by_key(batch.sparkSession, seasons, table, ["pitcher_id", "year"], RESULT)
+            replace_by_key(seasons.select(*SEASON_COLUMNS), table, ["pitcher_id", "year"], "year")
         finally:
             batch.unpersist()
 
@@ -76,11 +75,4 @@ def run_pitcher_season_stream(
         .start()
     )
     query.awaitTermination()
-    current = read_buckets(spark, table, RESULT)
-    return current if current is not None else spark.createDataFrame([], RESULT)
-
-
-def compact_pitcher_seasons(spark: SparkSession, table: str) -> None:
-    """Rewrite the result table as one base merge, so later batches no longer list the
-    merges before it."""
-    compact_by_key(spark, table, ["pitcher_id", "year"], RESULT)
+    return read_partitioned(spark, table, RESULT)

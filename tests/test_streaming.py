@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from spindle.plans import availability, pitching
+from spindle.sources.schemas import CALENDAR
 from spindle.sources.tables import read_table
 from spindle.streaming.calendar import run_calendar_stream
 from spindle.streaming.pitcher_seasons import run_pitcher_season_stream
@@ -56,29 +59,6 @@ def test_pitcher_season_stream_matches_batch_after_restart(spark, scratch):
     assert rows_of_spark(again) == rows_of_spark(expected)
 
 
-def test_pitcher_season_stream_goes_on_from_a_compacted_table(spark, scratch):
-    from spindle.sources.snapshots import read_buckets
-    from spindle.streaming.pitcher_seasons import RESULT, compact_pitcher_seasons
-
-    root = data_root("sf0.001")
-    plays = read_table(spark, root, "plays")
-    players = read_table(spark, root, "players")
-    paths = _split(plays, os.path.join(scratch, "parts"), 4, seed=5)
-    incoming = os.path.join(scratch, "incoming")
-    os.makedirs(incoming)
-    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-
-    _stage(paths, incoming, 2)
-    run_pitcher_season_stream(spark, incoming, players, table, ckpt, max_files_per_trigger=1)
-    before = sorted(d for d in os.listdir(table) if d.startswith("merge="))
-    compact_pitcher_seasons(spark, table)
-    _stage(paths, incoming, 4)
-    result = run_pitcher_season_stream(spark, incoming, players, table, ckpt, max_files_per_trigger=1)
-    assert rows_of_spark(result) == rows_of_spark(pitching.pitcher_seasons(plays, players))
-    for f in read_buckets(spark, table, RESULT).inputFiles():
-        assert not any(f"/{m}/" in f for m in before)
-
-
 def test_calendar_stream_matches_batch_with_late_rows(spark, scratch):
     root = data_root("sf0.001")
     calendar = read_table(spark, root, "calendar")
@@ -96,144 +76,47 @@ def test_calendar_stream_matches_batch_with_late_rows(spark, scratch):
     assert rows_of_spark(result) == rows_of_spark(expected)
 
 
-def test_calendar_merge_is_idempotent_and_keeps_newest(spark, scratch):
-    root = data_root("sf0.001")
-    calendar = read_table(spark, root, "calendar")
-    table = os.path.join(scratch, "table")
-    newest_first = calendar.orderBy(F.col("scraped_at").desc())
-    first = availability.merge_calendar(spark, newest_first, table)
-    second = availability.merge_calendar(spark, calendar, table)
-    assert rows_of_spark(first) == rows_of_spark(second)
-    assert rows_of_spark(second) == rows_of_spark(availability.calendar_latest(calendar))
-
-
-def test_snapshot_writer_skips_an_abandoned_attempt(spark, scratch):
-    from spindle.sources.snapshots import committed_snapshots, read_current, write_next
-
-    table = os.path.join(scratch, "t")
-    write_next(spark, table, spark.range(3))
-    os.makedirs(os.path.join(table, "snapshot=2"))  # an attempt that died before committing
-    path = write_next(spark, table, spark.range(5))
-    assert path.endswith("snapshot=3")
-    assert committed_snapshots(spark, table) == [1, 3]
-    assert read_current(spark, table, spark.range(1).schema).count() == 5
-    assert os.path.isdir(os.path.join(table, "snapshot=2"))
+def merged(spark, table, *batches):
+    for batch in batches:
+        availability.merge_calendar(batch, table)
+    return rows_of_spark(availability.current_calendar(spark, table))
 
 
-def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
-    import datetime as dt
+def files(table):
+    return {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
 
-    from spindle.sources.schemas import CALENDAR
 
-    root = data_root("sf0.001")
-    calendar = read_table(spark, root, "calendar")
+def test_calendar_merge_keeps_the_newest_and_rewrites_only_touched_months(spark, scratch):
+    calendar = read_table(spark, data_root("sf0.001"), "calendar")
     table = os.path.join(scratch, "table")
-    availability.merge_calendar(spark, calendar, table)
+    expected = rows_of_spark(availability.calendar_latest(calendar))
+    assert merged(spark, table, calendar.orderBy(F.col("scraped_at").desc())) == expected
+    assert merged(spark, table, calendar, calendar.limit(500)) == expected
+    before = files(table)
     one = calendar.select("listing_id").first()[0]
     # a later re-scrape of one day of one listing
-    late = spark.createDataFrame([(one, dt.date(2016, 1, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
-    state = availability.merge_calendar(spark, late, table)
-    merges = sorted(d for d in os.listdir(table) if d.startswith("merge="))
-    assert merges == ["merge=1", "merge=2"]
-    for part in ("state", "versions"):
-        folder = os.path.join(table, "merge=2", part)
-        assert len([d for d in os.listdir(folder) if d.startswith("bucket=")]) == 1
-    expected = availability.calendar_latest(calendar.unionByName(late))
-    assert rows_of_spark(state) == rows_of_spark(expected)
-
-
-def test_merging_rows_again_changes_nothing_and_adds_no_versions(spark, scratch):
-    root = data_root("sf0.001")
-    calendar = read_table(spark, root, "calendar")
-    table = os.path.join(scratch, "table")
-    first = rows_of_spark(availability.merge_calendar(spark, calendar, table))
-    again = rows_of_spark(availability.merge_calendar(spark, calendar.limit(500), table))
-    assert again == first
-    log = os.path.join(table, "merge=2", "versions")
-    assert not [d for d in os.listdir(log) if d.startswith("bucket=")]
-    assert first == rows_of_spark(availability.calendar_latest(calendar))
-
-
-def test_a_merge_without_its_commit_marker_is_ignored(spark, scratch):
-    import datetime as dt
-
-    from spindle.sources.schemas import CALENDAR
-    from spindle.sources.snapshots import COMMITTED
-
-    root = data_root("sf0.001")
-    calendar = read_table(spark, root, "calendar")
-    table = os.path.join(scratch, "table")
-    availability.merge_calendar(spark, calendar, table)
-    one = calendar.select("listing_id").first()[0]
-    late = spark.createDataFrame([(one, dt.date(2016, 1, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
-    availability.merge_calendar(spark, late, table)
-    # the second merge as if its job died after writing both parts
-    os.remove(os.path.join(table, "merge=2", COMMITTED))
-    state = availability.merge_calendar(spark, late, table)
-    assert sorted(d for d in os.listdir(table) if d.startswith("merge=")) == ["merge=1", "merge=2", "merge=3"]
-    expected = availability.calendar_latest(calendar.unionByName(late))
-    assert rows_of_spark(state) == rows_of_spark(expected)
+    late = spark.createDataFrame([(one, dt.date(2016, 2, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
+    assert merged(spark, table, late) == rows_of_spark(availability.calendar_latest(calendar.unionByName(late)))
+    assert {f.split("month=")[1][:7] for f in before ^ files(table)} == {"2016-02"}
 
 
 def test_merges_in_any_order_and_batching_give_the_one_shot_result(spark, scratch):
-    import datetime as dt
-    import random
-
-    from spindle.sources.schemas import CALENDAR
-
     t0 = dt.datetime(2016, 1, 4, 3, 0, 0)
-    days = [dt.date(2016, 1, 5), dt.date(2016, 1, 6)]
     rows = []
     for listing in (1, 2, 3):
-        for day in days:
+        for day in (dt.date(2016, 1, 5), dt.date(2016, 2, 6), None):
             for k, (avail, price) in enumerate([("f", None), ("t", "$50.00"), ("t", "$40.00"), ("f", "$9.00")]):
                 at = None if (listing + k) % 4 == 0 else t0 + dt.timedelta(hours=k % 3)
                 rows.append((listing, day, avail, price, at))
     rows += rows[:7]  # copies of rows, some of which will land in other batches
     expected = rows_of_spark(availability.calendar_latest(spark.createDataFrame(rows, CALENDAR)))
-    for seed in (1, 2):
-        rng = random.Random(seed)
-        shuffled = rows[:]
-        rng.shuffle(shuffled)
-        batches = [shuffled[i::3] for i in range(3)] + [rng.sample(rows, 10)]  # the last batch repeats rows
-        table = os.path.join(scratch, f"table{seed}")
-        for batch in batches:
-            state = availability.merge_calendar(spark, spark.createDataFrame(batch, CALENDAR), table)
-        assert rows_of_spark(state) == expected
+    rng = random.Random(1)
+    shuffled = rng.sample(rows, len(rows))
+    batches = [shuffled[i::3] for i in range(3)] + [rng.sample(rows, 10)]  # the last batch repeats rows
+    assert merged(spark, os.path.join(scratch, "table"), *(spark.createDataFrame(b, CALENDAR) for b in batches)) == expected
 
 
 def test_merging_no_rows_into_a_new_table_gives_an_empty_state(spark, scratch):
-    from spindle.sources.schemas import CALENDAR
-
-    state = availability.merge_calendar(spark, spark.createDataFrame([], CALENDAR), os.path.join(scratch, "t"))
-    assert state.columns == ["listing_id", "cal_date", "available", "price", "scraped_at", "n_versions"]
-    assert state.count() == 0
-
-
-def test_after_a_compaction_merges_read_only_from_the_base_on(spark, scratch):
-    import datetime as dt
-
-    from pyspark.sql import types as T
-
-    from spindle.sources.schemas import CALENDAR
-    from spindle.sources.snapshots import read_buckets
-
-    root = data_root("sf0.001")
-    calendar = read_table(spark, root, "calendar")
-    table = os.path.join(scratch, "table")
-    halves = calendar.randomSplit([0.5, 0.5], seed=7)
-    for half in halves:
-        availability.merge_calendar(spark, half, table)
-    availability.compact_calendar(spark, table)
-    one = calendar.select("listing_id").first()[0]
-    late = spark.createDataFrame([(one, dt.date(2016, 1, 5), "t", "$1.00", dt.datetime(2017, 1, 1))], CALENDAR)
-    # rows merged before the compaction come again with one new row
-    state = availability.merge_calendar(spark, halves[0].unionByName(late), table)
-    expected = availability.calendar_latest(calendar.unionByName(late))
-    assert rows_of_spark(state) == rows_of_spark(expected)
-    # the merges before the base (1 and 2) are no longer read
-    state_files = read_buckets(spark, table, availability.CALENDAR_STATE).inputFiles()
-    log_schema = T.StructType(availability.CALENDAR_STATE.fields[:5])
-    log_files = read_buckets(spark, table, log_schema, part="versions", appended=True).inputFiles()
-    for f in [*state_files, *log_files]:
-        assert "/merge=1/" not in f and "/merge=2/" not in f
+    table = os.path.join(scratch, "t")
+    assert merged(spark, table, spark.createDataFrame([], CALENDAR)) == []
+    assert availability.current_calendar(spark, table).columns == ["listing_id", "cal_date", "available", "price", "scraped_at", "n_versions"]
