@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spindle.functions import money_amount, money_first_dollar, ratio
 from spindle.operators.histogram import histogram
 from spindle.operators.reshape import check_counts
-from spindle.sources.tables import read_table
+from spindle.sources.tables import read_table, write_counts
 from spindle.workspace import run_dir
 
 MONEY_COLUMNS = {
@@ -64,7 +64,8 @@ def _unreadable(src: str):
 
 
 def ingest_charges(spark: SparkSession, source: DataFrame, target: str) -> tuple[DataFrame, dict]:
-    """Write the cleaned charge table to ``target``; also return per-column unreadable counts.
+    """Write the cleaned charge table to ``target``; also return per-column unreadable counts,
+    which are written beside it as ``<target>-unreadable``.
 
     The counts are taken by an observation on the same pass that writes the table,
     so the file is read once.
@@ -74,6 +75,7 @@ def ingest_charges(spark: SparkSession, source: DataFrame, target: str) -> tuple
         seen, *[F.count_if(_unreadable(src)).alias(dst) for src, dst in MONEY_COLUMNS.items()]
     )
     clean_charges(observed).write.mode("overwrite").parquet(target)
+    write_counts(spark, seen.get, f"{target}-unreadable")
     return spark.read.parquet(target), dict(seen.get)
 
 

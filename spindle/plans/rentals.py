@@ -21,7 +21,7 @@ from spindle.operators.location import locate
 from spindle.operators.reshape import melt
 from spindle.sources.delimited import read_delimited
 from spindle.sources.schemas import LISTINGS
-from spindle.sources.tables import read_table
+from spindle.sources.tables import read_table, write_counts
 from spindle.workspace import run_dir
 
 #: City zones: codes in this inclusive range, plus the extra codes, minus the excluded one.
@@ -65,7 +65,8 @@ def listing_price(listings: DataFrame) -> DataFrame:
 
 
 def ingest_listings(spark: SparkSession, source: DataFrame, target: str) -> tuple[DataFrame, int]:
-    """Write the listing table with ``price_usd``; also return how many prices were unreadable.
+    """Write the listing table with ``price_usd``; also return how many prices were unreadable,
+    which is written beside it as ``<target>-unreadable``.
 
     Text columns pass through as read. The unreadable count is observed on the
     writing pass itself.
@@ -76,6 +77,7 @@ def ingest_listings(spark: SparkSession, source: DataFrame, target: str) -> tupl
     cols = [c for c in LISTINGS.fieldNames()]
     out = listing_price(observed).select(*cols[:7], "price_usd", *cols[7:])
     out.write.mode("overwrite").parquet(target)
+    write_counts(spark, {"price": seen.get["unreadable"]}, f"{target}-unreadable")
     return spark.read.parquet(target), int(seen.get["unreadable"])
 
 

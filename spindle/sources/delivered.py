@@ -13,6 +13,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.sources.tables import write_counts
+
 #: Records handed to Spark at a time.
 BATCH = 20_000
 
@@ -92,8 +94,7 @@ def load_records(
         F.when(left_out, F.col("path")).alias("path"), "missing", *[v.alias(k) for k, v in values.items()], left_out.alias("set_aside")
     )
     typed.write.partitionBy("set_aside").parquet(f"{target}/rows")
-    counts = [(name, int(n)) for name, n in seen.get.items()]
-    spark.createDataFrame(counts, "value string, n bigint").coalesce(1).write.parquet(f"{target}/unreadable")
+    write_counts(spark, seen.get, f"{target}/unreadable")
     rows = spark.read.schema(typed.schema).parquet(f"{target}/rows")
     return rows.where("not set_aside").select(*values)
 

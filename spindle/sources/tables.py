@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.sources.schemas import TABLES
@@ -19,3 +21,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     at the scan instead of silently changing downstream arithmetic.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+
+
+def write_counts(spark: SparkSession, counts: Mapping[str, int], target: str) -> None:
+    """Write how many values of each column could not be read, as ``value`` and ``n``."""
+    rows = [(name, int(n)) for name, n in counts.items()]
+    spark.createDataFrame(rows, "value string, n bigint").coalesce(1).write.mode("overwrite").parquet(target)
