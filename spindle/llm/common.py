@@ -16,6 +16,8 @@ from spindle.workspace import run_dir
 
 #: Words end at these characters only; other Unicode spaces belong to words.
 WORD_BREAKS = "[ \\t-\\r]+"
+#: Spark's setting to drop a query's shuffle files when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,11 +34,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Cuts the lineage, survives lost executors, and gives Spark the table's true size, so
-    that it broadcasts the table only if it is small.
+    that it broadcasts the table only if it is small. Once the table is written, Spark drops
+    the shuffle files that led to it, so that steps do not pile up on the executors' disks.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def widened(df: DataFrame, **columns: str) -> StructType:

@@ -108,7 +108,7 @@ def _bucket_column(count: Column) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in runs(batches):
+    for run in runs(batches, limit=1 << 24):
         hashes, places, _ = tokens(run["text"])
         yield pa.record_batch([pa.array(hashes), pa.array(np.bincount(places))], ["word", "n"])
 
@@ -155,8 +155,9 @@ def _rare_pairs(shared):
             previous = np.roll(places, 1)
             at = np.flatnonzero((number[places] < 0) | (number[previous] < 0))
             text = np.repeat(np.arange(len(sizes)), sizes)[at]
-            chosen, times = np.unique(np.stack([text, previous[at], places[at]]), axis=1, return_counts=True)
-            text, before, word = chosen
+            codes, times = np.unique((text * len(hashes) + previous[at]) * len(hashes) + places[at], return_counts=True)
+            rest, word = np.divmod(codes, len(hashes))
+            text, before = np.divmod(rest, len(hashes))
             counts = (pa.array(m.counts_of(number[x]), mask=number[x] < 0) for x in (before, word))
             yield pa.record_batch(
                 [run["doc_id"].take(pa.array(text)), run["digest"].take(pa.array(text)), pa.array(hashes[before]), pa.array(hashes[word]), *counts, pa.array(times)],
@@ -332,14 +333,16 @@ def score_texts(documents: DataFrame, counts: DataFrame, pair_counts: DataFrame,
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = _texts(documents)
-    parts = (
-        texts.mapInArrow(_score_shared(shared), SUMS_DDL + ", pair long, times long")
-        .join(pair_counts, "pair", "left")
-        .mapInArrow(_score_joined(shared), SUMS_DDL)
-    )
+
+    def summed(parts: DataFrame, name: str) -> DataFrame:
+        return stored(parts.groupBy("doc_id", "digest").agg(*(F.sum(c).alias(c) for c in SUMS)), name)
+
+    pieces = texts.mapInArrow(_score_shared(shared), SUMS_DDL + ", pair long, times long")
+    parts = summed(pieces.join(pair_counts, "pair", "left").mapInArrow(_score_joined(shared), SUMS_DDL), "shared-pair-scores")
     if not model.complete:
         rare = with_rare_counts(texts.mapInArrow(_rare_pairs(shared), RARE), counts)
-        parts = parts.unionByName(rare.join(rare_counts, ["before", "word"], "left").mapInArrow(_score_rare(shared), SUMS_DDL))
+        rare = rare.join(rare_counts, ["before", "word"], "left").mapInArrow(_score_rare(shared), SUMS_DDL)
+        parts = parts.unionByName(summed(rare, "rare-pair-scores"))
     copies = F.sum("copies")
     return (
         parts.groupBy("doc_id", "digest")
