@@ -8,7 +8,7 @@ copies holding a large share of the feed is reduced in every task before it move
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions import money_amount, power_transform, ratio
@@ -227,6 +227,37 @@ def availability_sparse_points(
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def booking_pace(calendar: DataFrame) -> DataFrame:
+    """How fast free nights are booked, and taken ones come free again, by weeks ahead.
+
+    Each pair of scrapes of one night that follow each other is a step, filed under the full
+    weeks from the later scrape to the night. A rate is the number of changes over the days
+    that the steps span, null without any. Scrapes after the night, or without a time, say nothing.
+    """
+    free = F.coalesce(F.col("available") == AVAILABLE, F.lit(False))
+    scrapes = calendar.where("scraped_at IS NOT NULL").groupBy(*CALENDAR_KEYS, "scraped_at").agg(F.max(free).alias("free"))
+    night = Window.partitionBy(*CALENDAR_KEYS).orderBy("scraped_at")
+    at = F.unix_micros(F.col("scraped_at").cast("timestamp"))
+    steps = (
+        scrapes.withColumns({"was_free": F.lag("free").over(night), "days": (at - F.lag(at).over(night)) / 86_400e6})
+        .withColumn("ahead", F.datediff("cal_date", F.to_date("scraped_at")))
+        .where("was_free IS NOT NULL AND ahead >= 0")
+    )
+    was, now = F.col("was_free"), F.col("free")
+    days_free, days_taken = (F.sum(F.when(c, F.col("days")).otherwise(0.0)) for c in (was, ~was))
+    booked, released = F.count_if(was & ~now), F.count_if(~was & now)
+    return steps.groupBy(F.floor(F.col("ahead") / 7).cast("int").alias("lead_weeks")).agg(
+        F.count_if(was).alias("n_free"),
+        days_free.alias("free_days"),
+        booked.alias("n_booked"),
+        ratio(booked, days_free).alias("booked_per_day"),
+        F.count_if(~was).alias("n_taken"),
+        days_taken.alias("taken_days"),
+        released.alias("n_released"),
+        ratio(released, days_taken).alias("released_per_day"),
+    )
+
+
 def _fit_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(read_table(spark, root, t) for t in ("listings", "zip_lookup", "calendar"))
 
@@ -245,6 +276,10 @@ def neighborhood_price_season_job(spark: SparkSession, root: str) -> DataFrame:
     return neighborhood_price_season(*(read_table(spark, root, t) for t in ("calendar", "listings", "zip_lookup")))
 
 
+def booking_pace_job(spark: SparkSession, root: str) -> DataFrame:
+    return booking_pace(read_table(spark, root, "calendar"))
+
+
 def ingest_calendar_files_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_calendar_files(read_table(spark, root, "calendar_files"), run_dir(spark, "ingest_calendar_files"))
 

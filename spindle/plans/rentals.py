@@ -234,6 +234,31 @@ def neighborhood_density_points(listings: DataFrame, locations: DataFrame, zones
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def host_concentration(listings: DataFrame, zip_lookup: DataFrame) -> DataFrame:
+    """How much of each neighborhood's supply lies with few hosts.
+
+    Per neighborhood: listings, hosts, listings of hosts who let two or more homes anywhere
+    (``n_multi``), the host with most listings there (ties to the smaller id) with their share,
+    and the sum of all hosts' squared shares. Repeated listing rows count once. Listings are
+    added up per host and zip before anything is joined, so a large host is no hot key.
+    """
+    homes = listings.groupBy("id").agg(F.max_by(F.struct("host_id", "zipcode"), F.struct("host_id", "zipcode")).alias("home"))
+    per_zip = homes.groupBy("home.host_id", "home.zipcode").agg(F.count(F.lit(1)).alias("n"))
+    several = per_zip.groupBy("host_id").agg((F.sum("n") > 1).alias("several"))
+    lookup = zip_lookup.select(F.col("zip5").alias("zipcode"), "neighborhood")
+    per_host = per_zip.join(lookup, "zipcode").groupBy("neighborhood", "host_id").agg(F.sum("n").alias("n")).join(several, "host_id")
+    total = F.sum("n")
+    top = F.max(F.struct("n", (-F.col("host_id")).alias("host")))
+    return per_host.groupBy("neighborhood").agg(
+        total.alias("n_listings"),
+        F.count(F.lit(1)).alias("n_hosts"),
+        F.sum(F.when(F.col("several"), F.col("n")).otherwise(0)).alias("n_multi"),
+        (-top["host"]).cast("bigint").alias("top_host_id"),
+        (top["n"] / total).alias("top_share"),
+        (F.sum(F.col("n") * F.col("n")) / (total * total)).alias("concentration"),
+    )
+
+
 def _stats_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return tuple(read_table(spark, root, t) for t in ("listings", "zip_lookup", "zones", "neighborhood_labels"))
 
@@ -282,6 +307,10 @@ def neighborhood_density_points_job(spark: SparkSession, root: str) -> DataFrame
     return neighborhood_density_points(*(read_table(spark, root, t) for t in ("listings", "listing_locations", "zones", "zip_lookup")))
 
 
+def host_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    return host_concentration(read_table(spark, root, "listings"), read_table(spark, root, "zip_lookup"))
+
+
 def ingest_listings_job(spark: SparkSession, root: str) -> DataFrame:
     table, _ = ingest_listings(spark, read_table(spark, root, "listings"), run_dir(spark, "ingest_listings"))
     return table

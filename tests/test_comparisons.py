@@ -29,6 +29,25 @@ def test_case_mix(spark):
     assert found == {1: (20, 1, 200, 400, 0.5), 2: (10, 1, 400, 200, 2), 3: (5, 1, 5000, 5000, 1)}
 
 
+def test_host_concentration(spark):
+    """Host 1 has three homes in a (one given twice), host 2 one there and one outside."""
+    homes = [(1, 1, "10"), (1, 1, "10"), (2, 1, "10"), (3, 1, "11"), (4, 2, "10"), (5, 2, "99"), (6, 4, "12"), (7, 3, "12"), (8, 3, None)]
+    table = rows_with(spark, LISTINGS, [dict(zip(("id", "host_id", "zipcode"), r)) for r in homes])
+    lookup = spark.createDataFrame([("10", "a"), ("11", "a"), ("12", "b")], "zip5 string, neighborhood string")
+    found = {r.neighborhood: tuple(r)[1:] for r in rentals.host_concentration(table, lookup).collect()}
+    assert found == {"a": (4, 2, 4, 1, 0.75, 0.625), "b": (2, 2, 1, 3, 0.5, 0.5)}
+
+
+def test_booking_pace(spark):
+    """One night scraped four times (once after it), another once, and a row given twice."""
+    night = dt.date(2020, 1, 20)
+    scrapes = [(1, "t"), (1, "t"), (3, "f"), (15, "t"), (21, "f")]
+    rows = [(1, night, a, None, dt.datetime(2020, 1, day, 12)) for day, a in scrapes] + [(2, night, "t", None, dt.datetime(2020, 1, 2))]
+    table = spark.createDataFrame(rows, "listing_id long, cal_date date, available string, price string, scraped_at timestamp")
+    found = {r.lead_weeks: tuple(r)[1:] for r in availability.booking_pace(table).collect()}
+    assert found == {2: (1, 2.0, 1, 0.5, 0, 0.0, 0, None), 0: (0, 0.0, 0, None, 1, 12.0, 1, 1 / 12)}
+
+
 def test_recovery(spark):
     """Years 2000 to 2002; the last year has no next season yet, whatever its labels."""
     down, normal = pitching.DOWN, pitching.NORMAL
