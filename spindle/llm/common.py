@@ -39,6 +39,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, with the rows dealt by ``key``, so that a join on it moves only its
+    other side."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    table = f"{name}_{path.rpartition('/')[2]}".replace("-", "_")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(parts, key).saveAsTable(table, path=path)
+    dealt = spark.table(table)
+    # Only the name goes; the files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return dealt
+
+
 def widened(df: DataFrame, **columns: str) -> StructType:
     """The schema of ``df`` with further columns, given as name=type."""
     return StructType([*df.schema.fields, *(StructField(k, DataType.fromDDL(v)) for k, v in columns.items())])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from spindle.llm.common import fold, read_table, runs, stored
+from spindle.llm.common import fold, read_table, runs, stored, stored_by
 
 #: Most words, and most pairs, that are sent to every task.
 SHARED = 1 << 21
@@ -236,7 +236,7 @@ def train(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, WordMo
     model = WordModel(total, distinct, words["word"].to_numpy(), words["n"].to_numpy(), none, none, np.zeros((BUCKETS, 3)))
     shared = context.broadcast(model)
 
-    pair_counts = stored(texts.mapInArrow(_count_pairs(shared), "pair long, n long").groupBy("pair").agg(total_n), "pair-counts")
+    pair_counts = stored_by(texts.mapInArrow(_count_pairs(shared), "pair long, n long").groupBy("pair").agg(total_n), "pair-counts", "pair")
     every = pair_counts.mapInArrow(_with_both_counts(shared), "n long, n_before long, n_word long")
     rare = documents.sparkSession.createDataFrame([], RARE)
     if not model.complete:
