@@ -150,6 +150,71 @@ def category_fit(df: DataFrame, y: str, numbers: Sequence[str], categories: Sequ
     return df.withColumn(name, fitted).drop(*added)
 
 
+def chances(df: DataFrame, by: str, y: str, numbers: Sequence[str], turns: int = 100) -> DataFrame:
+    """Add ``chance``, the probability that ``y`` is 1, from a logistic fit on ``numbers`` per
+    group of ``by``.
+
+    Rows with ``y`` 0 or 1 are learned from; those with null are only judged. Numbers are
+    standardized over the learned rows, and half the squares of their effects are added to the
+    log loss. A group whose ``y`` are all equal has that value as its chance, one without any
+    is left out. ``df`` is read once a turn, for a few sums per group, so it should be stored;
+    groups are a handful.
+    """
+    known = df.where(F.col(y).isNotNull())
+    moments = [f(c).alias(f"{kind}_{c}") for c in numbers for kind, f in (("mean", F.avg), ("spread", F.stddev_pop))]
+    groups = {r[by]: r for r in known.groupBy(by).agg(F.avg(y).alias("share"), *moments).collect()}
+
+    def per_group(values: dict) -> Column:
+        return reduce(lambda c, item: c.when(F.col(by) == item[0], F.lit(float(item[1]))), values.items(), F.when(F.lit(False), 0.0))
+
+    def scaled(c: str) -> Column:
+        mean, spread = (per_group({g: r[f"{kind}_{c}"] for g, r in groups.items()}) for kind in ("mean", "spread"))
+        return F.when(spread > 0, (F.col(c) - mean) / spread).otherwise(0.0)
+
+    x = [F.lit(1.0), *(F.col(f"_x{i}") for i in range(len(numbers)))]
+    df = df.where(F.col(by).isin(list(groups))).withColumns({f"_x{i}": scaled(c) for i, c in enumerate(numbers)})
+    penalty = np.diag([0.0] + [1.0] * len(numbers))
+
+    def score(effects: dict) -> Column:
+        return reduce(lambda total, i: total + per_group({g: e[i] for g, e in effects.items()}) * x[i], range(1, len(x)), per_group({g: e[0] for g, e in effects.items()}))
+
+    mixed = {g: r.share for g, r in groups.items() if 0 < r.share < 1}
+    best = {g: np.array([np.log(p / (1 - p))] + [0.0] * len(numbers)) for g, p in mixed.items()}
+    least, step, tried = dict.fromkeys(best, np.inf), {g: np.zeros(len(x)) for g in best}, dict(best)
+    for _ in range(turns):
+        if not tried:
+            break
+        z, p = F.col("_z"), 1 / (1 + F.exp(-F.col("_z")))
+        cells = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+        sums = (
+            df.where(F.col(y).isNotNull() & F.col(by).isin(list(tried)))
+            .withColumn("_z", score(tried))
+            .groupBy(by)
+            .agg(
+                F.sum(F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - F.col(y) * z).alias("loss"),
+                F.array(*(F.sum((p - F.col(y)) * c) for c in x)).alias("slope"),
+                F.array(*(F.sum(p * (1 - p) * x[i] * x[j]) for i, j in cells)).alias("bend"),
+            )
+            .collect()
+        )
+        for r in sums:
+            g, at = r[by], tried[r[by]]
+            loss = r.loss + at @ penalty @ at / 2
+            if loss > least[g] + 1e-12 * abs(least[g]):  # too far
+                step[g] = step[g] / 2
+            else:
+                best[g], least[g] = at, loss
+                bend = np.zeros((len(x), len(x)))
+                for (i, j), value in zip(cells, r.bend):
+                    bend[i, j] = bend[j, i] = value
+                step[g] = -np.linalg.solve(bend + penalty, np.array(r.slope) + penalty @ at)
+            tried[g] = best[g] + step[g]
+            if np.abs(step[g]).max() < 1e-10:
+                del tried[g]
+    fitted = F.when(F.col(by).isin(list(best)), 1 / (1 + F.exp(-score(best)))).otherwise(per_group({g: r.share for g, r in groups.items()}))
+    return df.withColumn("chance", fitted).drop(*(f"_x{i}" for i in range(len(numbers))))
+
+
 def window_fit(df: DataFrame, x: Column, y: Column, by: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Add ``n, intercept, slope, r2`` of each ``by`` group's fit to every row of the group.
 

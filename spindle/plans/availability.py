@@ -167,6 +167,67 @@ def ingest_calendar_files(files: DataFrame, target: str) -> DataFrame:
     return load_records(files, ["listing_id", "date", "available", "price"], values, unreadable, target)
 
 
+def unbookable_nights(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Gaps of free nights between taken ones that are shorter than the listing's minimum stay.
+
+    One row per gap, with its first and last night and what its nights would have earned
+    (unreadable prices are skipped). Free nights next to a date that is not in the calendar
+    may go on unseen and are no gap.
+    """
+    stays = listings.where("minimum_nights > 1").select(F.col("id").alias("listing_id"), "minimum_nights").dropDuplicates(["listing_id"])
+    by_date = Window.partitionBy("listing_id").orderBy("cal_date")
+    free = F.coalesce(F.col("available") == AVAILABLE, F.lit(False))
+    nights = calendar_latest(calendar).where("cal_date is not null").withColumns(
+        {
+            "free": free,
+            "follows": F.coalesce(F.date_add(F.lag("cal_date").over(by_date), 1) == F.col("cal_date"), F.lit(False)),
+            "goes_on": F.coalesce(F.date_sub(F.lead("cal_date").over(by_date), 1) == F.col("cal_date"), F.lit(False)),
+        }
+    )
+    # A taken night or a missing date ends a run, so all free nights of a run share the number.
+    runs = nights.withColumn("run", F.count_if(~F.col("free") | ~F.col("follows")).over(by_date)).where("free")
+    gaps = runs.groupBy("listing_id", "run").agg(
+        F.min("cal_date").alias("first_night"),
+        F.max("cal_date").alias("last_night"),
+        F.count("*").cast("int").alias("nights"),
+        F.sum(money_amount(F.col("price"))).alias("lost_usd"),
+        F.every(F.col("follows") & F.col("goes_on")).alias("closed"),
+    )
+    short = gaps.where("closed").join(stays, "listing_id").where("nights < minimum_nights")
+    return short.select("listing_id", "first_night", "last_night", "nights", "minimum_nights", "lost_usd")
+
+
+def rental_price_rise(nights: DataFrame, calendar: DataFrame, listings: DataFrame, zip_lookup: DataFrame) -> DataFrame:
+    """Prices and free nights per neighborhood beside the same weekday a year (364 days) before.
+
+    ``nights`` are newly delivered ones (``listing_id``, ``cal_date``, ``available``,
+    ``price_usd``), ``calendar`` holds the earlier scrapes. Only nights known in both years
+    count, and only those free and priced in both count for prices.
+    """
+
+    def state(price: Column) -> Column:
+        return F.struct(F.coalesce(F.col("available") == AVAILABLE, F.lit(False)).alias("free"), price.alias("price"))
+
+    after = nights.groupBy(*CALENDAR_KEYS).agg(F.max(state(F.col("price_usd"))).alias("after")).withColumn("cal_date", F.date_sub("cal_date", 364))
+    before = calendar_latest(calendar).select(*CALENDAR_KEYS, state(money_amount(F.col("price"))).alias("before"))
+    places = listing_neighborhoods(listings, zip_lookup).select(F.col("id").alias("listing_id"), "neighborhood")
+    priced = F.col("before.free") & F.col("after.free") & F.col("before.price").isNotNull() & F.col("after.price").isNotNull()
+    means = {f"price_{year}": ratio(F.sum(F.when(priced, F.col(f"{year}.price"))), F.count_if(priced)) for year in ("before", "after")}
+    return (
+        after.join(before, list(CALENDAR_KEYS))
+        .join(places, "listing_id")
+        .groupBy("neighborhood")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_if(F.col("before.free")).alias("free_before"),
+            F.count_if(F.col("after.free")).alias("free_after"),
+            F.count_if(priced).alias("n_priced"),
+            *(mean.alias(name) for name, mean in means.items()),
+        )
+        .withColumn("rise", ratio(F.col("price_after"), F.col("price_before")) - 1)
+    )
+
+
 def review_points(listings: DataFrame, zip_lookup: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per listing row in a mapped zip and per score variant: listing_id, variant, x, y.
 
@@ -284,6 +345,14 @@ def ingest_calendar_files_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_calendar_files(read_table(spark, root, "calendar_files"), run_dir(spark, "ingest_calendar_files"))
 
 
+def unbookable_nights_job(spark: SparkSession, root: str) -> DataFrame:
+    return unbookable_nights(read_table(spark, root, "calendar"), read_table(spark, root, "listings"))
+
+
+def rental_price_rise_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_price_rise(ingest_calendar_files_job(spark, root), *(read_table(spark, root, t) for t in ("calendar", "listings", "zip_lookup")))
+
+
 def availability_share_job(spark: SparkSession, root: str) -> DataFrame:
     return availability_share(read_table(spark, root, "calendar"))
 

@@ -154,6 +154,16 @@ def provider_weighted_means(charges: DataFrame) -> DataFrame:
     ).withColumn("markup", ratio(F.col("avg_covered_charge"), F.col("avg_medicare_payment")))
 
 
+def diagnosis_costs(charges: DataFrame) -> DataFrame:
+    """``discharges`` and their covered ``cost`` per provider and diagnosis, over rows with both."""
+    return (
+        charges.select("provider_id", "drg_definition", "total_discharges", money_amount(F.col("average_covered_charges")).alias("charge"))
+        .where("charge is not null and total_discharges > 0")
+        .groupBy("provider_id", "drg_definition")
+        .agg(F.sum("total_discharges").alias("discharges"), F.sum(F.col("total_discharges") * F.col("charge")).alias("cost"))
+    )
+
+
 def case_mix_charge_index(charges: DataFrame) -> DataFrame:
     """Each provider's charges beside what the overall averages for its diagnoses would give.
 
@@ -161,12 +171,7 @@ def case_mix_charge_index(charges: DataFrame) -> DataFrame:
     index above 1 means charges above the standard, whatever the mix of diagnoses. Rows are
     first added up per provider and diagnosis, so only those sums meet the standards.
     """
-    entries = (
-        charges.select("provider_id", "drg_definition", "total_discharges", money_amount(F.col("average_covered_charges")).alias("charge"))
-        .where("charge is not null and total_discharges > 0")
-        .groupBy("provider_id", "drg_definition")
-        .agg(F.sum("total_discharges").alias("discharges"), F.sum(F.col("total_discharges") * F.col("charge")).alias("cost"))
-    )
+    entries = diagnosis_costs(charges)
     standards = entries.groupBy("drg_definition").agg((F.sum("cost").cast("double") / F.sum("discharges")).alias("standard"))
     return (
         entries.join(standards, "drg_definition")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from spindle.functions import collapse_spaces, dollars, percent, ratio
 from spindle.operators.geometry import bounding_box, overlapping_boxes, padded_extent, vertices
+from spindle.operators.location import within_km
 from spindle.operators.ordering import top_k
-from spindle.plans.charges import PROVIDER_COLUMNS, clean_charges, provider_dimension
+from spindle.plans.charges import PROVIDER_COLUMNS, clean_charges, diagnosis_costs, provider_dimension
 from spindle.sources.tables import read_table
 
 STATE = "KA"
@@ -70,6 +71,38 @@ def geocode_providers(charges: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return located.select("provider_id", "provider_name", "address", "lat", "lon")
 
 
+def cheaper_hospital_nearby(charges: DataFrame, gazetteer: DataFrame, km: float = 50.0) -> DataFrame:
+    """The cheapest other hospital within ``km`` for every hospital and diagnosis.
+
+    A provider stands at the mean of its located addresses; those without any are left out.
+    Near pairs are found once for all diagnoses. Of equal charges, the smaller id is taken.
+    """
+    located = geocode_providers(charges, gazetteer).where("abs(lat) < double('inf') and abs(lon) < double('inf')")
+    places = located.groupBy("provider_id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    entries = diagnosis_costs(charges).select("provider_id", "drg_definition", ratio(F.col("cost"), F.col("discharges")).alias("charge"))
+    others = entries.withColumnRenamed("provider_id", "other")
+    nearby = (
+        within_km(places, "provider_id", km)
+        .join(others, "other")
+        .groupBy("provider_id", "drg_definition")
+        .agg(F.count("*").alias("n"), F.min(F.struct("charge", "other", "distance_km")).alias("best"))
+    )
+    return (
+        entries.join(places, "provider_id", "left_semi")
+        .join(nearby, ["provider_id", "drg_definition"], "left")
+        .select(
+            "provider_id",
+            "drg_definition",
+            "charge",
+            F.coalesce("n", F.lit(0).cast("bigint")).alias("n_nearby"),
+            F.col("best.other").alias("cheapest_provider_id"),
+            F.col("best.charge").alias("cheapest_charge"),
+            F.col("best.distance_km").alias("distance_km"),
+            (F.col("charge") - F.col("best.charge")).alias("saving"),
+        )
+    )
+
+
 def provider_rows_with_means(charges: DataFrame) -> DataFrame:
     """Distinct provider descriptions, each with its provider's weighted measures.
 
@@ -252,6 +285,10 @@ def top_hospitals_job(spark: SparkSession, root: str) -> DataFrame:
     return _top(spark, root)
 
 
+def cheaper_hospital_nearby_job(spark: SparkSession, root: str) -> DataFrame:
+    return cheaper_hospital_nearby(read_table(spark, root, "charges"), read_table(spark, root, "gazetteer"))
+
+
 def map_extent_job(spark: SparkSession, root: str) -> DataFrame:
     return map_extent(_top(spark, root))
 

@@ -27,7 +27,7 @@ from spindle.operators.career import (
     prior_totals,
     running_totals,
 )
-from spindle.operators.fit import window_fit
+from spindle.operators.fit import chances, window_fit
 from spindle.operators.ordering import first_rows, number_rows
 from spindle.operators.reshape import check_counts, melt
 from spindle.sources.delimited import read_delimited, write_single_csv
@@ -112,14 +112,21 @@ def ingest_players(spark: SparkSession, source: DataFrame, target: str) -> DataF
     return spark.read.schema(with_fields(PLAYERS, "debut_year int")).parquet(target)
 
 
-def read_player_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read the tab-separated player index, in which quotes are ordinary characters."""
-    return read_delimited(spark, path, PLAYERS, sep="\t", header=True, quote="")
+def read_player_index(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Read the tab-separated player index, in which quotes are ordinary characters.
+
+    Empty text is null, unless ``null_value`` is given: then that stands for null.
+    """
+    rows = read_delimited(spark, path, PLAYERS, sep="\t", header=True, quote="", exact_text=null_value is not None)
+    if null_value is None:
+        return rows
+    texts = {c: F.coalesce(c, F.lit("")) for c in rows.columns}
+    return rows.select(*(F.when(text != null_value, text).alias(c) for c, text in texts.items()))
 
 
-def read_play_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_play_files(spark: SparkSession, paths: list[str], null_value: str | None = None) -> DataFrame:
     """Read headerless season play files of one layout as one table, in one scan."""
-    return read_delimited(spark, paths, PLAYS, sep=",", header=False)
+    return read_delimited(spark, paths, PLAYS, sep=",", header=False, null_value=null_value)
 
 
 # ---------------------------------------------------------------- per play
@@ -462,6 +469,46 @@ def down_year_followup(labels: DataFrame) -> DataFrame:
     )
 
 
+def pitcher_aging_curve(seasons: DataFrame, min_outs: int = MIN_OUTS) -> DataFrame:
+    """ERA and WHIP in one season and in the next, by years since the pitcher's debut.
+
+    Compares the same pitchers in both seasons, so those who stop do not shift the curve. Both
+    seasons need ``min_outs``; rates are ratios of sums.
+    """
+    reached = (F.col("walks") + F.col("hits")).alias("reached")
+    season = F.struct("outs", "earned_runs", reached)
+    pairs = seasons.select("debut_year", "year", season.alias("before"), next_period_value("pitcher_id", "year", season).alias("after"))
+    pairs = pairs.where((F.col("before.outs") >= min_outs) & (F.col("after.outs") >= min_outs) & F.col("debut_year").isNotNull())
+    rates = [
+        ratio(F.sum(f"{when}.{part}"), F.sum(f"{when}.outs"), scale).alias(f"{metric}_{when}")
+        for metric, part, scale in (("era", "earned_runs", 27), ("whip", "reached", 3))
+        for when in ("before", "after")
+    ]
+    return pairs.groupBy((F.col("year") - F.col("debut_year")).alias("experience")).agg(F.count("*").alias("n_pairs"), *rates)
+
+
+def down_year_risk(seasons: DataFrame, min_outs: int = MIN_OUTS) -> DataFrame:
+    """The chance of a down year from the career before it, per metric.
+
+    Rows are the past seasons labelled down or normal, and the coming season (``was_down``
+    null) of each pitcher who was active in the latest one and has ``min_outs`` so far. The
+    coming season is labelled like any other, so its predictors are made the same way.
+    """
+    seasons = seasons.checkpoint()  # one row per pitcher and season; read for the latest year and for the labels
+    latest = seasons.agg(F.coalesce(F.max("year"), F.lit(0))).first()[0]
+    coming = seasons.where(F.col("year") == latest).select("pitcher_id", (F.col("year") + 1).alias("year"))
+    labels = down_year_labels(seasons.unionByName(coming, allowMissingColumns=True), min_outs)
+    career = ["tenure", "prior_outs", "prior_era", "prior_whip"]
+    was_down = F.when(F.col("label") == DOWN, 1).when(F.col("label") == NORMAL, 0)
+    rows = (
+        _by_metric(labels.where(F.col("prior_outs") >= min_outs), ["pitcher_id", "year", *career])
+        .withColumns({"was_down": was_down, "prior_outs": F.ln("prior_outs")})
+        .where(F.col("was_down").isNotNull() | (F.col("year") > latest))
+        .checkpoint()
+    )
+    return chances(rows, "metric", "was_down", career).select("metric", "pitcher_id", "year", "was_down", "chance")
+
+
 def down_year_recovery(labels: DataFrame) -> DataFrame:
     """What follows a down year and what follows a normal one, per metric.
 
@@ -606,6 +653,10 @@ def down_year_followup_job(spark: SparkSession, root: str) -> DataFrame:
     return down_year_followup(_labels(spark, root))
 
 
+def down_year_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    return down_year_risk(pitcher_seasons(read_table(spark, root, "plays"), read_table(spark, root, "players")))
+
+
 def down_year_recovery_job(spark: SparkSession, root: str) -> DataFrame:
     return down_year_recovery(_labels(spark, root))
 
