@@ -63,23 +63,30 @@ def locate(points: DataFrame, edges: DataFrame, group: str, x: str, y: str, band
 EARTH_KM = 6371.0
 
 
+def surface_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
+    """Kilometers along the surface between two places given in radians."""
+    north, east = F.sin((lat2 - lat) / 2), F.sin((lon2 - lon) / 2)
+    half_chord = F.sqrt(north * north + F.cos(lat) * F.cos(lat2) * (east * east))
+    return 2 * EARTH_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+
+
 def within_km(places: DataFrame, key: str, km: float) -> DataFrame:
     """Pairs of different places at most ``km`` apart, each both ways: ``key``, ``other`` and
-    ``distance_km`` along the surface.
+    ``distance_km`` along the surface, and what further columns say about the other place.
 
     ``places`` has one row per ``key`` with ``lat`` and ``lon`` in degrees. Space is cut into
     cubes with sides of ``km``, so a place meets only those of its own and adjacent cubes, at
-    the poles and the date line too.
+    the poles and the date line too. All pairs of a place are made in the task of its cube: a
+    sum per place taken right away moves no pairs.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    told = [c for c in places.columns if c not in (key, "lat", "lon")]
     # Slightly wider than km, so that rounding puts no partner two cubes away.
-    cubes = places.select(key, lat.alias("lat"), lon.alias("lon"), *(F.floor(c * (EARTH_KM / km * (1 - 1e-9))).alias(a) for a, c in axes.items()))
-    reached = cubes.select(F.col(key).alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *axes)
+    cubes = places.select(key, lat.alias("lat"), lon.alias("lon"), *(F.floor(c * (EARTH_KM / km * (1 - 1e-9))).alias(a) for a, c in axes.items()), *told)
+    reached = cubes.select(F.col(key).alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *axes, *told)
     for a in axes:
         reached = reached.withColumn(a, F.explode(F.sequence(F.col(a) - 1, F.col(a) + 1)))
-    north, east = F.sin((F.col("lat2") - F.col("lat")) / 2), F.sin((F.col("lon2") - F.col("lon")) / 2)
-    half_chord = F.sqrt(north * north + F.cos("lat") * F.cos("lat2") * (east * east))
-    distance = 2 * EARTH_KM * F.asin(F.least(half_chord, F.lit(1.0)))
-    pairs = cubes.join(reached, list(axes)).where(F.col(key) != F.col("other"))
-    return pairs.select(key, "other", distance.alias("distance_km")).where(F.col("distance_km") <= km)
+    distance = surface_km(*(F.col(c) for c in ("lat", "lon", "lat2", "lon2")))
+    pairs = cubes.drop(*told).join(reached, list(axes)).where(F.col(key) != F.col("other"))
+    return pairs.select(key, "other", distance.alias("distance_km"), *told).where(F.col("distance_km") <= km)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions import collapse_spaces, dollars, percent, ratio
 from spindle.operators.geometry import bounding_box, overlapping_boxes, padded_extent, vertices
-from spindle.operators.location import within_km
+from spindle.operators.location import surface_km, within_km
 from spindle.operators.ordering import top_k
 from spindle.plans.charges import PROVIDER_COLUMNS, clean_charges, diagnosis_costs, provider_dimension
 from spindle.sources.tables import read_table
@@ -76,29 +76,46 @@ def cheaper_hospital_nearby(charges: DataFrame, gazetteer: DataFrame, km: float
 
     A provider stands at the mean of its located addresses; those without any are left out.
     Near pairs are found once for all diagnoses. Of equal charges, the smaller id is taken.
+
+    Every charge gets a number that rises with diagnosis, charge and provider id. So the
+    cheapest of many is the least number, which is kept up to date as pairs are found; no
+    pair is sorted or moved.
     """
     located = geocode_providers(charges, gazetteer).where("abs(lat) < double('inf') and abs(lon) < double('inf')")
     places = located.groupBy("provider_id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
-    entries = diagnosis_costs(charges).select("provider_id", "drg_definition", ratio(F.col("cost"), F.col("discharges")).alias("charge"))
-    others = entries.withColumnRenamed("provider_id", "other")
+    costs = diagnosis_costs(charges).select("provider_id", "drg_definition", ratio(F.col("cost"), F.col("discharges")).alias("charge"))
+    placed = costs.join(places, "provider_id")
+    by_charge = F.row_number().over(Window.partitionBy("drg_definition").orderBy("charge", "provider_id"))
+    diagnoses = placed.select("drg_definition").distinct().withColumn("diagnosis", F.row_number().over(Window.orderBy("drg_definition")).cast("long"))
+    entries = (
+        placed.withColumn("place", by_charge)
+        .join(F.broadcast(diagnoses), "drg_definition")
+        .withColumn("offer", F.shiftleft("diagnosis", 32) + F.col("place"))
+        .drop("place")
+        .checkpoint()
+    )
+    offers = entries.groupBy("provider_id", "lat", "lon").agg(F.collect_list("offer").alias("offers"))
     nearby = (
-        within_km(places, "provider_id", km)
-        .join(others, "other")
-        .groupBy("provider_id", "drg_definition")
-        .agg(F.count("*").alias("n"), F.min(F.struct("charge", "other", "distance_km")).alias("best"))
+        within_km(offers, "provider_id", km)
+        .select("provider_id", F.explode("offers").alias("offer"))
+        .groupBy("provider_id", F.shiftright("offer", 32).alias("diagnosis"))
+        .agg(F.count("*").alias("n"), F.min("offer").alias("best"))
+    )
+    cheapest = entries.select(
+        F.col("offer").alias("best"), F.col("provider_id").alias("cheapest_provider_id"), F.col("charge").alias("cheapest_charge"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2")
     )
     return (
-        entries.join(places, "provider_id", "left_semi")
-        .join(nearby, ["provider_id", "drg_definition"], "left")
+        entries.join(nearby, ["provider_id", "diagnosis"], "left")
+        .join(cheapest, "best", "left")
         .select(
             "provider_id",
             "drg_definition",
             "charge",
             F.coalesce("n", F.lit(0).cast("bigint")).alias("n_nearby"),
-            F.col("best.other").alias("cheapest_provider_id"),
-            F.col("best.charge").alias("cheapest_charge"),
-            F.col("best.distance_km").alias("distance_km"),
-            (F.col("charge") - F.col("best.charge")).alias("saving"),
+            "cheapest_provider_id",
+            "cheapest_charge",
+            surface_km(*(F.radians(c) for c in ("lat", "lon", "lat2", "lon2"))).alias("distance_km"),
+            (F.col("charge") - F.col("cheapest_charge")).alias("saving"),
         )
     )
 

@@ -80,6 +80,24 @@ def test_cheaper_hospital(spark):
     }
 
 
+def test_cheaper_hospital_equals_all_pairs(spark):
+    """Forty hospitals around one town with few different charges, so that many tie."""
+    rng = np.random.default_rng(3)
+    spots = {i: (float(40 + rng.normal(0, 0.3)), float(5 + rng.normal(0, 0.3))) for i in range(40)}
+    charges = {(i, d): float(rng.integers(1, 5)) for i in spots for d in "abc" if rng.random() < 0.7}
+    table = rows_with(spark, CHARGES, [
+        {"provider_id": i, "drg_definition": d, "total_discharges": 2, "average_covered_charges": f"${c}", "provider_street_address": str(i), "provider_city": "C", "provider_state": "S"}
+        for (i, d), c in charges.items()
+    ])
+    gazetteer = spark.createDataFrame([(f"{i}, C S", *p) for i, p in spots.items()], "address string, lat double, lon double")
+    expected = {}
+    for (i, d), c in charges.items():
+        near = [(charges[j, d], j) for j in spots if j != i and (j, d) in charges and kilometers(spots[i], spots[j]) <= 50]
+        expected[i, d] = (c, len(near), min(near)[1] if near else None, min(near)[0] if near else None)
+    found = {(r.provider_id, r.drg_definition): tuple(r)[2:6] for r in hospitals.cheaper_hospital_nearby(table, gazetteer).collect()}
+    assert found == expected
+
+
 def test_chances_are_the_best_fit(spark):
     """At the best fit the slope of the penalized loss is zero."""
     rng = np.random.default_rng(1)

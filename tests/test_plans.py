@@ -86,6 +86,11 @@ def test_latest_calendar_rows_combine_map_side_and_gather_no_versions(spark):
     assert _fed_by_aggregates(plan)
 
 
+def test_near_hospitals_are_compared_without_sorting_pairs(spark):
+    plan = _plan(hospitals.cheaper_hospital_nearby_job(spark, data_root("sf0.001")))
+    assert "SortAggregate" not in plan and "partial_min(offer" in plan
+
+
 def test_calendar_report_does_not_cluster_a_listing_into_one_task(spark):
     plan = _plan(availability.calendar_quality_report_job(spark, data_root("sf0.001")))
     assert "REPARTITION_BY_COL" not in plan
