@@ -47,3 +47,12 @@ def test_listing_ingest_keeps_free_text_and_counts_bad_prices(spark, scratch):
     assert len(got) == 3 and unreadable == 1
     assert got[0].description == text and got[0].zipcode == "61101 "
     assert float(got[0].price_usd) == 1250.0 and got[2].price_usd is None
+
+
+def test_plays_of_a_season_are_gathered_before_they_are_written(spark, scratch):
+    """Two seasons read by six tasks: a task that sorted all it reads would write a file of each."""
+    rows = spark.range(0, 600, 1, 6).selectExpr("concat('ABC', 2000 + id % 2, '04010') AS game_id", "cast(id AS int) AS event")
+    source = rows.select(*(F.col(c.name) if c.name in rows.columns else F.lit(None).cast(c.dataType).alias(c.name) for c in PLAYS))
+    out = pitching.ingest_plays(spark, source, f"{scratch}/plays", f"{scratch}/aside")
+    assert out.count() == 600
+    assert len(out.inputFiles()) == 2
