@@ -2,9 +2,12 @@
 
 Versions of one key are the distinct rows sent for it. The current row is the greatest version
 under an explicit ordering (for scrapes: newest scrape time first), so the result does not
-depend on arrival order. Both the current row (a maximum) and the number of versions (a count)
-combine map-side, so a key with a huge number of rows is reduced in every task before anything
-is shuffled.
+depend on arrival order.
+
+Nearly all rows of such feeds differ, so a task that combined the rows it reads would hold them
+all, and packed files hold many. Rows are therefore dealt out by their whole content first, which
+makes portions of bounded size. Copies meet there, and the versions of a key are reduced there
+before they move on, so no task gets all versions of a key with a huge number of them.
 
 Tables that take updates are plain Parquet in partitions, such as months or seasons. An update
 reads and replaces only the partitions that its rows fall in.
@@ -22,6 +25,11 @@ from pyspark.sql import types as T
 VERSIONS = "n_versions"
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Distinct rows, worked out after the rows are dealt out rather than in the tasks that read."""
+    return rows.repartition(*rows.columns).distinct()
+
+
 def latest_versions(
     df: DataFrame,
     keys: Sequence[str],
@@ -30,7 +38,7 @@ def latest_versions(
 ) -> DataFrame:
     """One row per key: the greatest distinct version under ``order_of`` (ties broken by the
     values) and ``n_versions``."""
-    distinct = df.select(*keys, *values).distinct()
+    distinct = _distinct(df.select(*keys, *values))
     best = F.max(F.struct(*order_of(distinct), F.struct(*values).alias("_v"))).alias("_best")
     reduced = distinct.groupBy(*keys).agg(best, F.count("*").alias(VERSIONS))
     return reduced.select(*keys, *[F.col(f"_best._v.{v}").alias(v) for v in values], VERSIONS)
@@ -63,7 +71,7 @@ def add_versions(updates: DataFrame, table: str, part: str) -> None:
     """Adds the rows of ``updates`` that the table does not have yet; rows sent again change
     nothing. ``part`` names the column that parts the table."""
     stored = read_partitioned(updates.sparkSession, table, updates.schema)
-    _replace(_touched(stored, updates, part).union(updates).distinct(), table, part)
+    _replace(_distinct(_touched(stored, updates, part).union(updates)), table, part)
 
 
 def replace_by_key(updates: DataFrame, table: str, keys: Sequence[str], part: str) -> None:

@@ -1,9 +1,9 @@
 """Rental availability: the calendar feed merged to its current state, availability
 shares, and whether availability predicts review scores.
 
-Calendar work is a chain of aggregations that combine map-side (copies, then
-versions per listing and day, then days per listing), so a listing or a group of
-copies holding a large share of the feed is reduced in every task before it moves.
+Calendar work is a chain of aggregations (copies, then versions per listing and day,
+then days per listing), each reduced in every task before it moves on, so a listing
+that holds a large share of the feed is never gathered in one task.
 """
 
 from __future__ import annotations

@@ -76,6 +76,13 @@ def _fed_by_aggregates(plan: str) -> bool:
     return True
 
 
+def _dealt_then_combined(plan: str) -> bool:
+    """Whether rows are dealt out before anything holds them, and combined before they move again."""
+    dealt = [part for part in plan.split("Exchange ")[1:] if "REPARTITION_BY_COL" in part.splitlines()[0]]
+    rest = "\n".join(line for line in plan.splitlines() if "REPARTITION_BY_COL" not in line)
+    return bool(dealt) and not any("Aggregate" in part for part in dealt) and _fed_by_aggregates(rest)
+
+
 def test_latest_calendar_rows_combine_map_side_and_gather_no_versions(spark):
     from spindle.sources.tables import read_table
 
@@ -83,7 +90,7 @@ def test_latest_calendar_rows_combine_map_side_and_gather_no_versions(spark):
     plan = _plan(availability.calendar_latest(calendar))
     assert "collect_list" not in plan and "RepartitionByExpression" not in plan
     assert plan.count("Exchange hashpartitioning(") == 2  # copies, then versions per day
-    assert _fed_by_aggregates(plan)
+    assert _dealt_then_combined(plan)
 
 
 def test_near_hospitals_are_compared_without_sorting_pairs(spark):
