@@ -208,7 +208,8 @@ def rental_price_rise(nights: DataFrame, calendar: DataFrame, listings: DataFram
     def state(price: Column) -> Column:
         return F.struct(F.coalesce(F.col("available") == AVAILABLE, F.lit(False)).alias("free"), price.alias("price"))
 
-    after = nights.groupBy(*CALENDAR_KEYS).agg(F.max(state(F.col("price_usd"))).alias("after")).withColumn("cal_date", F.date_sub("cal_date", 364))
+    # Dealt out by night first, so that no task sorts all the rows it reads.
+    after = nights.repartition(*CALENDAR_KEYS).groupBy(*CALENDAR_KEYS).agg(F.max(state(F.col("price_usd"))).alias("after")).withColumn("cal_date", F.date_sub("cal_date", 364))
     before = calendar_latest(calendar).select(*CALENDAR_KEYS, state(money_amount(F.col("price"))).alias("before"))
     places = listing_neighborhoods(listings, zip_lookup).select(F.col("id").alias("listing_id"), "neighborhood")
     priced = F.col("before.free") & F.col("after.free") & F.col("before.price").isNotNull() & F.col("after.price").isNotNull()

@@ -93,6 +93,17 @@ def test_latest_calendar_rows_combine_map_side_and_gather_no_versions(spark):
     assert _dealt_then_combined(plan)
 
 
+def test_new_nights_are_dealt_out_before_they_are_sorted(spark):
+    """What reads the new nights passes them on; nothing is sorted or grouped there."""
+    from spindle.sources.tables import read_table
+
+    root = data_root("sf0.001")
+    nights = spark.range(9).selectExpr("id as listing_id", "current_date() as cal_date", "'t' as available", "cast(id as decimal(18,2)) as price_usd")
+    plan = _plan(availability.rental_price_rise(nights, *(read_table(spark, root, t) for t in ("calendar", "listings", "zip_lookup"))))
+    read = plan[: plan.index("Range (0, 9")]
+    assert "Aggregate" not in read[read.rindex("Exchange ") :] and "REPARTITION_BY_COL" in read[read.rindex("Exchange ") :]
+
+
 def test_near_hospitals_are_compared_without_sorting_pairs(spark):
     plan = _plan(hospitals.cheaper_hospital_nearby_job(spark, data_root("sf0.001")))
     assert "SortAggregate" not in plan and "partial_min(offer" in plan
