@@ -251,16 +251,15 @@ def _parted(documents: DataFrame, words: int, least: int) -> DataFrame:
 
     All elements have one order, by the number of documents that have them. Of two similar
     sets, each has a common element among its first ones: as many as may be missing in the
-    other, and one more.
+    other, and one more. Elements that no other document has come first and link nothing, so
+    only shared ones are put in order, from the other end.
     """
     elements = documents.mapInArrow(_elements(words), "doc long, size long, element long")
     shared = elements.groupBy("element").agg(F.count("*").alias("docs")).where("docs > 1")
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.coalesce("docs", F.lit(1)), "element"))
-    first = elements.join(shared, "element", "left").withColumn("place", place).where(
-        F.col("place") <= F.col("size") - F.ceil(F.col("size") * least / 100) + 1
-    )
+    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("docs"), F.desc("element")))
+    first = elements.join(shared, "element").withColumn("place", place).where(F.col("place") >= F.ceil(F.col("size") * least / 100))
     none = F.lit(None).cast("long")
-    entries = first.where("docs > 1").select(F.col("element").alias("key"), "doc", none.alias("head"), none.alias("n"))
+    entries = first.select(F.col("element").alias("key"), "doc", none.alias("head"), none.alias("n"))
     return connected_components(_links(entries, "rare-links"), "doc", "head")
 
 
