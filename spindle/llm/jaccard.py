@@ -38,6 +38,8 @@ SHARED_BY_CHANCE = 1e-8
 LINK_COST = 50
 #: Documents looked at for n-grams that many share, and how many of them must have one.
 SAMPLE, COMMON_IN = 8_192, 12
+#: Bits in the table that tells tasks which documents are wanted.
+SLOTS = 1 << 26
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -234,6 +236,28 @@ def _links(entries: DataFrame, name: str) -> DataFrame:
     return stored(entries.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_linked, LINKS), name)
 
 
+def likely_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents that ``wanted`` lists as ``doc``, and of few others.
+
+    Spares a join from moving every text. Each task has a table of ``SLOTS`` bits, however many
+    documents there are, with a bit set for each one wanted.
+    """
+    slots = wanted.select(F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot"))
+    bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(SLOTS // 64, np.int64)
+    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch["slot"].to_numpy()
+            found = shared.value[slot >> 6] >> (slot & 63) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(found == 1))
+
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    return documents.select("doc_id", "text", slot).mapInArrow(chosen, "doc_id long, text string")
+
+
 def _elements(words: int):
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches):
@@ -365,7 +389,7 @@ def similar_groups(documents: DataFrame, words: int = 3, least: int = 90) -> Dat
     members = stored(grouped(firsts, candidates), "similar-candidates")
     large = members.where(F.col("elements") > BLOCK_ELEMENTS).select("doc", "n")
     if not large.isEmpty():
-        texts = known.join(large, F.col("doc_id") == F.col("doc"), "left_semi")
+        texts = likely_among(known, large).join(large, F.col("doc_id") == F.col("doc"), "left_semi")
         members = members.where(F.col("elements") <= BLOCK_ELEMENTS).union(grouped(large, _parted(texts, words, least)))
     # Large groups are split by size first: similar sets are in one step of sizes, or one of
     # them is close enough to the next step to be in both.
@@ -380,7 +404,8 @@ def similar_groups(documents: DataFrame, words: int = 3, least: int = 90) -> Dat
         "similar-members",
     )
     found = (
-        known.join(compared, F.col("doc_id") == F.col("doc"))
+        likely_among(known, compared)
+        .join(compared, F.col("doc_id") == F.col("doc"))
         .select("doc", "places", "text")
         .mapInArrow(_sets(words), f"doc long, places {compared.schema['places'].dataType.simpleString()}, elements binary")
         .select("doc", "elements", F.explode("places").alias("place"))
