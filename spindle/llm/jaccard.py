@@ -40,6 +40,8 @@ LINK_COST = 50
 SAMPLE, COMMON_IN = 8_192, 12
 #: Bits in the table that tells tasks which documents are wanted.
 SLOTS = 1 << 26
+#: Times as many parts for index entries as for other shuffled tables.
+PARTS = 3
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -232,30 +234,35 @@ LINKS = "doc long, head long, n long"
 
 
 def _links(entries: DataFrame, name: str) -> DataFrame:
-    """What :func:`_linked` makes of index entries, stored."""
-    return stored(entries.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_linked, LINKS), name)
+    """What :func:`_linked` makes of index entries, stored.
+
+    There are hundreds of entries for a document, so they are dealt into more parts than other
+    tables: tasks sort them in memory.
+    """
+    parts = PARTS * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(entries.repartition(parts, "key").sortWithinPartitions("key", "doc").mapInArrow(_linked, LINKS), name)
 
 
 def likely_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of all documents that ``wanted`` lists as ``doc``, and of few others.
 
-    Spares a join from moving every text. Each task has a table of ``SLOTS`` bits, however many
-    documents there are, with a bit set for each one wanted.
+    Spares a join from moving every text. Tasks get a table of ``SLOTS`` bits, however many
+    documents there are, with a bit set for each one wanted. Spark looks the bits up itself, so
+    that texts that are not wanted never reach Python.
     """
-    slots = wanted.select(F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot"))
-    bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
-    table = np.zeros(SLOTS // 64, np.int64)
-    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    shared = documents.sparkSession.sparkContext.broadcast(table)
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = batch["slot"].to_numpy()
-            found = shared.value[slot >> 6] >> (slot & 63) & 1
-            yield batch.select(["doc_id", "text"]).filter(pa.array(found == 1))
-
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
-    return documents.select("doc_id", "text", slot).mapInArrow(chosen, "doc_id long, text string")
+    slot = F.pmod(F.xxhash64(F.col("doc").cast("long")), F.lit(SLOTS))
+    bits = (
+        wanted.select(slot.alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("at"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    )
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLOTS))
+    return (
+        documents.select("doc_id", "text", slot.alias("slot"))
+        .join(F.broadcast(bits), F.shiftright("slot", 6) == F.col("at"))
+        .where("shiftright(bits, cast(slot % 64 as int)) & 1 = 1")
+        .select("doc_id", "text")
+    )
 
 
 def _elements(words: int):
@@ -416,7 +423,8 @@ def similar_groups(documents: DataFrame, words: int = 3, least: int = 90) -> Dat
         .applyInArrow(_compare(least), "a long, b long")
     )
     same = counted.where("n > 0 and doc <> head").select("doc", "head")
-    joined = connected_components(found.union(same), "a", "b")
+    # Stored first, so that no task runs the comparison and the next Python step side by side.
+    joined = connected_components(stored(found, "similar-pairs").union(same), "a", "b")
     located = (
         counted.select("doc", "n")
         .join(joined, F.col("doc") == F.col("node"), "left")
