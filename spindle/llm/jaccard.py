@@ -396,7 +396,8 @@ def similar_groups(documents: DataFrame, words: int = 3, least: int = 90) -> Dat
     members = stored(grouped(firsts, candidates), "similar-candidates")
     large = members.where(F.col("elements") > BLOCK_ELEMENTS).select("doc", "n")
     if not large.isEmpty():
-        texts = likely_among(known, large).join(large, F.col("doc_id") == F.col("doc"), "left_semi")
+        # Not a semi-join: Spark would move that below the look-up, and with it every text.
+        texts = likely_among(known, large).join(large, F.col("doc_id") == F.col("doc")).select("doc_id", "text")
         members = members.where(F.col("elements") <= BLOCK_ELEMENTS).union(grouped(large, _parted(texts, words, least)))
     # Large groups are split by size first: similar sets are in one step of sizes, or one of
     # them is close enough to the next step to be in both.
